@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from voxdesk.functions.scores import satisfaction_index, scaled_sentiment, sentiment_category
 from voxdesk.functions.sentiment import score_texts
+from voxdesk.session import spread
 from voxdesk.schema import ANALYSIS_COLUMNS, PUBLISHED_COLUMNS, SCORE_FIELDS, extend_schema
 
 
@@ -25,7 +26,7 @@ def analyze_feedback(published: DataFrame, lexicon: DataFrame) -> DataFrame:
     gives a null index.
     """
     target = extend_schema(published.select(*PUBLISHED_COLUMNS).schema, SCORE_FIELDS)
-    scored = score_texts(published, "product_review_text", lexicon, "sentiment_score")
+    scored = score_texts(spread(published), "product_review_text", lexicon, "sentiment_score")
     scored = scored.withColumns({
         "sentiment_category": sentiment_category("sentiment_score"),
         "customer_satisfaction_index": satisfaction_index("sentiment_score", "customer_support_rating"),
@@ -50,7 +51,7 @@ def review_sentiment(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
 def text_scores(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Feedback rows with sentiment_score, sentiment_category and scaled_score
     of their own review text, scored in place."""
-    scored = score_texts(raw, "product_review_text", lexicon, "sentiment_score")
+    scored = score_texts(spread(raw), "product_review_text", lexicon, "sentiment_score")
     return scored.withColumns({
         "sentiment_category": sentiment_category("sentiment_score"),
         "scaled_score": scaled_sentiment("sentiment_score"),

@@ -21,6 +21,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -70,3 +71,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table `name` of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df):
+    """Give CPU-heavy narrow work at least one partition per core.
+
+    A table stored as a few large row groups scans as a few tasks; parsing or
+    scoring it would then use a few cores.  When the input has fewer
+    partitions than the session's default parallelism, rows are dealt
+    round-robin over that many partitions; a large input (already split into
+    many partitions) is left untouched, so no shuffle is added at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
