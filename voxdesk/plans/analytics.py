@@ -3,9 +3,11 @@ feedback tables.  Each job takes (spark, data_dir) and returns a DataFrame."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from voxdesk.operators import estimates, profiles, quality, textmining
+from voxdesk.operators import estimates, models, profiles, quality, synthetic, textmining
 from voxdesk.session import read_table, scratch_path
 from voxdesk.sources import landing
 
@@ -187,3 +189,45 @@ def approx_top_products(spark, data_dir):
 
 def approx_daily_distinct_orders(spark, data_dir):
     return estimates.approx_daily_distinct_orders(_log(spark, data_dir))
+
+
+# Synthetic rows ----------------------------------------------------------------
+
+SYNTHETIC_SEED = 7
+SYNTHETIC_AS_OF = datetime.date(2026, 12, 31)
+
+
+def synthetic_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many synthetic landing rows as the landing table holds, drawn from
+    the folder's category tree and staff pool."""
+    n = _log(spark, data_dir).count()
+    return synthetic.generate_feedback(
+        spark, n, read_table(spark, data_dir, "category_tree"), read_table(spark, data_dir, "staff_pool"),
+        seed=SYNTHETIC_SEED, as_of=SYNTHETIC_AS_OF,
+    )
+
+
+# Learned views ---------------------------------------------------------------------
+
+def staff_rating_effects(spark, data_dir):
+    return models.staff_rating_effects(_log(spark, data_dir))
+
+
+def sentiment_label_classifier(spark, data_dir):
+    return models.sentiment_label_classifier(_log(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
+
+
+def rating_regressor(spark, data_dir):
+    return models.rating_regressor(_log(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
+
+
+def return_risk_model(spark, data_dir):
+    return models.return_risk_model(_log(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
+
+
+def review_topic_clusters(spark, data_dir):
+    return models.review_topic_clusters(_log(spark, data_dir))
+
+
+def lexicon_expansion(spark, data_dir):
+    return models.lexicon_expansion(_log(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))

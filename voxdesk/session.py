@@ -81,6 +81,8 @@ def spread(df):
     partitions than the session's default parallelism, rows are dealt
     round-robin over that many partitions; a large input (already split into
     many partitions) is left untouched, so no shuffle is added at scale."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
