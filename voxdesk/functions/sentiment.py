@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from voxdesk.functions.text import EDGE_PUNCT_RE, WHITESPACE_RE, is_all_caps
+from voxdesk.functions.text import EDGE_PUNCT_RE, WHITESPACE_RE, is_all_caps, lower_tokens, raw_tokens
 
 # Constants of the published VADER method (Hutto and Gilbert, ICWSM 2014).
 CAPS_SHIFT = 0.733  # emphasis of an all-capitals word in mixed-case text
@@ -71,21 +71,27 @@ def _with_token_valences(df: DataFrame, text: Column, lex: Column, prefix: str)
     reads them by reference (constant time per lookup); every rule is
     written so that v appears once per step, keeping the plan linear in size.
     """
-    toks, ents, but = f"{prefix}toks", f"{prefix}ents", f"{prefix}but"
-    parts = F.split(text, WHITESPACE_RE)
-    df = df.withColumn(
-        toks,
-        F.filter(F.transform(parts, lambda t: F.regexp_replace(t, EDGE_PUNCT_RE, "")), lambda t: t != F.lit("")),
-    )
+    toks, low, ents, but = f"{prefix}toks", f"{prefix}low", f"{prefix}ents", f"{prefix}but"
+    hits, caps_text = f"{prefix}hits", f"{prefix}tcaps"
+    # Original-case and lower-case tokens line up: lower-casing never adds
+    # or removes white space.
+    df = df.withColumns({toks: raw_tokens(text), low: lower_tokens(text), caps_text: is_all_caps(text)})
     df = df.withColumns({
-        ents: F.transform(F.col(toks), lambda t: F.try_element_at(lex, F.lower(t))),
-        but: F.array_position(F.transform(F.col(toks), lambda t: F.lower(t)), CONTRAST_WORD) - 1,
-        f"{prefix}tcaps": is_all_caps(text),
+        ents: F.transform(F.col(low), lambda t: F.try_element_at(lex, t)),
+        but: F.array_position(F.col(low), CONTRAST_WORD) - 1,
     })
-    E, T, B, TC = F.col(ents), F.col(toks), F.col(but), F.col(f"{prefix}tcaps")
+    E, T, TC = F.col(ents), F.col(toks), F.col(caps_text)
+    n = F.size(E)
+    # Positions of valence words; the full rules run only there.
+    df = df.withColumn(
+        hits,
+        F.when(n > 0, F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.get(E, i)["kind"] == "valence"))
+        .otherwise(F.array().cast("array<int>")),
+    )
+    B = F.col(but)
 
-    def token_value(e: Column, i: Column) -> Column:
-        w = e["weight"]
+    def token_value(i: Column) -> Column:
+        w = F.get(E, i)["weight"]
         caps = F.when(is_all_caps(F.get(T, i)) & ~TC, F.when(w > 0, F.lit(CAPS_SHIFT)).otherwise(F.lit(-CAPS_SHIFT)))
         v0 = w + F.coalesce(caps, F.lit(0.0))
         mods = []
@@ -104,13 +110,13 @@ def _with_token_valences(df: DataFrame, text: Column, lex: Column, prefix: str)
             .when(i > B, F.lit(BUT_AFTER))
             .otherwise(F.lit(1.0))
         )
-        return F.when(e["kind"] == "valence", v1 * neg * contrast).otherwise(F.lit(0.0))
+        return v1 * neg * contrast
 
     df = df.withColumn(
         f"{prefix}s",
-        F.aggregate(F.transform(E, token_value), F.lit(0.0), lambda acc, x: acc + x),
+        F.aggregate(F.transform(F.col(hits), token_value), F.lit(0.0), lambda acc, x: acc + x),
     )
-    return df.drop(toks, ents, but, f"{prefix}tcaps")
+    return df.drop(toks, low, ents, but, hits, caps_text)
 
 
 def _normalise(s: Column, text: Column) -> Column:

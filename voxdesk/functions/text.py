@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # stripped from both ends of a token; what remains, emoji included, is kept.
 WHITESPACE_RE = r"\s+"
 EDGE_PUNCT_RE = r"^\p{Punct}+|\p{Punct}+$"
+# The same stripping applied to a whole text at once: punctuation runs that
+# start or end a white-space-separated token.
+TOKEN_EDGE_PUNCT_RE = r"(?<=^|\s)\p{Punct}+|\p{Punct}+(?=\s|$)"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,15 +20,17 @@ def _col(c: Column | str) -> Column:
 
 def raw_tokens(text: Column | str) -> Column:
     """Tokens of a text in their original case: split on white space, edge
-    punctuation stripped, empty tokens dropped.  Null text gives null."""
-    parts = F.split(_col(text), WHITESPACE_RE)
-    stripped = F.transform(parts, lambda t: F.regexp_replace(t, EDGE_PUNCT_RE, ""))
-    return F.filter(stripped, lambda t: t != F.lit(""))
+    punctuation stripped, empty tokens dropped.  Null text gives null.
+
+    Punctuation is stripped with one pass over the whole text rather than one
+    regular expression per token."""
+    stripped = F.regexp_replace(_col(text), TOKEN_EDGE_PUNCT_RE, "")
+    return F.filter(F.split(stripped, WHITESPACE_RE), lambda t: t != F.lit(""))
 
 
 def lower_tokens(text: Column | str) -> Column:
-    """raw_tokens, lower-cased."""
-    return F.transform(raw_tokens(text), lambda t: F.lower(t))
+    """raw_tokens, lower-cased (the text is lower-cased once, before splitting)."""
+    return raw_tokens(F.lower(_col(text)))
 
 
 def is_all_caps(text: Column | str) -> Column:

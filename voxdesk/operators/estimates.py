@@ -7,7 +7,7 @@ not one row per record, in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxdesk.functions.text import normal_key
@@ -54,10 +54,10 @@ def approx_response_time_quantiles(raw: DataFrame, accuracy: int = QUANTILE_ACCU
 def approx_top_products(raw: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Products holding at least `share` of the rows with a product name.
 
-    Counts are exact per-product counts (combined map-side); the threshold is
-    applied over the per-product aggregate."""
-    counts = raw.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(
-        F.count(F.lit(1)).alias("approx_rows"))
-    with_total = counts.withColumn("_total", F.sum("approx_rows").over(Window.partitionBy()))
-    return with_total.where(F.col("approx_rows") >= F.lit(share) * F.col("_total")).select(
-        "product_name", "approx_rows")
+    Counts are exact per-product counts (combined map-side before the
+    shuffle); the threshold is one number computed first, so the filter runs
+    in parallel over the per-product counts."""
+    named = raw.where(F.col("product_name").isNotNull())
+    total = named.count()
+    counts = named.groupBy("product_name").agg(F.count(F.lit(1)).alias("approx_rows"))
+    return counts.where(F.col("approx_rows") >= F.lit(share * total)).select("product_name", "approx_rows")

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from voxdesk.schema import LANDING_COLUMNS, METRIC_COLUMNS, PUBLISHED_COLUMNS
 
-# Largest metrics table (rows = distinct product names) that is broadcast.
-MAX_BROADCAST_PRODUCTS = 2_000_000
+# Largest metrics table (rows = distinct product names) that is broadcast:
+# a metrics row is under 100 bytes plus its name, so this stays well under
+# the usual broadcast budget of executors.
+MAX_BROADCAST_PRODUCTS = 500_000
 
 PRODUCT_METRICS_SQL = """
 SELECT product_name,
