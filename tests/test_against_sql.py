@@ -33,6 +33,9 @@ CASES = {
     "training_plan": (insights.TRAINING_PLAN_SQL, lambda t: insights.training_plan(_report(t))),
     "complaint_counts": (insights.COMPLAINT_COUNTS_SQL, lambda t: insights.complaint_counts(_report(t))),
     "issue_breakdown": (insights.ISSUE_BREAKDOWN_SQL, lambda t: insights.issue_breakdown(_report(t))),
+    "recent_complaint_counts": (insights.RECENT_COMPLAINT_COUNTS_SQL,
+                                lambda t: insights.recent_complaint_counts(_log(t))),
+    "staff_training_needs": (insights.STAFF_TRAINING_NEEDS_SQL, lambda t: insights.staff_training_needs(_log(t))),
     "rejected_payloads": (payloads.REJECTED_PAYLOADS_SQL, lambda t: payloads.rejected_payloads(t("feedback_payloads"))),
     "landing_validation": (quality.LANDING_VALIDATION_SQL,
                            lambda t: quality.landing_validation(_log(t), t("category_tree"))),

@@ -159,3 +159,48 @@ def issue_breakdown(report: DataFrame) -> DataFrame:
         "product_issue_type",
         (F.lit(100.0) * F.col("count") / total).alias("percentage"),
     ).orderBy(F.col("percentage").desc(), F.col("product_issue_type").asc())
+
+
+RECENT_DAYS = 30
+
+
+def recent_complaint_counts(analysis: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """Resolved and unresolved complaints in the `days` days up to the newest
+    feedback date: the date-bounded reading of the report's "recently
+    resolved" line.  Labels are compared exactly, as in complaint_counts."""
+    newest = analysis.agg(F.max("feedback_date").alias("newest"))
+    in_window = analysis.join(F.broadcast(newest), F.col("feedback_date") > F.date_sub("newest", days))
+    return in_window.groupBy("newest").agg(
+        F.count_if(F.col("resolution_status") == "Resolved").alias("recently_resolved"),
+        F.count_if(F.col("resolution_status") == "Unresolved").alias("recently_unresolved"),
+    ).select(F.date_sub("newest", days - 1).alias("window_start"), F.col("newest").alias("window_end"),
+             "recently_resolved", "recently_unresolved")
+
+
+RECENT_COMPLAINT_COUNTS_SQL = """
+WITH n AS (SELECT max(feedback_date) AS newest FROM feedback_log)
+SELECT (newest - INTERVAL 29 DAY)::DATE AS window_start, newest AS window_end,
+       count(*) FILTER (WHERE resolution_status = 'Resolved') AS recently_resolved,
+       count(*) FILTER (WHERE resolution_status = 'Unresolved') AS recently_unresolved
+FROM feedback_log, n WHERE feedback_date > newest - INTERVAL 30 DAY GROUP BY newest
+"""
+
+
+def staff_training_needs(analysis: DataFrame) -> DataFrame:
+    """Each staff member (normalised email) with the mean of all their support
+    ratings and the training tier that mean falls in."""
+    per = analysis.where(F.col("staff_email").isNotNull() & F.col("customer_support_rating").isNotNull()).groupBy(
+        F.lower(F.trim("staff_email")).alias("staff_email")
+    ).agg(F.count(F.lit(1)).alias("rated_rows"), F.avg("customer_support_rating").cast("double").alias("avg_rating"))
+    return per.withColumn("training_recommendation", training_recommendation("avg_rating"))
+
+
+STAFF_TRAINING_NEEDS_SQL = """
+SELECT lower(trim(staff_email)) AS staff_email, count(*) AS rated_rows,
+       avg(customer_support_rating)::DOUBLE AS avg_rating,
+       CASE WHEN avg(customer_support_rating) < 2.0e0 THEN 'Product Knowledge, Customer Handling, Communication Skills'
+            WHEN avg(customer_support_rating) < 2.5e0 THEN 'Customer Handling, Communication Skills'
+            WHEN avg(customer_support_rating) < 3.0e0 THEN 'Communication Skills'
+            ELSE 'No Training Required' END AS training_recommendation
+FROM feedback_log WHERE staff_email IS NOT NULL AND customer_support_rating IS NOT NULL GROUP BY 1
+"""

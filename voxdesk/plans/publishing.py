@@ -109,3 +109,13 @@ def report_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """3,000-character delivery slices of every distinct review text."""
     return review_chunks(read_table(spark, data_dir, "feedback_log"))
+
+
+def recent_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved and unresolved complaints in the last 30 days of feedback."""
+    return insights.recent_complaint_counts(read_table(spark, data_dir, "feedback_log"))
+
+
+def staff_training_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training tier of each staff member from their mean support rating."""
+    return insights.staff_training_needs(read_table(spark, data_dir, "feedback_log"))
