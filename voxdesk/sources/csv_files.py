@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ SPLIT_SCHEMA = (
 
 _LANDING_SET = set(LANDING_COLUMNS)
 
+# The splitter runs in executor Python workers; ship its code with the task so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _split_file(file_id, file_path, export_day, encoding, content) -> list[dict]:
     """Rows of one file: a marker row (record_no 0) and one row per record."""
