@@ -151,7 +151,7 @@ def sentiment_label_classifier(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     stages = _text_features("t") + [
         VectorAssembler(inputCols=["t_tfidf", "score"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.01, maxIter=40),
+        LogisticRegression(family="multinomial", regParam=0.01, maxIter=20),
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(train))
     names = F.array(*[F.lit(x) for x in indexer.labels])
@@ -211,7 +211,7 @@ def rating_regressor(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     numeric = ["score"] + [f"{c}_num" for c in RATING_NUMERIC] + [f"{c}_null" for c in RATING_NUMERIC]
     stages.append(VectorAssembler(inputCols=inputs + numeric, outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
-                                   maxIter=30))
+                                   maxIter=15))
     train = df.where(~F.col("held_out")).withColumn("label", F.col("product_rating").cast("double"))
     model = Pipeline(stages=stages).fit(train)
     pred = model.transform(df)
@@ -242,7 +242,7 @@ def return_risk_model(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     stages, inputs = _attribute_stages(RETURN_CATEGORICAL, [], text=True)
     numeric = ["score"] + [f"{c}_num" for c in RETURN_NUMERIC] + [f"{c}_null" for c in RETURN_NUMERIC]
     stages.append(VectorAssembler(inputCols=inputs + numeric, outputCol="features"))
-    stages.append(LogisticRegression(regParam=0.01, maxIter=40))
+    stages.append(LogisticRegression(regParam=0.01, maxIter=15))
     model = Pipeline(stages=stages).fit(df.where(~F.col("held_out")))
     pred = model.transform(df)
     return pred.select(
