@@ -165,3 +165,23 @@ def test_landing_round_trips_at_scale(spark, medium_dir):
     assert rt.exceptAll(empty_to_null).count() == 0 and empty_to_null.exceptAll(rt).count() == 0
     js = ingest.feedback_json_export(spark, medium_dir)
     assert js.exceptAll(log).count() == 0 and log.exceptAll(js).count() == 0
+
+
+def test_json_record_files_and_column_case(spark):
+    folder = scratch_path(spark, "json-files")
+    os.makedirs(folder)
+    # Made-up delivery files: an upper-case batch, an empty one and a broken one.
+    with open(f"{folder}/a.json", "w", encoding="utf-8") as fh:
+        json.dump([{"CUSTOMER_EMAIL": "x@y.test", "PRODUCT_RATING": "2"}, {"customer_email": "z@y.test"}], fh)
+    with open(f"{folder}/b.json", "w", encoding="utf-8") as fh:
+        fh.write("[]")
+    with open(f"{folder}/c.json", "w", encoding="utf-8") as fh:
+        fh.write('[{"customer_email": ')
+    recs = landing.read_json_records(spark, folder).collect()
+    assert sorted((r["customer_email"], r["product_rating"], r["record_pos"]) for r in recs) == [
+        ("x@y.test", 2, 0), ("z@y.test", None, 1)]
+    table = scratch_path(spark, "json-landing")
+    assert landing.load_feedback_files(spark, folder, table) == 2
+    assert landing.read_landing(spark, table).count() == 2
+    upper = landing.normalize_columns(landing.read_landing(spark, table))
+    assert upper.columns[0] == "CUSTOMER_NAME" and landing.normalize_columns(upper, "lower").columns[0] == "customer_name"

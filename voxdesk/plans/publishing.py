@@ -14,6 +14,7 @@ from voxdesk.operators.products import product_metrics, stage_feedback
 from voxdesk.operators.reports import outbox_rows, report_messages, review_chunks
 from voxdesk.operators.scoring import analyze_feedback, review_sentiment as score_reviews
 from voxdesk.operators import insights
+from voxdesk.schema import SCORE_FIELDS, extend_schema, table_columns
 from voxdesk.session import read_table, scratch_path
 
 STAGE_VIEW = "stage_src_customer_feedback"
@@ -119,3 +120,11 @@ def recent_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_training_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training tier of each staff member from their mean support rating."""
     return insights.staff_training_needs(read_table(spark, data_dir, "feedback_log"))
+
+
+def analysis_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name and type of each column of the analysis table, derived
+    from the published table's own schema plus the three score columns."""
+    published = build_customer_feedback(spark, data_dir)
+    target = extend_schema(published.schema, SCORE_FIELDS)
+    return spark.createDataFrame(table_columns(target), "position int, name string, type string")

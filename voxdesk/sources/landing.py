@@ -100,3 +100,39 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
         raise RuntimeError(f"could not move the new rows into {path}")
     return previous
+
+
+def normalize_columns(df: DataFrame, case: str = "upper") -> DataFrame:
+    """Rename every column to upper or lower case (the source system stores
+    names upper-cased; Spark resolves names case-insensitively either way)."""
+    if case not in ("upper", "lower"):
+        raise ValueError("case must be 'upper' or 'lower'")
+    return df.toDF(*[c.upper() if case == "upper" else c.lower() for c in df.columns])
+
+
+def read_json_records(spark: SparkSession, path: str) -> DataFrame:
+    """Typed landing rows of JSON record files (each file one JSON array of
+    flat objects, as the API delivers them), with the file as `source_file`
+    and the object's position as record_pos.  Field names match
+    case-insensitively; a file that is not an array of objects gives no rows."""
+    from voxdesk.sources.payloads import explode_records, with_body_status
+
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("source_file"), F.col("value").alias("body"),
+        F.lit(200).alias("http_status"))
+    status = with_body_status(files)
+    return explode_records(status.where(F.col("reason").isNull()), ["source_file"])
+
+
+def load_feedback_files(spark: SparkSession, path: str, landing_path: str) -> int:
+    """Append the records of the JSON record files under `path` to the
+    landing table; an empty or rejected file appends nothing.  Returns the
+    number of rows appended."""
+    rows = read_json_records(spark, path).select(*LANDING_COLUMNS).persist()
+    try:
+        n = rows.count()
+        if n:
+            append_by_name(rows, landing_path)
+        return n
+    finally:
+        rows.unpersist()
