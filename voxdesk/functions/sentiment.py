@@ -41,9 +41,10 @@ BUT_AFTER = 1.5
 DISTANCE_SCALE = [1.0, 0.95, 0.9]  # booster weight by distance 1, 2, 3
 CONTRAST_WORD = "but"
 
-# Largest lexicon embedded as a literal map in the plan; beyond it the
-# join-based scorer is used.
-MAX_LEXICON_ENTRIES = 200_000
+# Largest lexicon embedded as a literal map in the plan.  A map lookup scans
+# the keys, so the per-token cost grows with the lexicon; beyond this size the
+# join-based scorer (a hash join per token) is used instead.
+MAX_LEXICON_ENTRIES = 2_000
 
 
 def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> Column | None:

@@ -25,6 +25,26 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for a run over `input_bytes` of feedback data.
+
+    Scans are split into `target_bytes` pieces; shuffles start with enough
+    partitions to keep each near that size (adaptive execution then merges
+    small ones and splits skewed ones, such as a product holding a tenth of
+    all rows)."""
+    partitions = max(200, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "voxdesk", shuffle_partitions: int = 8,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
