@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from voxdesk.operators import insights, products, profiles, quality, textmining
+from voxdesk.operators import insights, products, profiles, quality, scoring, textmining
 from voxdesk.session import read_table
 from voxdesk.sources import payloads
 
@@ -20,6 +20,10 @@ def _log(t):
     return t("feedback_log")
 
 
+def _scored(t):
+    return textmining.scored_rows(t("feedback_log"), t("sentiment_lexicon"))
+
+
 def _report(t):
     return insights.report_input(t("feedback_log"))
 
@@ -36,6 +40,16 @@ CASES = {
     "recent_complaint_counts": (insights.RECENT_COMPLAINT_COUNTS_SQL,
                                 lambda t: insights.recent_complaint_counts(_log(t))),
     "staff_training_needs": (insights.STAFF_TRAINING_NEEDS_SQL, lambda t: insights.staff_training_needs(_log(t))),
+    "review_sentiment": (scoring.REVIEW_SENTIMENT_SQL,
+                         lambda t: scoring.review_sentiment(_log(t), t("sentiment_lexicon"))),
+    "response_time_satisfaction": (textmining.RESPONSE_TIME_SATISFACTION_SQL,
+                                   lambda t: textmining.response_time_satisfaction(_scored(t))),
+    "satisfaction_by_segment": (textmining.SATISFACTION_BY_SEGMENT_SQL,
+                                lambda t: textmining.satisfaction_by_segment(_scored(t))),
+    "sentiment_label_agreement": (textmining.SENTIMENT_LABEL_AGREEMENT_SQL,
+                                  lambda t: textmining.sentiment_label_agreement(_scored(t))),
+    "scaled_score_accuracy": (textmining.SCALED_SCORE_ACCURACY_SQL,
+                              lambda t: textmining.scaled_score_accuracy(_scored(t))),
     "rejected_payloads": (payloads.REJECTED_PAYLOADS_SQL, lambda t: payloads.rejected_payloads(t("feedback_payloads"))),
     "landing_validation": (quality.LANDING_VALIDATION_SQL,
                            lambda t: quality.landing_validation(_log(t), t("category_tree"))),

@@ -201,18 +201,19 @@ RATING_NUMERIC = ["customer_support_rating", "customer_sentiment_score", "order_
 
 def rating_regressor(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Predict each row's product star rating (1..5) from its text and order
-    attributes; rows in the fixed hold-out fifth are not used for fitting."""
+    attributes.  The model is fitted on rows with a review text outside the
+    fixed hold-out fifth; every rated row gets a prediction."""
     rows = raw.where(F.col("product_rating").between(1, 5))
     key_cols = [c for c in LANDING_COLUMNS if c != "product_rating"]
-    rows = rows.withColumn("held_out", held_out(*key_cols))
-    df = _prepared(rows, lexicon, RATING_CATEGORICAL, RATING_NUMERIC, ["product_rating", "held_out"])
+    rows = rows.withColumns({"held_out": held_out(*key_cols), "has_text": F.col("product_review_text").isNotNull()})
+    df = _prepared(rows, lexicon, RATING_CATEGORICAL, RATING_NUMERIC, ["product_rating", "held_out", "has_text"])
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     stages, inputs = _attribute_stages(RATING_CATEGORICAL, [], text=True)
     numeric = ["score"] + [f"{c}_num" for c in RATING_NUMERIC] + [f"{c}_null" for c in RATING_NUMERIC]
     stages.append(VectorAssembler(inputCols=inputs + numeric, outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
                                    maxIter=15))
-    train = df.where(~F.col("held_out")).withColumn("label", F.col("product_rating").cast("double"))
+    train = df.where(~F.col("held_out") & F.col("has_text")).withColumn("label", F.col("product_rating").cast("double"))
     model = Pipeline(stages=stages).fit(train)
     pred = model.transform(df)
     return pred.select(

@@ -17,6 +17,73 @@ from voxdesk.session import spread
 from voxdesk.schema import ANALYSIS_COLUMNS, PUBLISHED_COLUMNS, SCORE_FIELDS, extend_schema
 
 
+# DuckDB statement of the review scorer, written independently of the Spark
+# expressions: a CTE chain ending in review_scores(product_review_text,
+# sentiment_score, sentiment_category, scaled_score).
+REVIEW_SCORES_CTE = r"""
+WITH lex AS (
+  SELECT map_from_entries(list({'key': lower(token), 'value': {'kind': kind, 'weight': weight}})) AS m
+  FROM sentiment_lexicon
+),
+texts AS (SELECT DISTINCT product_review_text AS txt FROM feedback_log WHERE product_review_text IS NOT NULL),
+tok AS (
+  SELECT txt,
+         list_filter(list_transform(string_split_regex(txt, '\s+'),
+                                    lambda w: regexp_replace(w, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')),
+                     lambda w: w <> '') AS toks,
+         (txt = upper(txt) AND txt <> lower(txt)) AS text_caps
+  FROM texts
+),
+ent AS (
+  SELECT txt, toks, text_caps,
+         list_transform(toks, lambda w: m[lower(w)]) AS ents,
+         list_position(list_transform(toks, lambda w: lower(w)), 'but') AS but
+  FROM tok, lex
+),
+val AS (
+  SELECT txt,
+         list_reduce(list_transform(ents, lambda e, i: CASE WHEN e.kind = 'valence' THEN
+             (list_reduce([
+                 CASE WHEN i > 1 AND ents[i - 1].kind IN ('booster', 'dampener') THEN ents[i - 1].weight * 1.0e0 ELSE 0.0e0 END,
+                 CASE WHEN i > 2 AND ents[i - 2].kind IN ('booster', 'dampener') THEN ents[i - 2].weight * 0.95e0 ELSE 0.0e0 END,
+                 CASE WHEN i > 3 AND ents[i - 3].kind IN ('booster', 'dampener') THEN ents[i - 3].weight * 0.9e0 ELSE 0.0e0 END],
+                 lambda acc, mo: acc + CASE WHEN acc < 0 THEN -mo ELSE mo END,
+                 e.weight + CASE WHEN toks[i] = upper(toks[i]) AND toks[i] <> lower(toks[i]) AND NOT text_caps
+                                 THEN CASE WHEN e.weight > 0 THEN 0.733e0 ELSE -0.733e0 END ELSE 0.0e0 END)
+              * ((CASE WHEN i > 1 AND ents[i - 1].kind = 'negation' THEN ents[i - 1].weight ELSE 1.0e0 END
+                  * CASE WHEN i > 2 AND ents[i - 2].kind = 'negation' THEN ents[i - 2].weight ELSE 1.0e0 END)
+                 * CASE WHEN i > 3 AND ents[i - 3].kind = 'negation' THEN ents[i - 3].weight ELSE 1.0e0 END))
+             * CASE WHEN but IS NULL OR but = 0 THEN 1.0e0 WHEN i < but THEN 0.5e0 WHEN i > but THEN 1.5e0 ELSE 1.0e0 END
+           ELSE 0.0e0 END), lambda a, b: a + b, 0.0e0) AS s,
+         least(length(txt) - length(replace(txt, '!', '')), 4) AS bangs
+  FROM ent
+),
+sc AS (
+  SELECT txt, s + CASE WHEN s > 0 THEN bangs * 0.292e0 WHEN s < 0 THEN -(bangs * 0.292e0) ELSE 0.0e0 END AS s2 FROM val
+),
+fin AS (SELECT txt, round(s2 / sqrt(s2 * s2 + 15.0e0), 4) AS sentiment_score FROM sc),
+review_scores AS (
+  SELECT txt AS product_review_text, sentiment_score,
+         CASE WHEN sentiment_score >= 0.1e0 THEN 'Positive' WHEN sentiment_score <= -0.1e0 THEN 'Negative'
+              ELSE 'Neutral' END AS sentiment_category,
+         (sentiment_score + 1.0e0) * 2.5e0 AS scaled_score
+  FROM fin
+)
+"""
+
+REVIEW_SENTIMENT_SQL = REVIEW_SCORES_CTE + "SELECT * FROM review_scores"
+
+# Feedback rows with the scores of their own text and the satisfaction index.
+SCORED_ROWS_CTE = REVIEW_SCORES_CTE + """,
+scored AS (
+  SELECT f.*, r.sentiment_score, r.sentiment_category, r.scaled_score,
+         ((r.sentiment_score + 1.0e0) / 2.0e0) * 50.0e0 + (f.customer_support_rating / 5.0e0) * 50.0e0
+           AS customer_satisfaction_index
+  FROM feedback_log f LEFT JOIN review_scores r ON f.product_review_text = r.product_review_text
+)
+"""
+
+
 def analyze_feedback(published: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Append sentiment_score, sentiment_category and customer_satisfaction_index.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voxdesk.functions.scores import satisfaction_index
 from voxdesk.functions.text import canonical_label, lower_tokens, normal_text
 from voxdesk.operators.quality import small
-from voxdesk.operators.scoring import text_scores
+from voxdesk.operators.scoring import SCORED_ROWS_CTE, text_scores
 from voxdesk.schema import SENTIMENT_LABELS
 
 TOP_KEYWORDS = 10
@@ -167,3 +167,33 @@ def scaled_score_accuracy(scored: DataFrame) -> DataFrame:
         F.avg(err).alias("mean_abs_error"),
         (F.count_if(err <= 1) / F.count(F.lit(1))).alias("within_one_share"),
     )
+
+
+RESPONSE_TIME_SATISFACTION_SQL = SCORED_ROWS_CTE + """
+SELECT response_time, count(*) AS rows, avg(customer_support_rating)::DOUBLE AS avg_support_rating,
+       avg(customer_satisfaction_index) AS avg_satisfaction_index,
+       count(*) FILTER (WHERE resolution_status = 'Resolved') / count(*) AS resolved_share
+FROM scored WHERE response_time IS NOT NULL GROUP BY 1
+"""
+
+SATISFACTION_BY_SEGMENT_SQL = SCORED_ROWS_CTE + """
+SELECT customer_gender, customer_age_group, count(*) AS rows,
+       avg(customer_satisfaction_index) AS avg_satisfaction_index,
+       avg(customer_support_rating)::DOUBLE AS avg_support_rating,
+       count(*) FILTER (WHERE sentiment_category = 'Negative') / count(*) AS negative_share
+FROM scored GROUP BY 1, 2
+"""
+
+SENTIMENT_LABEL_AGREEMENT_SQL = SCORED_ROWS_CTE + """
+SELECT coalesce(CASE lower(trim(sentiment)) WHEN 'positive' THEN 'Positive' WHEN 'negative' THEN 'Negative'
+                                            WHEN 'neutral' THEN 'Neutral' END, 'Unknown') AS supplied,
+       coalesce(sentiment_category, 'Unknown') AS computed,
+       count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM scored GROUP BY 1, 2
+"""
+
+SCALED_SCORE_ACCURACY_SQL = SCORED_ROWS_CTE + """
+SELECT product_category, count(*) AS rows, avg(abs(scaled_score - product_rating)) AS mean_abs_error,
+       count(*) FILTER (WHERE abs(scaled_score - product_rating) <= 1) / count(*) AS within_one_share
+FROM scored WHERE product_review_text IS NOT NULL AND product_rating BETWEEN 1 AND 5 GROUP BY 1
+"""
