@@ -40,6 +40,10 @@ CASES = {
     "recent_complaint_counts": (insights.RECENT_COMPLAINT_COUNTS_SQL,
                                 lambda t: insights.recent_complaint_counts(_log(t))),
     "staff_training_needs": (insights.STAFF_TRAINING_NEEDS_SQL, lambda t: insights.staff_training_needs(_log(t))),
+    "build_customer_feedback": (products.BUILD_CUSTOMER_FEEDBACK_SQL, lambda t: products.stage_feedback(_log(t))),
+    "feedback_analysis_scoring": (scoring.FEEDBACK_ANALYSIS_SCORING_SQL,
+                                  lambda t: scoring.analyze_feedback(products.stage_feedback(_log(t)),
+                                                                     t("sentiment_lexicon"))),
     "review_sentiment": (scoring.REVIEW_SENTIMENT_SQL,
                          lambda t: scoring.review_sentiment(_log(t), t("sentiment_lexicon"))),
     "response_time_satisfaction": (textmining.RESPONSE_TIME_SATISFACTION_SQL,

@@ -40,6 +40,14 @@ GROUP BY product_name
 """
 
 
+BUILD_CUSTOMER_FEEDBACK_SQL = """
+WITH m AS (""" + PRODUCT_METRICS_SQL + """)
+SELECT f.*, m.avg_product_rating, m.total_orders, m.unique_customers, m.avg_sentiment_score,
+       m.positive_feedback_count, m.negative_feedback_count, m.neutral_feedback_count
+FROM feedback_log f LEFT JOIN m ON f.product_name = m.product_name
+"""
+
+
 def metric_aggregates() -> list:
     """The seven metric expressions, for use in any grouped aggregation."""
     return [

@@ -84,6 +84,25 @@ scored AS (
 """
 
 
+FEEDBACK_ANALYSIS_SCORING_SQL = SCORED_ROWS_CTE + """,
+m AS (
+  SELECT product_name, avg(product_rating)::DOUBLE AS avg_product_rating, count(DISTINCT order_id) AS total_orders,
+         count(DISTINCT customer_email) AS unique_customers,
+         CASE WHEN count(customer_email) = 0 THEN NULL
+              ELSE sum(customer_sentiment_score) / count(customer_email) END AS avg_sentiment_score,
+         count(*) FILTER (WHERE sentiment = 'Positive') AS positive_feedback_count,
+         count(*) FILTER (WHERE sentiment = 'Negative') AS negative_feedback_count,
+         count(*) FILTER (WHERE sentiment = 'Neutral') AS neutral_feedback_count
+  FROM feedback_log GROUP BY product_name
+)
+SELECT s.* EXCLUDE (sentiment_score, sentiment_category, scaled_score, customer_satisfaction_index),
+       m.avg_product_rating, m.total_orders, m.unique_customers, m.avg_sentiment_score,
+       m.positive_feedback_count, m.negative_feedback_count, m.neutral_feedback_count,
+       s.sentiment_score, s.sentiment_category, s.customer_satisfaction_index
+FROM scored s LEFT JOIN m ON s.product_name = m.product_name
+"""
+
+
 def analyze_feedback(published: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Append sentiment_score, sentiment_category and customer_satisfaction_index.
 
