@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from voxdesk.operators import insights, products, profiles, quality, scoring, textmining
+from voxdesk.schema import LANDING_COLUMNS
 from voxdesk.session import read_table
 from voxdesk.sources import payloads
 
@@ -44,6 +45,10 @@ CASES = {
     "feedback_analysis_scoring": (scoring.FEEDBACK_ANALYSIS_SCORING_SQL,
                                   lambda t: scoring.analyze_feedback(products.stage_feedback(_log(t)),
                                                                      t("sentiment_lexicon"))),
+    "json_payload_ingest": (payloads.JSON_PAYLOAD_INGEST_SQL,
+                            lambda t: payloads.payload_records(t("feedback_payloads"))),
+    "accepted_records": (payloads.ACCEPTED_RECORDS_SQL,
+                         lambda t: payloads.accepted_records(t("feedback_payloads")).select(*LANDING_COLUMNS)),
     "review_sentiment": (scoring.REVIEW_SENTIMENT_SQL,
                          lambda t: scoring.review_sentiment(_log(t), t("sentiment_lexicon"))),
     "response_time_satisfaction": (textmining.RESPONSE_TIME_SATISFACTION_SQL,

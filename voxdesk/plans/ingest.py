@@ -13,6 +13,14 @@ from voxdesk.sources import csv_files, landing, payloads
 
 LATE_AFTER_DAYS = 7
 
+LATE_FEEDBACK_ARRIVALS_SQL = payloads.PAYLOAD_RECORDS_CTE + """
+SELECT received_at::DATE AS arrival_day, count(*) AS records,
+       count(*) FILTER (WHERE received_at::DATE - feedback_date > 7) AS late_records,
+       max(received_at::DATE - feedback_date)::INTEGER AS max_lag_days,
+       count(*) FILTER (WHERE received_at::DATE - feedback_date < 0) AS future_records
+FROM records WHERE accepted AND feedback_date IS NOT NULL GROUP BY 1
+"""
+
 
 def landing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the landing table, append the records of every accepted payload

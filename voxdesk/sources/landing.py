@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxdesk.schema import LANDING_COLUMNS, LANDING_SCHEMA, LANDING_TYPES
+from voxdesk.sources.payloads import ACCEPTED_RECORDS_SQL
 from pyspark import StorageLevel
 
 from voxdesk.sources.payloads import explode_records, with_body_status
 
 QUARANTINE_COLUMNS = ["batch_id", "received_at", "reason"]
 
+# The landing rows a load of the payload table appends, in DuckDB SQL.
+LANDING_TABLE_LOAD_SQL = ACCEPTED_RECORDS_SQL
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm

@@ -50,6 +50,57 @@ WHERE http_status <> 200
 """.format(columns=", ".join(f"'{c}'" for c in LANDING_COLUMNS))
 
 
+def _duck_field(name: str, dtype: T.DataType) -> str:
+    v = f"m['{name}']"
+    if isinstance(dtype, T.StringType):
+        return f"{v} AS {name}"
+    if isinstance(dtype, T.DateType):
+        return f"TRY_CAST(TRY_STRPTIME({v}, '%Y-%m-%d') AS DATE) AS {name}"
+    return f"TRY_CAST({v} AS {'INTEGER' if isinstance(dtype, T.IntegerType) else 'DOUBLE'}) AS {name}"
+
+
+_KNOWN = ", ".join(f"'{c}'" for c in LANDING_COLUMNS)
+
+# DuckDB statement of the payload parse: records(batch_id, received_at,
+# record_pos, accepted, the 32 typed columns) of every 200 response whose body
+# is a JSON array of objects; `accepted` is false when a field is unknown.
+PAYLOAD_RECORDS_CTE = """
+WITH p AS (
+  SELECT batch_id, received_at AT TIME ZONE 'UTC' AS received_at, http_status, try(json(body)) AS j
+  FROM feedback_payloads
+),
+ok AS (
+  SELECT batch_id, received_at, json_extract(j, '$[*]') AS objs FROM p
+  WHERE http_status = 200 AND j IS NOT NULL AND json_type(j) = 'ARRAY'
+    AND json_array_length(j) = len(list_filter(json_extract(j, '$[*]'), lambda x: json_type(x) = 'OBJECT'))
+),
+flagged AS (
+  SELECT *, len(list_filter(flatten(list_transform(objs, lambda x: json_keys(x))),
+                            lambda k: lower(k) NOT IN ({known}))) = 0 AS accepted
+  FROM ok
+),
+rec AS (
+  SELECT batch_id, received_at, accepted, unnest(objs) AS o,
+         unnest(generate_series(0, len(objs) - 1)) AS record_pos
+  FROM flagged
+),
+kv AS (
+  SELECT batch_id, received_at, accepted, record_pos::INTEGER AS record_pos,
+         map_from_entries(list_transform(json_keys(o), lambda k: {{'key': lower(k),
+                          'value': json_extract_string(o, '$."' || k || '"')}})) AS m
+  FROM rec
+),
+records AS (
+  SELECT batch_id, received_at, record_pos, accepted, {fields} FROM kv
+)
+""".format(known=_KNOWN, fields=", ".join(_duck_field(n, t) for n, t, _ in LANDING_FIELDS))
+
+JSON_PAYLOAD_INGEST_SQL = PAYLOAD_RECORDS_CTE + "SELECT * EXCLUDE (accepted) FROM records"
+
+ACCEPTED_RECORDS_SQL = PAYLOAD_RECORDS_CTE + "SELECT {cols} FROM records WHERE accepted".format(
+    cols=", ".join(LANDING_COLUMNS))
+
+
 def typed_value(value: Column, dtype: T.DataType) -> Column:
     """Convert a JSON or CSV field's text to a landing type; text that is not
     a valid value becomes null."""
