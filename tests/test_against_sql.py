@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from voxdesk.operators import insights, products, profiles, quality, scoring, textmining
+from voxdesk.operators import estimates, insights, products, profiles, quality, reports, scoring, textmining
 from voxdesk.schema import LANDING_COLUMNS
 from voxdesk.session import read_table
 from voxdesk.sources import payloads
@@ -49,6 +49,11 @@ CASES = {
                             lambda t: payloads.payload_records(t("feedback_payloads"))),
     "accepted_records": (payloads.ACCEPTED_RECORDS_SQL,
                          lambda t: payloads.accepted_records(t("feedback_payloads")).select(*LANDING_COLUMNS)),
+    "report_messages": (reports.REPORT_MESSAGES_SQL, lambda t: reports.report_messages(_report(t))),
+    "outbox_rows": (reports.NOTIFICATION_OUTBOX_SQL,
+                    lambda t: reports.outbox_rows(reports.report_messages(_report(t)))),
+    "message_chunks": (reports.MESSAGE_CHUNKS_SQL, lambda t: reports.review_chunks(_log(t))),
+    "approx_top_products": (estimates.APPROX_TOP_PRODUCTS_SQL, lambda t: estimates.approx_top_products(_log(t))),
     "review_sentiment": (scoring.REVIEW_SENTIMENT_SQL,
                          lambda t: scoring.review_sentiment(_log(t), t("sentiment_lexicon"))),
     "response_time_satisfaction": (textmining.RESPONSE_TIME_SATISFACTION_SQL,

@@ -21,6 +21,12 @@ QUANTILE_ACCURACY = 10_000  # rank error at most rows / accuracy
 HEAVY_SHARE = 0.01
 
 
+APPROX_TOP_PRODUCTS_SQL = """
+SELECT product_name, count(*) AS approx_rows FROM feedback_log WHERE product_name IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 0.01e0 * (SELECT count(*) FROM feedback_log WHERE product_name IS NOT NULL)
+"""
+
+
 def approx_unique_customers(raw: DataFrame, rsd: float = CUSTOMER_RSD) -> DataFrame:
     """Per product name: exact rows and estimated distinct customer emails."""
     return raw.groupBy("product_name").agg(

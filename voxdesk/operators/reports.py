@@ -27,9 +27,32 @@ STAFF_HEADING = "🏅 **Staff Performance**:\n🔴 Worst Performers (Needs Inves
 BEST_HEADING = "\n\n🟢 Best Performers (Appreciate):\n"
 TRAINING_HEADING = "**Training Recommendations:**\n"
 
+MESSAGE_CHUNKS_SQL = """
+SELECT t AS product_review_text, (i + 1)::INTEGER AS chunk_seq, substring(t, i * 3000 + 1, 3000) AS chunk
+FROM (SELECT DISTINCT product_review_text AS t FROM feedback_log WHERE length(product_review_text) > 0),
+     range(0, (length(t) + 2999) // 3000) r(i)
+"""
+
 TABLE_OPEN = '<table border="1" class="dataframe table table-bordered">'
 
 
+def _duck_table(rows_sql: str, order: str, cells: list[tuple[str, str, str]]) -> str:
+    """DuckDB expression folding `rows_sql` into an HTML table like html_table."""
+    def cell(expr: str, kind: str) -> str:
+        if kind == "double":
+            text = f"regexp_replace(regexp_replace(printf('%.6f', {expr}), '0+$', ''), '\\.$', '.0')"
+        else:
+            text = f"CAST({expr} AS VARCHAR)"
+        esc = f"replace(replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '\"', '&quot;')"
+        return f"'<td>' || coalesce({esc}, 'None') || '</td>'"
+
+    header = "".join(f"<th>{label}</th>" for _, label, _ in cells)
+    row = " || ".join(cell(expr, kind) for expr, _, kind in cells)
+    return (f"(SELECT '{TABLE_OPEN}<thead><tr style=\"text-align: center;\">{header}</tr></thead><tbody>' || "
+            f"coalesce(string_agg('<tr>' || {row} || '</tr>', '' ORDER BY {order}), '') || '</tbody></table>' "
+            f"FROM ({rows_sql}))")
+
+
 def html_escape(c: Column) -> Column:
     """Escape &, <, > and double quotes for HTML cell text."""
     out = F.replace(c, F.lit("&"), F.lit("&amp;"))
@@ -135,6 +158,34 @@ def report_messages(report: DataFrame) -> DataFrame:
     return out
 
 
+def _report_messages_sql() -> str:
+    low = insights.LOW_FEEDBACK_SQL
+    best = insights.BEST_PERFORMERS_SQL
+    plan = insights.TRAINING_PLAN_SQL
+    issues = ("SELECT product_issue_type, 100.0e0 * count(*) / sum(count(*)) OVER () AS percentage "
+              "FROM feedback_log WHERE product_issue_type IS NOT NULL GROUP BY product_issue_type")
+    counts = insights.COMPLAINT_COUNTS_SQL
+    t1 = _duck_table(low, "rank", [("staff_email", "STAFF_EMAIL", "string"), ("feedback_score", "FEEDBACK_SCORE", "int")])
+    t2 = _duck_table(issues, "percentage DESC, product_issue_type",
+                     [("product_issue_type", "Product Issue", "string"), ("percentage", "Percentage", "double")])
+    t4 = _duck_table(best, "rank", [("staff_email", "Staff Name", "string"),
+                                   ("avg_feedback_score", "Avg. Feedback Score", "double")])
+    t5 = _duck_table(plan, "rank", [("staff_email", "Staff Name", "string"), ("feedback_score", "Feedback Score", "int"),
+                                   ("training_recommendation", "Training Recommendation", "string")])
+
+    def lit(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    m2 = (f"(SELECT {lit(INSIGHTS_HEADING + RESOLVED_LINE)} || total_resolved || {lit(chr(10) + UNRESOLVED_LINE)} "
+          f"|| total_unresolved || {lit(chr(10))} FROM ({counts})) || {t2}")
+    return f"""
+SELECT 1 AS message_seq, 'main' AS channel, {lit(FEEDBACK_HEADING)} || {t1} AS text
+UNION ALL SELECT 2, 'main', {m2}
+UNION ALL SELECT 3, 'main', {lit(STAFF_HEADING)} || {t1} || {lit(BEST_HEADING)} || {t4}
+UNION ALL SELECT 4, 'training', {lit(TRAINING_HEADING)} || {t5}
+"""
+
+
 def chunk_text(df: DataFrame, text_col: str, size: int = CHUNK_SIZE) -> DataFrame:
     """Cut `text_col` into consecutive slices of at most `size` code points.
 
@@ -165,3 +216,14 @@ def outbox_rows(messages: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
         "chunk_seq",
         F.to_json(F.struct(F.col("chunk").alias("text"))).alias("payload"),
     )
+
+
+# DuckDB statements of the four messages and of their outbox chunks.
+REPORT_MESSAGES_SQL = _report_messages_sql()
+
+NOTIFICATION_OUTBOX_SQL = """
+WITH m AS (""" + REPORT_MESSAGES_SQL + """)
+SELECT channel, message_seq::INTEGER AS message_seq, (i + 1)::INTEGER AS chunk_seq,
+       to_json({'text': substring(text, i * 3000 + 1, 3000)})::VARCHAR AS payload
+FROM m, range(0, (length(text) + 2999) // 3000) r(i)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voxdesk.schema import LANDING_COLUMNS, LANDING_SCHEMA
+from voxdesk.schema import LANDING_COLUMNS, LANDING_SCHEMA, LANDING_TYPES
 from voxdesk.session import read_table, scratch_path
 from voxdesk.sources import csv_files, landing, payloads
 
@@ -22,6 +22,33 @@ FROM records WHERE accepted AND feedback_date IS NOT NULL GROUP BY 1
 """
 
 
+CSV_ROUNDTRIP_SQL = "SELECT {cols} FROM feedback_log".format(cols=", ".join(
+    f"nullif({c}, '') AS {c}" if t.simpleString() == "string" else c for c, t in LANDING_TYPES.items()))
+
+FEEDBACK_JSON_EXPORT_SQL = "SELECT {cols} FROM feedback_log".format(cols=", ".join(LANDING_COLUMNS))
+
+PAYLOAD_DELIVERY_HEALTH_SQL = """
+WITH p AS (
+  SELECT batch_id, received_at AT TIME ZONE 'UTC' AS received_at, http_status, try(json(body)) AS j,
+         min(received_at) OVER (PARTITION BY batch_id) AS first_seen, received_at AS arrived
+  FROM feedback_payloads
+),
+s AS (
+  SELECT *, http_status = 200 AND j IS NOT NULL AND json_type(j) = 'ARRAY'
+            AND json_array_length(j) = len(list_filter(json_extract(j, '$[*]'), lambda x: json_type(x) = 'OBJECT'))
+            AS objects
+  FROM p
+)
+SELECT received_at::DATE AS day, count(*) AS deliveries, count(DISTINCT batch_id) AS distinct_batches,
+       count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failed,
+       count(*) FILTER (WHERE objects AND json_array_length(j) = 0) AS empty,
+       count(*) FILTER (WHERE http_status = 200 AND NOT objects) AS malformed,
+       count(*) FILTER (WHERE arrived > first_seen) AS redeliveries,
+       coalesce(sum(CASE WHEN objects THEN json_array_length(j) END), 0)::BIGINT AS records
+FROM s GROUP BY 1
+"""
+
+
 def landing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the landing table, append the records of every accepted payload
     row (redeliveries included), quarantine the rejected rows; return the table."""
