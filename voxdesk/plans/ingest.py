@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from voxdesk.schema import LANDING_COLUMNS, LANDING_SCHEMA, LANDING_TYPES
 from voxdesk.session import read_table, scratch_path
+from voxdesk.plans import streams
 from voxdesk.sources import csv_files, landing, payloads
 
 LATE_AFTER_DAYS = 7
@@ -51,11 +52,15 @@ FROM s GROUP BY 1
 
 def landing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the landing table, append the records of every accepted payload
-    row (redeliveries included), quarantine the rejected rows; return the table."""
+    row (redeliveries included), quarantine the rejected rows; return the table.
+
+    The load runs as a drain-and-stop stream over the payload table: its
+    checkpoint records which input was committed, and the file sink commits
+    each batch's rows once, so a load stopped at any point and started again
+    with the same folders neither loses nor repeats a payload row."""
     root = scratch_path(spark, "landing-load")
-    landing_path, quarantine_path = f"{root}/landing", f"{root}/quarantine"
-    landing.load_payloads(read_table(spark, data_dir, "feedback_payloads"), landing_path, quarantine_path)
-    return landing.read_landing(spark, landing_path)
+    landing.ensure_landing_table(spark, f"{root}/landing")
+    return streams.run_landing_ingest(spark, f"{data_dir.rstrip('/')}/feedback_payloads.parquet", root)
 
 
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
