@@ -32,6 +32,7 @@ TEXT_FEATURES = 1 << 14
 THEMES = 8
 THEME_TERMS = 4
 MIN_TOKEN_ROWS = 20
+PRAISE_BALANCE = 0.1  # positive minus negative share that makes a theme praise
 
 
 def held_out(*cols) -> F.Column:
@@ -265,8 +266,9 @@ def roc_auc(scored: DataFrame, score_col: str = "return_probability", label_col:
 
 def review_topic_clusters(raw: DataFrame, k: int = THEMES, terms: int = THEME_TERMS) -> DataFrame:
     """Group distinct review texts into k themes (k-means over normalised
-    IDF-weighted word counts) and label every feedback row with its theme and
-    the theme's leading words."""
+    IDF-weighted word counts) and label every feedback row with its theme, the
+    theme's leading words, and whether the theme reads as praise, complaint
+    or mixed by the supplied labels of its rows."""
     texts = raw.select("product_review_text").where(F.trim("product_review_text") != "").distinct().withColumn(
         "_tokens", lower_tokens("product_review_text"))
     pipeline = Pipeline(stages=[
@@ -284,8 +286,16 @@ def review_topic_clusters(raw: DataFrame, k: int = THEMES, terms: int = THEME_TE
         names.append(", ".join(vocab[i] for i in top))
     themes = model.transform(texts).select("product_review_text", F.col("prediction").cast("int").alias("theme"))
     labels = raw.sparkSession.createDataFrame(list(enumerate(names)), "theme int, theme_terms string")
-    return raw.join(themes, "product_review_text", "left").join(F.broadcast(labels), "theme", "left").select(
-        *LANDING_COLUMNS, "theme", "theme_terms")
+    themed = raw.join(themes, "product_review_text", "left")
+    # A theme is praise or complaint by the supplied labels of its rows.
+    label = canonical_label("sentiment", SENTIMENT_LABELS)
+    balance = themed.where(F.col("theme").isNotNull()).groupBy("theme").agg(
+        (F.count_if(label == "Positive") - F.count_if(label == "Negative")) / F.count(F.lit(1))).toDF("theme", "b")
+    kind = (F.when(F.col("b") >= PRAISE_BALANCE, F.lit("praise"))
+            .when(F.col("b") <= -PRAISE_BALANCE, F.lit("complaint")).otherwise(F.lit("mixed")))
+    labels = labels.join(balance, "theme", "left").select("theme", "theme_terms", kind.alias("theme_kind"))
+    return themed.join(F.broadcast(labels), "theme", "left").select(
+        *LANDING_COLUMNS, "theme", "theme_terms", "theme_kind")
 
 
 def lexicon_expansion(raw: DataFrame, lexicon: DataFrame, min_rows: int = MIN_TOKEN_ROWS) -> DataFrame:
