@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxdesk.schema import LANDING_COLUMNS, METRIC_COLUMNS, PUBLISHED_COLUMNS
+from voxdesk.session import spread
 
 # Largest metrics table (rows = distinct product names) that is broadcast:
 # a metrics row is under 100 bytes plus its name, so this stays well under
@@ -85,5 +86,5 @@ def attach_product_metrics(raw: DataFrame, metrics: DataFrame,
 
 def stage_feedback(raw: DataFrame) -> DataFrame:
     """Landing rows with their product metrics: the staging view's rows."""
-    raw = raw.select(*LANDING_COLUMNS)
+    raw = spread(raw.select(*LANDING_COLUMNS))
     return attach_product_metrics(raw, product_metrics(raw))
