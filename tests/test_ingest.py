@@ -185,3 +185,13 @@ def test_json_record_files_and_column_case(spark):
     assert landing.read_landing(spark, table).count() == 2
     upper = landing.normalize_columns(landing.read_landing(spark, table))
     assert upper.columns[0] == "CUSTOMER_NAME" and landing.normalize_columns(upper, "lower").columns[0] == "customer_name"
+
+
+def test_dedupe_replaces_table_with_distinct_rows(spark, odd_dir):
+    table = f"{scratch_path(spark, 'dedupe-test')}/landing"
+    log = read_table(spark, odd_dir, "feedback_log").select(*LANDING_COLUMNS)
+    landing.append_by_name(log, table)
+    out = landing.dedupe_landing_table(spark, table)
+    distinct = log.distinct()
+    assert out.count() == distinct.count() < log.count()
+    assert out.exceptAll(distinct).count() == 0

@@ -35,16 +35,6 @@ def duplicate_feedback_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_rows(_log(spark, data_dir))
 
 
-def dedupe_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the landing rows into a landing table, replace it atomically with
-    its distinct rows, and return the replaced table."""
-    root = scratch_path(spark, "dedupe")
-    table = f"{root}/landing"
-    landing.append_by_name(_log(spark, data_dir), table)
-    landing.replace_table(spark, quality.dedupe(landing.read_landing(spark, table)), table)
-    return landing.read_landing(spark, table)
-
-
 def category_hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_hierarchy_check(_log(spark, data_dir), read_table(spark, data_dir, "category_tree"))
 

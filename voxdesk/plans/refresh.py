@@ -20,26 +20,6 @@ from voxdesk.session import read_table, scratch_path
 from voxdesk.sources import csv_files, landing, payloads
 
 BUCKETS = 64
-
-# customer_feedback rebuilt over the landing rows plus the delivered ones, in
-# DuckDB SQL: what an incremental refresh must equal.
-INCREMENTAL_CUSTOMER_FEEDBACK_SQL = payloads.PAYLOAD_RECORDS_CTE + """,
-rows AS (
-  SELECT {cols} FROM feedback_log
-  UNION ALL SELECT {cols} FROM records WHERE accepted
-),
-m AS (
-  SELECT product_name, avg(product_rating)::DOUBLE AS avg_product_rating, count(DISTINCT order_id) AS total_orders,
-         count(DISTINCT customer_email) AS unique_customers,
-         CASE WHEN count(customer_email) = 0 THEN NULL
-              ELSE sum(customer_sentiment_score) / count(customer_email) END AS avg_sentiment_score,
-         count(*) FILTER (WHERE sentiment = 'Positive') AS positive_feedback_count,
-         count(*) FILTER (WHERE sentiment = 'Negative') AS negative_feedback_count,
-         count(*) FILTER (WHERE sentiment = 'Neutral') AS neutral_feedback_count
-  FROM rows GROUP BY product_name
-)
-SELECT rows.*, m.* EXCLUDE (product_name) FROM rows LEFT JOIN m ON rows.product_name = m.product_name
-""".format(cols=", ".join(LANDING_COLUMNS))
 BUCKET_COL = "product_bucket"
 
 
@@ -80,16 +60,6 @@ def refresh_published(spark: SparkSession, path: str, new_rows: DataFrame, bucke
     return touched
 
 
-def incremental_customer_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the landing table, then refresh it with the records delivered
-    by the API; return the refreshed table."""
-    path = scratch_path(spark, "customer_feedback")
-    publish_bucketed(read_table(spark, data_dir, "feedback_log"), path)
-    new_rows = payloads.accepted_records(read_table(spark, data_dir, "feedback_payloads"))
-    refresh_published(spark, path, new_rows)
-    return read_published(spark, path)
-
-
 def feedback_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load API payloads and CSV exports into a landing table, publish
     customer_feedback, score it and fill the outbox; return the outbox."""

@@ -140,3 +140,12 @@ def load_feedback_files(spark: SparkSession, path: str, landing_path: str) -> in
         return n
     finally:
         rows.unpersist()
+
+
+def dedupe_landing_table(spark: SparkSession, path: str) -> DataFrame:
+    """Replace the landing table at `path` with its distinct rows (all 32
+    columns equal, nulls equal) and return the replaced table.  The
+    distinct rows are written in full before the folders are swapped."""
+    distinct = read_landing(spark, path).select(*LANDING_COLUMNS).distinct()
+    replace_table(spark, distinct, path)
+    return read_landing(spark, path)
