@@ -51,7 +51,7 @@ def test_landing_stream_resumes_exactly_once(spark, odd_dir):
     want = payloads.accepted_records(read_table(spark, odd_dir, "feedback_payloads")).select(*LANDING_COLUMNS)
     assert 0 < first <= again.count()
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
-    rejected = spark.read.parquet(f"{out}/quarantine")
+    rejected = streams.read_quarantine(spark, out)
     assert rejected.count() == payloads.rejected_payloads(read_table(spark, odd_dir, "feedback_payloads")).count()
 
 

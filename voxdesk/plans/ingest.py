@@ -55,9 +55,10 @@ def landing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     row (redeliveries included), quarantine the rejected rows; return the table.
 
     The load runs as a drain-and-stop stream over the payload table: its
-    checkpoint records which input was committed, and the file sink commits
-    each batch's rows once, so a load stopped at any point and started again
-    with the same folders neither loses nor repeats a payload row."""
+    checkpoint records which input was committed, and each micro-batch
+    writes into its own folder (rewritten if the batch is replayed), so a
+    load stopped at any point and started again with the same folders
+    neither loses nor repeats a payload row."""
     root = scratch_path(spark, "landing-load")
     landing.ensure_landing_table(spark, f"{root}/landing")
     return streams.run_landing_ingest(spark, f"{data_dir.rstrip('/')}/feedback_payloads.parquet", root)
