@@ -54,6 +54,7 @@ CASES = {
                     lambda t: reports.outbox_rows(reports.report_messages(_report(t)))),
     "message_chunks": (reports.MESSAGE_CHUNKS_SQL, lambda t: reports.review_chunks(_log(t))),
     "approx_top_products": (estimates.APPROX_TOP_PRODUCTS_SQL, lambda t: estimates.approx_top_products(_log(t))),
+    "escalation_queue": (textmining.ESCALATION_QUEUE_SQL, lambda t: textmining.escalation_queue(_scored(t))),
     "review_sentiment": (scoring.REVIEW_SENTIMENT_SQL,
                          lambda t: scoring.review_sentiment(_log(t), t("sentiment_lexicon"))),
     "response_time_satisfaction": (textmining.RESPONSE_TIME_SATISFACTION_SQL,

@@ -65,59 +65,58 @@ def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> C
     return F.map_from_arrays(F.array(*keys), F.array(*values))
 
 
-def _with_token_valences(df: DataFrame, text: Column, lex: Column, prefix: str) -> DataFrame:
-    """Add `{prefix}s`, the sum of token valences of `text`, via staged columns.
+def _let(value: Column, body) -> Column:
+    """Evaluate `value` once per row and pass it to `body` as a lambda
+    variable.  Catalyst may copy an expression into a pushed-down filter or
+    a merged projection; a bound variable keeps every copy linear, where a
+    column reference to a derived array would be re-derived at each use."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def compound_score(text: Column, lex: Column) -> Column:
+    """Compound polarity of `text` (null for null text) given a lexicon map
+    column of lower-case token -> struct(kind, weight)."""
+    low_tokens = lower_tokens(text)
+
+    def with_arrays(toks: Column, ents: Column) -> Column:
+        n = F.size(ents)
+        but = F.array_position(F.transform(toks, lambda t: F.lower(t)), CONTRAST_WORD) - 1
+        text_caps = is_all_caps(text)
+
+        def token_value(i: Column) -> Column:
+            w = F.get(ents, i)["weight"]
+            caps = F.when(is_all_caps(F.get(toks, i)) & ~text_caps,
+                          F.when(w > 0, F.lit(CAPS_SHIFT)).otherwise(F.lit(-CAPS_SHIFT)))
+            v0 = w + F.coalesce(caps, F.lit(0.0))
+            mods, negs = [], []
+            for d, scale in enumerate(DISTANCE_SCALE, start=1):
+                p = F.get(ents, i - d)
+                mods.append(F.when((i >= d) & p["kind"].isin("booster", "dampener"), p["weight"] * F.lit(scale))
+                            .otherwise(F.lit(0.0)))
+                negs.append(F.when((i >= d) & (p["kind"] == "negation"), p["weight"]).otherwise(F.lit(1.0)))
+            # Boosters push away from zero in order, nearest first (zero counts as positive).
+            v1 = F.aggregate(F.array(*mods), v0, lambda acc, m: acc + F.when(acc < 0, -m).otherwise(m))
+            neg = negs[0] * negs[1] * negs[2]
+            contrast = (
+                F.when(but < 0, F.lit(1.0))
+                .when(i < but, F.lit(BUT_BEFORE))
+                .when(i > but, F.lit(BUT_AFTER))
+                .otherwise(F.lit(1.0))
+            )
+            return v1 * neg * contrast
 
-    Arrays are materialised as columns first so that the per-token lambda
-    reads them by reference (constant time per lookup); every rule is
-    written so that v appears once per step, keeping the plan linear in size.
-    """
-    toks, low, ents, but = f"{prefix}toks", f"{prefix}low", f"{prefix}ents", f"{prefix}but"
-    hits, caps_text = f"{prefix}hits", f"{prefix}tcaps"
-    # Original-case and lower-case tokens line up: lower-casing never adds
-    # or removes white space.
-    df = df.withColumns({toks: raw_tokens(text), low: lower_tokens(text), caps_text: is_all_caps(text)})
-    df = df.withColumns({
-        ents: F.transform(F.col(low), lambda t: F.try_element_at(lex, t)),
-        but: F.array_position(F.col(low), CONTRAST_WORD) - 1,
-    })
-    E, T, TC = F.col(ents), F.col(toks), F.col(caps_text)
-    n = F.size(E)
-    # Positions of valence words; the full rules run only there.
-    df = df.withColumn(
-        hits,
-        F.when(n > 0, F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.get(E, i)["kind"] == "valence"))
-        .otherwise(F.array().cast("array<int>")),
-    )
-    B = F.col(but)
-
-    def token_value(i: Column) -> Column:
-        w = F.get(E, i)["weight"]
-        caps = F.when(is_all_caps(F.get(T, i)) & ~TC, F.when(w > 0, F.lit(CAPS_SHIFT)).otherwise(F.lit(-CAPS_SHIFT)))
-        v0 = w + F.coalesce(caps, F.lit(0.0))
-        mods = []
-        negs = []
-        for d, scale in enumerate(DISTANCE_SCALE, start=1):
-            p = F.get(E, i - d)
-            mods.append(F.when((i >= d) & p["kind"].isin("booster", "dampener"), p["weight"] * F.lit(scale))
-                        .otherwise(F.lit(0.0)))
-            negs.append(F.when((i >= d) & (p["kind"] == "negation"), p["weight"]).otherwise(F.lit(1.0)))
-        # Boosters push away from zero in order, nearest first (zero counts as positive).
-        v1 = F.aggregate(F.array(*mods), v0, lambda acc, m: acc + F.when(acc < 0, -m).otherwise(m))
-        neg = negs[0] * negs[1] * negs[2]
-        contrast = (
-            F.when(B < 0, F.lit(1.0))
-            .when(i < B, F.lit(BUT_BEFORE))
-            .when(i > B, F.lit(BUT_AFTER))
-            .otherwise(F.lit(1.0))
-        )
-        return v1 * neg * contrast
-
-    df = df.withColumn(
-        f"{prefix}s",
-        F.aggregate(F.transform(F.col(hits), token_value), F.lit(0.0), lambda acc, x: acc + x),
-    )
-    return df.drop(toks, low, ents, but, hits, caps_text)
+        # Positions of valence words; the full rules run only there.
+        hits = F.when(n > 0, F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.get(ents, i)["kind"] == "valence")) \
+            .otherwise(F.array().cast("array<int>"))
+        return F.aggregate(F.transform(hits, token_value), F.lit(0.0), lambda acc, x: acc + x)
+
+    total = _let(raw_tokens(text), lambda toks: _let(
+        F.transform(low_tokens, lambda t: F.try_element_at(lex, t)), lambda ents: with_arrays(toks, ents)))
+    bangs = F.least(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(MAX_EXCLAIMS)).cast("double")
+    emphasised = _let(total, lambda s: s + F.when(s > 0, bangs * F.lit(EXCLAIM_SHIFT))
+                      .when(s < 0, -(bangs * F.lit(EXCLAIM_SHIFT))).otherwise(F.lit(0.0)))
+    score = _let(emphasised, lambda s: F.round(s / F.sqrt(s * s + F.lit(ALPHA)), 4))
+    return F.when(text.isNull(), F.lit(None).cast("double")).otherwise(score)
 
 
 def _normalise(s: Column, text: Column) -> Column:
@@ -187,20 +186,4 @@ def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str =
     lex = lexicon_map(lexicon)
     if lex is None:
         return score_texts_by_join(df, text_col, lexicon, out_col)
-    prefix = "_vx_"
-    text = F.col(text_col)
-    scored = _with_token_valences(df, text, lex, prefix)
-    s = F.col(f"{prefix}s")
-    scored = scored.withColumn(f"{prefix}s2", s + F.when(s > 0, _bang_shift(text)).when(s < 0, -_bang_shift(text))
-                               .otherwise(F.lit(0.0)))
-    s2 = F.col(f"{prefix}s2")
-    scored = scored.withColumn(
-        out_col,
-        F.when(text.isNull(), F.lit(None).cast("double")).otherwise(F.round(s2 / F.sqrt(s2 * s2 + F.lit(ALPHA)), 4)),
-    )
-    return scored.drop(f"{prefix}s", f"{prefix}s2")
-
-
-def _bang_shift(text: Column) -> Column:
-    bangs = F.least(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(MAX_EXCLAIMS))
-    return bangs.cast("double") * F.lit(EXCLAIM_SHIFT)
+    return df.withColumn(out_col, compound_score(F.col(text_col), lex))

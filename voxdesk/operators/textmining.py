@@ -197,3 +197,29 @@ SELECT product_category, count(*) AS rows, avg(abs(scaled_score - product_rating
        count(*) FILTER (WHERE abs(scaled_score - product_rating) <= 1) / count(*) AS within_one_share
 FROM scored WHERE product_review_text IS NOT NULL AND product_rating BETWEEN 1 AND 5 GROUP BY 1
 """
+
+
+ESCALATION_COLUMNS = ["customer_email", "order_id", "product_name", "feedback_date", "staff_email",
+                      "resolution_status", "customer_support_rating", "sentiment_score"]
+
+
+def escalation_queue(scored: DataFrame, below: float = 2.5) -> DataFrame:
+    """Open complaints that read negative and were rated low: rows whose
+    status (trimmed, any case) is Unresolved or Not Resolved, whose review
+    scores Negative and whose support rating is below `below`; oldest first,
+    then most negative.  Repeated rows stay, one per feedback record."""
+    status = F.lower(F.trim("resolution_status"))
+    rows = scored.where(status.isin("unresolved", "not resolved") & (F.col("sentiment_category") == "Negative")
+                        & (F.col("customer_support_rating") < F.lit(below)))
+    return rows.select(*ESCALATION_COLUMNS).orderBy(
+        F.col("feedback_date").asc_nulls_last(), F.col("sentiment_score").asc(), F.col("customer_email").asc_nulls_last())
+
+
+ESCALATION_QUEUE_SQL = SCORED_ROWS_CTE + """
+SELECT customer_email, order_id, product_name, feedback_date, staff_email, resolution_status,
+       customer_support_rating, sentiment_score
+FROM scored
+WHERE lower(trim(resolution_status)) IN ('unresolved', 'not resolved') AND sentiment_category = 'Negative'
+  AND customer_support_rating < 2.5e0
+ORDER BY feedback_date NULLS LAST, sentiment_score, customer_email NULLS LAST
+"""

@@ -221,3 +221,8 @@ def review_topic_clusters(spark, data_dir):
 
 def lexicon_expansion(spark, data_dir):
     return models.lexicon_expansion(_log(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
+
+
+def escalation_queue(spark, data_dir):
+    """Unresolved complaints with a negative review and a low support rating, oldest first."""
+    return textmining.escalation_queue(_scored(spark, data_dir))
