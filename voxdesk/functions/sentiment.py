@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from voxdesk.functions.binding import bind
 from voxdesk.functions.text import EDGE_PUNCT_RE, WHITESPACE_RE, is_all_caps, lower_tokens, raw_tokens
 
 # Constants of the published VADER method (Hutto and Gilbert, ICWSM 2014).
@@ -65,14 +66,6 @@ def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> C
     return F.map_from_arrays(F.array(*keys), F.array(*values))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate `value` once per row and pass it to `body` as a lambda
-    variable.  Catalyst may copy an expression into a pushed-down filter or
-    a merged projection; a bound variable keeps every copy linear, where a
-    column reference to a derived array would be re-derived at each use."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def compound_score(text: Column, lex: Column) -> Column:
     """Compound polarity of `text` (null for null text) given a lexicon map
     column of lower-case token -> struct(kind, weight)."""
@@ -110,12 +103,12 @@ def compound_score(text: Column, lex: Column) -> Column:
             .otherwise(F.array().cast("array<int>"))
         return F.aggregate(F.transform(hits, token_value), F.lit(0.0), lambda acc, x: acc + x)
 
-    total = _let(raw_tokens(text), lambda toks: _let(
+    total = bind(raw_tokens(text), lambda toks: bind(
         F.transform(low_tokens, lambda t: F.try_element_at(lex, t)), lambda ents: with_arrays(toks, ents)))
     bangs = F.least(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(MAX_EXCLAIMS)).cast("double")
-    emphasised = _let(total, lambda s: s + F.when(s > 0, bangs * F.lit(EXCLAIM_SHIFT))
+    emphasised = bind(total, lambda s: s + F.when(s > 0, bangs * F.lit(EXCLAIM_SHIFT))
                       .when(s < 0, -(bangs * F.lit(EXCLAIM_SHIFT))).otherwise(F.lit(0.0)))
-    score = _let(emphasised, lambda s: F.round(s / F.sqrt(s * s + F.lit(ALPHA)), 4))
+    score = bind(emphasised, lambda s: F.round(s / F.sqrt(s * s + F.lit(ALPHA)), 4))
     return F.when(text.isNull(), F.lit(None).cast("double")).otherwise(score)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxdesk.schema import LANDING_COLUMNS, LANDING_FIELDS
+from voxdesk.functions.binding import bind
 from voxdesk.session import spread
 
 BODY_TYPE = "array<map<string,string>>"
@@ -113,18 +114,26 @@ def typed_value(value: Column, dtype: T.DataType) -> Column:
 
 def with_body_status(payloads: DataFrame) -> DataFrame:
     """Add `records` (the parsed array, null when the body is not an array of
-    objects) and `reason` (null when the payload is accepted)."""
+    objects) and `reason` (null when the payload is accepted).
+
+    Each body is parsed once per row: the parse is bound as a lambda
+    variable that both results read."""
     known = F.array(*[F.lit(c) for c in LANDING_COLUMNS])
-    parsed = F.from_json(F.col("body"), BODY_TYPE)
-    df = spread(payloads).withColumn("records", F.when(F.col("http_status") == 200, parsed))
-    is_objects = F.col("records").isNotNull() & ~F.exists("records", lambda o: o.isNull())
-    unknown = F.exists("records", lambda o: F.exists(F.map_keys(o), lambda k: ~F.array_contains(known, F.lower(k))))
-    reason = (
-        F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit(HTTP_ERROR))
-        .when(~is_objects, F.lit(MALFORMED))
-        .when(unknown, F.lit(UNKNOWN_FIELD))
-    )
-    return df.withColumn("records", F.when(is_objects, F.col("records"))).withColumn("reason", reason)
+    status = F.col("http_status")
+
+    def classify(parsed: Column) -> Column:
+        is_objects = parsed.isNotNull() & ~F.exists(parsed, lambda o: o.isNull())
+        unknown = F.exists(parsed, lambda o: F.exists(F.map_keys(o), lambda k: ~F.array_contains(known, F.lower(k))))
+        reason = (
+            F.when(status.isNull() | (status != 200), F.lit(HTTP_ERROR))
+            .when(~is_objects, F.lit(MALFORMED))
+            .when(unknown, F.lit(UNKNOWN_FIELD))
+        )
+        return F.struct(F.when(is_objects, parsed).alias("records"), reason.alias("reason"))
+
+    parsed = F.when(status == 200, F.from_json(F.col("body"), BODY_TYPE))
+    df = spread(payloads).withColumn("_status", bind(parsed, classify))
+    return df.withColumns({"records": F.col("_status.records"), "reason": F.col("_status.reason")}).drop("_status")
 
 
 def _field(obj: Column, name: str) -> Column:
