@@ -2,8 +2,8 @@
 
 Jobs that write intermediate or output tables need a folder every executor
 can reach.  They use the folder the cluster names in ``spark.checkpoint.dir``
-(or the SparkContext's checkpoint directory); they never fall back to a
-machine-local temporary folder.
+(or the SparkContext's checkpoint directory), or else the warehouse directory;
+never a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -60,27 +60,27 @@ def build_session(master: str = "local[*]", app_name: str = "voxdesk", shuffle_p
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
+    """The shared folder for intermediate tables and checkpoints.
+
+    This is the folder that spark.checkpoint.dir names (or the SparkContext's
+    checkpoint directory).  Where neither is set, a folder in the warehouse
+    directory serves, which executors share too."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = d.get() if d.isDefined() else None
     if not d:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or set `fallback` when none is set."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
+    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(fallback)
         spark.conf.set("spark.checkpoint.dir", fallback)
-        return fallback.rstrip("/")
+    return checkpoint_dir(spark)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -89,7 +89,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Read one Parquet table `name` of a data folder."""
+    """Read one Parquet table `name` of a data folder.
+
+    Every job starts here, so this also sets the session to UTC, in which the
+    tables' timestamps are stated."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
