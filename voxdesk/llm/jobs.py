@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxdesk.llm import sharding
+from voxdesk.llm import sharding, tokenization
 from voxdesk.session import read_table
 
 
+def _word_tokenizer() -> str:
+    """The tokenizer file of the corpus, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again."""
+    return tokenization.token_digests(read_table(spark, data_dir, "documents"), _word_tokenizer())
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of near-equal bytes."""
     placed = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=24)
