@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxdesk.llm import sharding, tokenization
+from voxdesk.llm import packing, sharding, tokenization
 from voxdesk.session import read_table
 
 
@@ -21,6 +21,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenization.token_digests(read_table(spark, data_dir, "documents"), _word_tokenizer())
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 2,048."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), _word_tokenizer(), keep_ids=False)
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of near-equal bytes."""
     placed = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=24)
