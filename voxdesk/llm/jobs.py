@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxdesk.llm import packing, sharding, tokenization
+from voxdesk.llm import packing, secrets, sharding, tokenization
 from voxdesk.session import read_table
 
 
@@ -31,3 +31,11 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and spans of the secrets in every document."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *(count(f.kind) for f in secrets.FORMS),
+                        F.sha2(secrets.written("known"), 256).alias("base_sha256"), secrets.written("spans").alias("spans"))
