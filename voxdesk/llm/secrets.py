@@ -51,8 +51,8 @@ ENCODINGS = (
     ("^[A-Z0-9]+$", UPPER + DIGITS),
     ("^[A-Za-z0-9+/_-]+$", UPPER + LOWER + DIGITS + "+/"),
 )
-# Sum of squared character shares in ordinary words, and in ordinary numbers.
-WORD_SQUARES, NUMBER_SQUARES = 0.055, 0.1
+# Sum of squared character shares in ordinary words, and in ids and dates.
+WORD_SQUARES, NUMBER_SQUARES = 0.055, 0.16
 ALPHA = 0.001
 FALSE_SHARE = 0.01
 
