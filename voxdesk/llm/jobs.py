@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxdesk.llm import packing, secrets, sharding, tokenization
+from voxdesk.llm import language_model, packing, secrets, sharding, tokenization
+from voxdesk.llm.storage import remainder_of_id
 from voxdesk.session import read_table
 
 
@@ -39,3 +40,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *(count(f.kind) for f in secrets.FORMS),
                         F.sha2(secrets.written("known"), 256).alias("base_sha256"), secrets.written("spans").alias("spans"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likelihood; a seventh of the documents, by id, is not learned from."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", remainder_of_id("doc_id", 7) == 2)
+    return language_model.score_texts(docs, "held_out")
