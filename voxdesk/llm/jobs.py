@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxdesk.llm import language_model, packing, secrets, sharding, tokenization
+from voxdesk.llm import language_id, language_model, packing, secrets, sharding, tokenization
 from voxdesk.llm.storage import remainder_of_id
 from voxdesk.session import read_table
 
@@ -46,3 +46,10 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likelihood; a seventh of the documents, by id, is not learned from."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", remainder_of_id("doc_id", 7) == 2)
     return language_model.score_texts(docs, "held_out")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a quarter of them, by id, is not learned from."""
+    docs = read_table(spark, data_dir, "documents").withColumn("learned_from", remainder_of_id("doc_id", 4) != 2)
+    found = language_id.identify_languages(docs, "learned_from")
+    return found.select("doc_id", (~F.col("learned_from")).alias("held_out"), "lang_pred", "score")

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxdesk.llm.chains import forward_backward
 from voxdesk.llm.storage import materialize
 from voxdesk.llm.words import Words, ending_keys, split_words
 
@@ -35,8 +36,6 @@ PASSES = 3
 SHIPPED_WORDS = 200_000
 # Bounds of the texts from which the starting values come.
 SEED_TEXTS, SEED_LENGTH, SEED_PASSES = 400, 20_000, 12
-# Training sequences: consecutive stretches of this many words.
-STRETCH = 128
 END = np.iinfo(np.int64).min  # the key of the end of a text
 ROWS_HELD = 2_000_000
 
@@ -119,45 +118,15 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def expected_counts(model: Model, sequence: np.ndarray, bounds: np.ndarray) -> Model:
     """Baum-Welch expectations summed over the stretches of all texts."""
-    states, total = len(model.start), Model(*(np.zeros_like(x, np.float64) for x in (model.start, model.resume, model.move, model.emit)))
-    lengths = np.diff(bounds)
-    per_text = -(-lengths // STRETCH)
-    owner = np.repeat(np.arange(len(lengths)), per_text)
-    index = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    begin = bounds[owner] + index * STRETCH
-    size = np.minimum(STRETCH, bounds[owner + 1] - begin)
-    order = np.argsort(-size, kind="stable")
-    move, emit = model.move.astype(np.float32), model.emit.astype(np.float32)
-    for block in np.array_split(order, max(1, -(-len(order) // 4096))):
-        if not len(block):
-            continue
-        b, n, first = begin[block], size[block], index[block] == 0
-        steps = int(n[0])
-        active = np.searchsorted(-n, -np.arange(steps), "left")  # stretches longer than t
-        seen, forward, scale = [], [], []
-        state = np.where(first[:, None], model.start, model.resume).astype(np.float32)
-        for t in range(steps):
-            m = active[t]
-            seen.append(sequence[b[:m] + t])
-            state = (state[:m] if t == 0 else state[:m] @ move) * emit[seen[t]]
-            s = state.sum(1, keepdims=True)
-            state = state / s
-            forward.append(state)
-            scale.append(s)
-        back = np.zeros((0, states), np.float32)
-        posterior: list[np.ndarray] = [None] * steps
-        for t in range(steps - 1, -1, -1):
-            here = np.ones((active[t], states), np.float32)
-            if len(back):
-                total.move += (forward[t][: len(back)].T @ back) * move
-                here[: len(back)] = back @ move.T
-            posterior[t] = forward[t] * here
-            back = here * emit[seen[t]] / scale[t]
-        total.start += posterior[0][first].sum(0)
-        total.resume += posterior[0][~first].sum(0)
-        classes, weights = np.concatenate(seen), np.concatenate(posterior)
-        for k in range(states):
-            total.emit[:, k] += np.bincount(classes, weights[:, k], len(total.emit))
+    total = Model(*(np.zeros_like(x, np.float64) for x in (model.start, model.resume, model.move, model.emit)))
+    start, resume, move, emit = (x.astype(np.float32) for x in (model.start, model.resume, model.move, model.emit))
+    for block in forward_backward(bounds, start, resume, move, lambda places: emit[sequence[places]]):
+        total.start += block.opening[block.first].sum(0)
+        total.resume += block.opening[~block.first].sum(0)
+        total.move += block.pairs
+        classes = sequence[block.places]
+        for k in range(len(start)):
+            total.emit[:, k] += np.bincount(classes, block.posterior[:, k], len(emit))
     return total
 
 

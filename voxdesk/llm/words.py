@@ -129,3 +129,9 @@ def beginning_keys(words: Words, length: int) -> np.ndarray:
         value = np.where(place < words.ends, _BYTE_VALUES[words.data[np.minimum(place, max(len(words.data) - 1, 0))]], np.uint64(0)) if len(place) else key
         key = key * np.uint64(_BASE) + value
     return mix(key)
+
+
+def middle_keys(words: Words, length: int) -> np.ndarray:
+    """Keys of `length` bytes from the middle of each word (all of a shorter word)."""
+    begin = words.starts + np.maximum(0, words.ends - words.starts - length) // 2
+    return beginning_keys(Words(words.data, begin, words.ends, words.keys, words.bounds), length)
