@@ -136,14 +136,14 @@ def hashed(*keys: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(rows: DataFrame, per_label: int, longest: int):
-    """At most `per_label` texts of each label, none longer than `longest`
-    characters, as pandas.  `rows` has text and label; which texts are taken
-    depends on their hash alone."""
+    """At most `per_label` different texts of each label, none longer than
+    `longest` characters, as pandas.  `rows` has text and label; which texts
+    are taken depends on their hash alone, and copies count once."""
     rows = rows.where(F.col("label").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= longest))
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     spot = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000.0
     keep = F.lit(False)
     for label, count in sizes.items():
         keep |= (F.col("label") == F.lit(label)) & (spot < 1.2 * per_label / count)
-    few = rows.where(keep).limit(2 * per_label * max(1, len(sizes))).toPandas()
+    few = rows.where(keep).groupBy("text").agg(F.max("label").alias("label")).limit(2 * per_label * max(1, len(sizes))).toPandas()
     return few.sort_values(["label", "text"]).groupby("label").head(per_label).reset_index(drop=True)

@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxdesk.llm import language_id, language_model, packing, secrets, sharding, tokenization
+from voxdesk.llm import language_id, language_model, packing, secrets, sharding, tokenization, toxicity
 from voxdesk.llm.storage import remainder_of_id
 from voxdesk.session import read_table
 
 
+# Documents that score this much count as toxic.
+TOXIC_SCORE = 0.3
+
+
 def _word_tokenizer() -> str:
     """The tokenizer file of the corpus, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -53,3 +57,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("learned_from", remainder_of_id("doc_id", 4) != 2)
     found = language_id.identify_languages(docs, "learned_from")
     return found.select("doc_id", (~F.col("learned_from")).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of them, by id, is not learned from."""
+    docs = read_table(spark, data_dir, "documents").withColumn("learned_from", remainder_of_id("doc_id", 4) != 2)
+    found = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"), "learned_from")
+    return found.select("doc_id", (~F.col("learned_from")).alias("held_out"), "score",
+                        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))

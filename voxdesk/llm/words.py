@@ -59,6 +59,7 @@ class Words:
     ends: np.ndarray  # byte after each word
     keys: np.ndarray  # 64-bit key of each word
     bounds: np.ndarray  # words bounds[i] to bounds[i + 1] are those of text i
+    texts: np.ndarray  # text i begins at byte texts[i]
 
     @property
     def counts(self) -> np.ndarray:
@@ -108,7 +109,7 @@ def split_words(texts: pa.Array) -> Words:
     after[inner - 1] = True
     ends = np.flatnonzero(word & after) + 1
     keys = span_keys(_BYTE_VALUES[data], starts, ends) if len(starts) else np.zeros(0, np.uint64)
-    return Words(data, starts, ends, keys, np.searchsorted(starts, at))
+    return Words(data, starts, ends, keys, np.searchsorted(starts, at), at)
 
 
 def ending_keys(words: Words, length: int) -> np.ndarray:
@@ -134,4 +135,4 @@ def beginning_keys(words: Words, length: int) -> np.ndarray:
 def middle_keys(words: Words, length: int) -> np.ndarray:
     """Keys of `length` bytes from the middle of each word (all of a shorter word)."""
     begin = words.starts + np.maximum(0, words.ends - words.starts - length) // 2
-    return beginning_keys(Words(words.data, begin, words.ends, words.keys, words.bounds), length)
+    return beginning_keys(Words(words.data, begin, words.ends, words.keys, words.bounds, words.texts), length)
