@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxdesk.llm import language_id, language_model, packing, secrets, sharding, tokenization, toxicity
+from voxdesk.llm import language_id, language_model, near_duplicates, packing, secrets, sharding, tokenization, toxicity
 from voxdesk.llm.storage import remainder_of_id
 from voxdesk.session import read_table
 
@@ -65,3 +65,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     found = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"), "learned_from")
     return found.select("doc_id", (~F.col("learned_from")).alias("held_out"), "score",
                         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one that stays."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.find_near_duplicates(docs).select("document.doc_id", "group_id", "kept")
