@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxdesk.llm import language_id, language_model, near_duplicates, packing, secrets, sharding, tokenization, toxicity
+from voxdesk.llm import (language_id, language_model, near_duplicates, packing, secret_scan, sharding, tokenization, toxicity,
+                         vector_links, vector_search)
 from voxdesk.llm.storage import remainder_of_id
 from voxdesk.session import read_table
 
@@ -40,10 +41,10 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and spans of the secrets in every document."""
-    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *(count(f.kind) for f in secrets.FORMS),
-                        F.sha2(secrets.written("known"), 256).alias("base_sha256"), secrets.written("spans").alias("spans"))
+    return found.select("doc_id", *(count(f.kind) for f in secret_scan.FORMS),
+                        F.sha2(secret_scan.written("known"), 256).alias("base_sha256"), secret_scan.written("spans").alias("spans"))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one that stays."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates.find_near_duplicates(docs).select("document.doc_id", "group_id", "kept")
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links among embeddings of the same label with a cosine of 0.98 or more."""
+    return vector_links.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings for every fiftieth one."""
+    return vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
