@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from voxdesk.llm.chains import fit_field, hashed, labelled_sample
 from voxdesk.llm.words import Words, beginning_keys, ending_keys, middle_keys, split_words
@@ -30,21 +31,22 @@ def spelling(words: Words) -> np.ndarray:
 
 
 def identify_languages(docs: DataFrame, learn_from: str, language: str = "lang", doc_id: str = "doc_id",
-                       text: str = "text", per_word: bool = False) -> DataFrame:
+                       text: str = "text", per_word: bool = False, whole_rows: bool = False) -> DataFrame:
     """Predict the language of every whole text.
 
     Learns from the `language` of a bounded sample of the rows where
     `learn_from` holds (TEXTS_PER_LANGUAGE texts of each language).  Returns
     doc_id, learn_from, lang_pred and score: the mean probability of that
     language over the words.  With `per_word`, also word_langs, the likeliest
-    language of each word.
+    language of each word; with `whole_rows`, also document, the row itself.
 
     A text that is null or has no letter gets `und` and score 0, and so does
     every text where there is nothing to learn from.  Ties go to the language
     that comes first by name.  Repeated rows are judged each on its own; an
     empty table gives an empty result, and other columns are ignored."""
     rows = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id"), F.col(learn_from).alias(learn_from),
-                       F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("has_letters"))
+                       F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("has_letters"),
+                       *([F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")] if whole_rows else []))
     sample = labelled_sample(docs.where(F.col(learn_from)).select(F.col(text).alias("text"), F.col(language).alias("label")),
                              TEXTS_PER_LANGUAGE, LONGEST)
     names = sorted(sample["label"].unique())
@@ -66,8 +68,12 @@ def identify_languages(docs: DataFrame, learn_from: str, language: str = "lang",
             if per_word:
                 each = pa.array([names[i] for i in found.argmax(1)] if names else [UNDETERMINED] * len(found), pa.string())
                 columns.append(pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), each))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", learn_from, "lang_pred", "score", "word_langs"][: len(columns)])
+            yield pa.RecordBatch.from_arrays(columns + batch.columns[4:], names=names_out)
 
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    extra = ", word_langs array<string>" if per_word else ""
-    return rows.mapInArrow(predict, f"doc_id {id_type}, {learn_from} boolean, lang_pred string, score double{extra}")
+    schema = StructType([StructField("doc_id", docs.schema[doc_id].dataType), StructField(learn_from, BooleanType()),
+                         StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    if per_word:
+        schema.add("word_langs", ArrayType(StringType()))
+    schema = StructType(schema.fields + rows.schema.fields[4:])
+    names_out = schema.names
+    return rows.mapInArrow(predict, schema)

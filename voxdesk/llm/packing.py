@@ -109,8 +109,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, s
     places = spark.createDataFrame(
         [(n, first, last, sequence, offset) for n, rows in by_length.items() for first, last, sequence, offset in rows],
         "_length bigint, _first bigint, _last bigint, _sequence bigint, offset bigint")
-    numbered = number_within(pieces, "length", ["doc_id", "piece", "ids_crc32"], "_number", sum(counts.values()))
+    numbered = number_within(pieces.drop("ids"), "length", ["row"], "_number", sum(counts.values()))
     fits = (F.col("length") == F.col("_length")) & F.col("_number").between(F.col("_first"), F.col("_last"))
-    return (numbered.join(F.broadcast(places), fits)
-            .withColumn("sequence_id", F.col("_sequence") + F.col("_number") - F.col("_first"))
-            .select(*pieces.columns, "sequence_id", "offset"))
+    # The plan has at most a few entries per length and pattern, whatever the number of pieces.
+    placed = (numbered.join(F.broadcast(places), fits)
+              .withColumn("sequence_id", F.col("_sequence") + F.col("_number") - F.col("_first")))
+    if keep_ids:
+        placed = placed.join(pieces.select("row", "ids"), "row")
+    return placed.select(*(c for c in pieces.columns if c != "row"), "sequence_id", "offset")

@@ -135,7 +135,7 @@ def _mixed(value: Column) -> Column:
     return value.rlike("[A-Za-z]") & (F.length(F.regexp_replace(value, "[^0-9]", "")) >= 3) & ~value.rlike("^[0-9a-f]+$")
 
 
-def find_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def find_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", whole_rows: bool = False) -> DataFrame:
     """doc_id, known (spans of the known forms) and candidates (other strings
     with their chance of being ordinary text)."""
     body = F.coalesce(F.col(text), F.lit(""))
@@ -149,7 +149,8 @@ def find_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     others = F.filter(F.when(body.rlike(RANDOM.pattern), form_spans(body, RANDOM)).otherwise(none), lambda s: _mixed(s["value"]))
     tested = F.transform(others, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), randomness(s["value"]).alias("test")))
     return (
-        docs.select(F.col(doc_id).alias("doc_id"), ordered.alias("known"), tested.alias("tested"))
+        docs.select(F.col(doc_id).alias("doc_id"), ordered.alias("known"), tested.alias("tested"),
+                    *([F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")] if whole_rows else []))
         .withColumn("candidates", F.filter("tested", lambda c: ~F.exists(
             "known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))))
         .drop("tested")
@@ -174,15 +175,16 @@ def discovery_limit(found: DataFrame, false_share: float = FALSE_SHARE) -> float
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                 false_share: float = FALSE_SHARE) -> DataFrame:
+                 false_share: float = FALSE_SHARE, whole_rows: bool = False) -> DataFrame:
     """Secrets in every whole text: doc_id, known and spans.
 
     Both are arrays of (start, end, kind) in code points, the end exclusive,
     by start and then by kind: `known` holds the known forms, `spans` those
-    and the random strings found by the test battery.  A null or empty text
+    and the random strings found by the test battery.  With `whole_rows`, also
+    document, the row itself.  A null or empty text
     has none.  Every row is judged by itself, repeated or not; other columns
     are ignored, and an empty table gives an empty result."""
-    found = materialize(find_spans(docs, doc_id, text), "secret-spans")
+    found = materialize(find_spans(docs, doc_id, text, whole_rows), "secret-spans")
     limit = discovery_limit(found, false_share)
     accepted = F.filter("candidates", lambda c: c["test"]["passes"] & (c["test"]["chance"] <= limit))
     more = F.transform(accepted, lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), F.lit(RANDOM.kind).alias("kind")))
@@ -190,7 +192,22 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     order = lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))
     spans = F.transform(F.array_sort(F.transform(F.concat("known", more), order)),
                         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return found.select("doc_id", "known", F.when(F.size(accepted) > 0, spans).otherwise(F.col("known")).alias("spans"))
+    return found.select("doc_id", "known", F.when(F.size(accepted) > 0, spans).otherwise(F.col("known")).alias("spans"),
+                        *(["document"] if whole_rows else []))
+
+
+def masked(text: Column | str, spans: Column | str, mask: str = "[secret]") -> Column:
+    """The text with `mask` in the place of each span, or of several that overlap."""
+    body = F.col(text) if isinstance(text, str) else text
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def put(state: Column, span: Column) -> Column:
+        apart = F.concat(state["text"], F.substring(body, state["at"] + 1, span["start"] - state["at"]), F.lit(mask))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= state["at"], apart).otherwise(state["text"]).alias("text"))
+
+    return F.when(F.size(spans) == 0, body).otherwise(F.aggregate(
+        spans, start, put, lambda s: F.concat(s["text"], F.substring(body, s["at"] + 1, F.length(body)))))
 
 
 def written(spans: Column | str) -> Column:

@@ -25,6 +25,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -250,8 +251,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int, separa
     """Encode every whole text, end it with the id `separator`, and cut it into
     pieces of `piece_tokens` ids (the last may be shorter).
 
-    Columns: doc_id, piece (from 0), start, length, ids_crc32 (of the ids as
-    little-endian unsigned 32-bit numbers) and ids (those bytes)."""
+    Columns: row (unique), doc_id, piece (from 0), start, length, ids_crc32 (of
+    the ids as little-endian unsigned 32-bit numbers) and ids (those bytes)."""
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer_file))
     id_type = docs.schema[doc_id].dataType.simpleString()
     last = separator.to_bytes(4, "little")
@@ -260,6 +261,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int, separa
         automaton = kept_in_worker(spec.value, "automaton", lambda: MergeAutomaton(spec.value))
         memory = kept_in_worker(spec.value, "packed words", lambda: WordMemory(
             library_words(spec.value, automaton.symbols), lambda ids: b"".join(i.to_bytes(4, "little") for i in ids)))
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows, owners = [], []
             for n, body in enumerate(batch.column(1)):
@@ -267,12 +269,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int, separa
                 for piece, at in enumerate(range(0, len(ids), 4 * piece_tokens)):
                     part = ids[at : at + 4 * piece_tokens]
                     owners.append(n)
-                    rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part), part))
-            columns = list(zip(*rows)) if rows else [()] * 5
+                    rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+                    row += 1
+            columns = list(zip(*rows)) if rows else [()] * 6
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(columns[0], pa.int32()),
-                 *(pa.array(c, pa.int64()) for c in columns[1:4]), pa.array(columns[4], pa.binary())],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                [pa.array(columns[0], pa.int64()), batch.column(0).take(pa.array(owners, pa.int64())), pa.array(columns[1], pa.int32()),
+                 *(pa.array(c, pa.int64()) for c in columns[2:5]), pa.array(columns[5], pa.binary())],
+                names=["row", "doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        pieces, f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
+        pieces, f"row bigint, doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")

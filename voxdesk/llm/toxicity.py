@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from voxdesk.llm.chains import fit_field, hashed, labelled_sample
 from voxdesk.llm.words import Words, beginning_keys, ending_keys, split_words
@@ -69,21 +70,22 @@ def fit_scale(signs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str = "text",
-                   label: str = "toxic", spans: bool = False) -> DataFrame:
+                   label: str = "toxic", spans: bool = False, whole_rows: bool = False) -> DataFrame:
     """Score every whole text for toxicity, from 0 to 1.
 
     `labels` has the document ids and 0/1 in `label`.  The model learns from a
     bounded sample (TEXTS_PER_LABEL of each) of the labelled rows where
     `learn_from` holds.  Returns doc_id, learn_from and score; with `spans`
     also toxic_spans, (start, end, probability) of each toxic word in bytes of
-    the text's UTF-8.
+    the text's UTF-8; with `whole_rows`, also document, the row itself.
 
     An empty or null text scores like a text without any toxic word.  Without
     labels of both kinds all texts score 0.  Labels that are null or belong to
     no document are ignored; an id labelled both ways counts as toxic.
     Repeated rows are scored each on its own; an empty table gives an empty
     result, and other columns are ignored."""
-    rows = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id"), F.col(learn_from).alias(learn_from))
+    rows = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id"), F.col(learn_from).alias(learn_from),
+                       *([F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")] if whole_rows else []))
     known = (labels.where(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).alias("label")))
     sample = labelled_sample(rows.where(F.col(learn_from)).join(known, F.col("doc_id") == F.col("_id")).select("text", "label"),
                              TEXTS_PER_LABEL, LONGEST)
@@ -109,8 +111,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: str, doc_id:
                     [pa.array(words.starts[hit] - offset), pa.array(words.ends[hit] - offset), pa.array(found[hit].astype(float))],
                     names=["start", "end", "probability"])
                 columns.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(hit, words.bounds), pa.int32()), each))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", learn_from, "score", "toxic_spans"][: len(columns)])
-
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    extra = ", toxic_spans array<struct<start:bigint,end:bigint,probability:double>>" if spans else ""
-    return rows.mapInArrow(score, f"doc_id {id_type}, {learn_from} boolean, score double{extra}")
+            yield pa.RecordBatch.from_arrays(columns + batch.columns[3:], names=names_out)
+
+    schema = StructType([StructField("doc_id", docs.schema[doc_id].dataType), StructField(learn_from, BooleanType()),
+                         StructField("score", DoubleType())])
+    if spans:
+        span = StructType([StructField("start", LongType()), StructField("end", LongType()), StructField("probability", DoubleType())])
+        schema.add("toxic_spans", ArrayType(span))
+    schema = StructType(schema.fields + rows.schema.fields[3:])
+    names_out = schema.names
+    return rows.mapInArrow(score, schema)
