@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +58,17 @@ def pair_tiles(rows: DataFrame, key: str, order: str, tile_rows: int) -> DataFra
         F.least("tile", o).alias("tile_a"), F.greatest("tile", o).alias("tile_b")))
     return (rows.join(sizes, key).withColumn("tile", tile)
             .withColumn("_meeting", F.explode(meetings)).select(*rows.columns, "tile", "_meeting.*"))
+
+
+def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of n rows the first row it is linked with, directly or not."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[i], root[j])
+        new = root.copy()
+        np.minimum.at(new, i, low)
+        np.minimum.at(new, j, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new

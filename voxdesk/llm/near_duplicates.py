@@ -10,7 +10,7 @@ their shingles decides.
 
 Copies with the same words are one text from the start.  In each band's
 bucket, all texts are first compared with one of them; only where that leaves
-several groups do texts of different groups meet.
+several groups are texts of different groups compared.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxdesk.llm.graphs import connected_components, pair_tiles, small
+from voxdesk.llm.graphs import connected_components, pair_tiles, small, smallest_reachable
 from voxdesk.llm.storage import materialize
 from voxdesk.llm.words import Words, mix, span_keys, split_words
 
@@ -32,11 +32,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
 REGISTERS = BANDS * BAND_ROWS
-# Registers in agreement below which a pair is not compared exactly: over four
-# standard errors under the similarity sought.
-PLAUSIBLE = 0.62
 TEXTS_AT_A_TIME = 2_000
-TILE_ROWS = 2_048
+TILE_ROWS = 1_024
+SHINGLES_AT_A_TIME = 4_096
 HASH_BITS = 44
 
 
@@ -91,7 +89,7 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 
 def describe(docs: DataFrame, text: str) -> DataFrame:
     """The documents with row (unique), node (key of the text's words; null if
-    it has none), bands, registers and shingles."""
+    it has none), bands and shingles."""
     columns = docs.columns
     packed = docs.select(F.col(text).alias("text"), F.struct(*(F.col(f"`{c}`") for c in columns)).alias("document"))
 
@@ -109,49 +107,60 @@ def describe(docs: DataFrame, text: str) -> DataFrame:
             short = pa.array((hashes >> np.uint64(HASH_BITS - 32)).astype(np.uint32).view(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + texts)), pa.array(nodes.view(np.int64), mask=~some), bands,
-                 pa.array([r.tobytes() for r in found], pa.binary()), pa.ListArray.from_arrays(pa.array(cut, pa.int32()), short),
+                 pa.ListArray.from_arrays(pa.array(cut, pa.int32()), short),
                  batch.column(1)],
-                names=["row", "node", "bands", "registers", "shingles", "document"])
+                names=["row", "node", "bands", "shingles", "document"])
             row += texts
 
     kind = packed.schema["document"].dataType.simpleString()
-    return packed.mapInArrow(described, "row bigint, node bigint, bands array<bigint>, registers binary, "
+    return packed.mapInArrow(described, "row bigint, node bigint, bands array<bigint>, "
                                         f"shingles array<int>, document {kind}")
 
 
+def of_nodes(nodes: DataFrame, described: DataFrame, *columns: str) -> DataFrame:
+    """node and `columns` of the texts in `nodes`; one of a text's copies speaks for it."""
+    wanted = nodes.count()
+    rows = described.select("node", "row").join(small(nodes, wanted, 8), "node").groupBy("node").agg(F.min("row").alias("row"))
+    rows = materialize(rows, "speakers")
+    return materialize(described.select("row", *columns).join(small(rows, wanted, 16), "row").select("node", *columns), "spoken")
+
+
 def verified(pairs: DataFrame, described: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs (a, b) of nodes whose shingles have the similarity."""
     pairs = materialize(pairs.distinct(), "pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.count()
-    # One of the copies of a text speaks for it.
-    rows = materialize(described.select("node", "row").join(small(nodes, wanted, 8), "node").groupBy("node").agg(F.min("row").alias("row")), "speakers")
-    sets = materialize(described.select("row", "shingles").join(small(rows, wanted, 16), "row").select("node", "shingles"), "shingles")
+    sets = of_nodes(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), described, "shingles")
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
 
-def closest_between_groups(members: pd.DataFrame) -> pd.DataFrame:
-    """For each text and each other group in the bucket, the pair that agrees most."""
+def links_between_groups(members: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links that join different groups of one bucket, at most one per text.
+
+    The shingles that several texts share make a matrix of texts by shingles;
+    its product with itself counts what every two texts have in common."""
     members = members.sort_values("node", ignore_index=True)
-    registers = np.stack([np.frombuffer(r, np.uint32) for r in members["registers"]])
-    groups, group = np.unique(members["root"], return_inverse=True)
-    nodes, tile = members["node"].to_numpy(), members["tile"].to_numpy()
-    largest = np.bincount(group).argmax()
-    result = []
-    for i in np.flatnonzero(group != largest):
-        other = group != group[i]
-        if members["tile_a"][0] != members["tile_b"][0]:
-            other &= tile != tile[i]
-        rows = np.flatnonzero(other)
-        agree = (registers[rows] == registers[i]).mean(1) if len(rows) else np.zeros(0)
-        rows, agree = rows[agree >= PLAUSIBLE], agree[agree >= PLAUSIBLE]
-        order = np.lexsort((nodes[rows], -agree))
-        _, first = np.unique(group[rows][order], return_index=True)
-        result += [(nodes[i], nodes[j]) for j in rows[order[first]]]
-    return pd.DataFrame(result, columns=["a", "b"], dtype="int64")
+    texts, sizes = len(members), members["shingles"].map(len).to_numpy()
+    kinds, kind, count = np.unique(np.concatenate(members["shingles"].to_numpy()), return_inverse=True, return_counts=True)
+    several = count[kind] > 1
+    column, owner = (np.cumsum(count > 1) - 1)[kind[several]], np.repeat(np.arange(texts), sizes)[several]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((texts, texts), np.float32)
+    for first in range(0, int((count > 1).sum()), SHINGLES_AT_A_TIME):
+        here = slice(*np.searchsorted(column, [first, first + SHINGLES_AT_A_TIME]))
+        holds = np.zeros((texts, SHINGLES_AT_A_TIME), np.float32)
+        holds[owner[here], column[here] - first] = 1
+        common += holds @ holds.T
+    _, group = np.unique(members["root"], return_inverse=True)
+    i, j = np.nonzero(common > 0)
+    near = (i < j) & (group[i] != group[j])
+    i, j = i[near], j[near]
+    near = common[i, j] >= similarity * (sizes[i] + sizes[j] - common[i, j])
+    root = smallest_reachable(texts, i[near], j[near])
+    joined, nodes = root != np.arange(texts), members["node"].to_numpy()
+    return pd.DataFrame({"a": nodes[joined], "b": nodes[root[joined]]})
 
 
 def group_texts(described: DataFrame, similarity: float) -> DataFrame:
@@ -169,12 +178,10 @@ def group_texts(described: DataFrame, similarity: float) -> DataFrame:
     open_buckets = (grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
                     .where("low < high AND n > 2").select("bucket"))
     rest = materialize(grouped.join(open_buckets, "bucket"), "open-members")
-    nodes = rest.select("node").distinct()
-    speakers = described.select("node", "registers").join(small(nodes, nodes.count(), 8), "node").groupBy("node").agg(F.min("registers").alias("registers"))
-    more = (pair_tiles(rest.join(speakers, "node"), "bucket", "node", TILE_ROWS).groupBy("bucket", "tile_a", "tile_b")
-            .applyInPandas(closest_between_groups, "a bigint, b bigint"))
-    more = more.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    return connected_components(links.unionByName(verified(more, described, similarity)))
+    texts = of_nodes(rest.select("node").distinct(), described, "shingles")
+    more = (pair_tiles(rest.join(texts, "node"), "bucket", "node", TILE_ROWS).groupBy("bucket", "tile_a", "tile_b")
+            .applyInPandas(lambda members: links_between_groups(members, similarity), "a bigint, b bigint"))
+    return connected_components(links.unionByName(more))
 
 
 def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxdesk.llm.graphs import connected_components, pair_tiles
+from voxdesk.llm.graphs import connected_components, pair_tiles, smallest_reachable
 from voxdesk.llm.storage import materialize
 from voxdesk.llm.vectors import comparable, directions, stacked
 
@@ -67,20 +67,6 @@ def similar_pairs(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.nd
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
-def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each of n rows the first row it is linked with, directly or not."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[i], root[j])
-        new = root.copy()
-        np.minimum.at(new, i, low)
-        np.minimum.at(new, j, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def link_vectors(vectors: DataFrame, threshold: float = 0.98, vec_id: str = "vec_id", vector: str = "embedding",
                  label: str = "label") -> DataFrame:
     """Link vectors of the same label whose cosine reaches the threshold (above 0).
