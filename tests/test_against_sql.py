@@ -65,6 +65,8 @@ CASES = {
                                   lambda t: textmining.sentiment_label_agreement(_scored(t))),
     "scaled_score_accuracy": (textmining.SCALED_SCORE_ACCURACY_SQL,
                               lambda t: textmining.scaled_score_accuracy(_scored(t))),
+    "customer_sentiment_trend": (textmining.CUSTOMER_SENTIMENT_TREND_SQL,
+                                 lambda t: textmining.customer_sentiment_trend(_scored(t))),
     "rejected_payloads": (payloads.REJECTED_PAYLOADS_SQL, lambda t: payloads.rejected_payloads(t("feedback_payloads"))),
     "landing_validation": (quality.LANDING_VALIDATION_SQL,
                            lambda t: quality.landing_validation(_log(t), t("category_tree"))),
@@ -90,7 +92,7 @@ for _name in ["staff_scorecard", "product_metrics_by_category", "daily_feedback_
               "issue_rate_by_category", "return_rate_by_product", "customer_feedback_history", "repeat_complainers",
               "follow_up_queue", "order_rollup", "staff_resolution_rates", "loyalty_program_comparison",
               "monthly_product_ranking", "payment_mode_mix", "delivery_delay_impact", "weekly_staff_leaderboard",
-              "response_sla_by_staff", "product_sentiment_drift"]:
+              "response_sla_by_staff", "product_sentiment_drift", "staff_product_mix"]:
     CASES[_name] = (getattr(profiles, _name.upper() + "_SQL"),
                     (lambda fn: (lambda t: fn(_log(t))))(getattr(profiles, _name)))
 

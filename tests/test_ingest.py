@@ -12,7 +12,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from voxdesk.schema import LANDING_COLUMNS
-from voxdesk.session import read_table, scratch_path
+from voxdesk.session import read_table, replace_table, scratch_path
 from voxdesk.sources import csv_files, landing, payloads
 from tests.helpers import landing_rows
 
@@ -188,10 +188,48 @@ def test_json_record_files_and_column_case(spark):
 
 
 def test_dedupe_replaces_table_with_distinct_rows(spark, odd_dir):
-    table = f"{scratch_path(spark, 'dedupe-test')}/landing"
+    path = f"{scratch_path(spark, 'dedupe-test')}/landing"
     log = read_table(spark, odd_dir, "feedback_log").select(*LANDING_COLUMNS)
-    landing.append_by_name(log, table)
-    out = landing.dedupe_landing_table(spark, table)
+    landing.append_by_name(log, path)
+    landing.create_landing_table(spark, "dedupe_test", path)
+    assert spark.table("dedupe_test").count() == log.count()
+    out = landing.dedupe_landing_table(spark, "dedupe_test")
     distinct = log.distinct()
-    assert out.count() == distinct.count() < log.count()
+    assert out.count() == spark.table("dedupe_test").count() == distinct.count() < log.count()
     assert out.exceptAll(distinct).count() == 0
+
+
+def test_replacement_is_whole_or_not_at_all(spark):
+    first = replace_table(spark.range(3).toDF("n"), "swap_test")
+    replace_table(spark.table("swap_test").where("n > 0"), "swap_test")
+    assert first.count() == 3 and spark.table("swap_test").count() == 2
+    try:
+        replace_table(spark.range(1).select(F.raise_error(F.lit("stop")).cast("long").alias("n")), "swap_test")
+        raise AssertionError("the write must fail")
+    except Exception as e:
+        assert "stop" in str(e)
+    assert spark.table("swap_test").count() == 2
+
+
+# Bodies made up for the test, each with the reason for its rejection.
+BODIES = [('[{"customer_email": "a", "product_rating": 4.0}]', None), ("[]", None), ('[{"customer_email": "a"}] trailing', "malformed"),
+          ("[{'customer_email': 'a'}]", "malformed"), ('[{"customer_email": "a"}][{"customer_email": "b"}]', "malformed"),
+          ('[{"customer_email": "a"}],[{"customer_email": "b"}]', "malformed"), ("NaN", "malformed"), ('[{"product_rating": NaN}]', "malformed"),
+          ('{"customer_email": "a"}', "malformed"), ("[1]", "malformed"), ("", "malformed"), (None, "malformed"),
+          ('[{"customer_email": "a"', "malformed"), ('[{"channel": "a"}]', "unknown_field")]
+
+
+def test_only_json_arrays_of_objects_are_accepted(spark):
+    rows = spark.createDataFrame([(i, 200, b) for i, (b, _) in enumerate(BODIES)], "batch_id int, http_status int, body string")
+    found = {r.batch_id: r.reason for r in payloads.with_body_status(rows).collect()}
+    assert found == {i: reason for i, (_, reason) in enumerate(BODIES)}
+    records = payloads.explode_records(payloads.with_body_status(rows.where("batch_id = 0")), ["batch_id"]).first()
+    assert records.product_rating == 4
+
+
+def test_written_csv_keeps_edge_spaces(spark):
+    path = scratch_path(spark, "edge-csv")
+    rows = landing_rows(spark, [{"customer_name": v} for v in ("  pad  ", "NA", 'a "b", c', "x\ny", None)])
+    csv_files.write_csv(rows, path)
+    assert any('"  pad  "' in r.value for r in spark.read.text(path).collect())
+    assert {r.customer_name for r in csv_files.read_csv(spark, path).collect()} == {"  pad  ", "NA", 'a "b", c', "x\ny", None}

@@ -3,10 +3,12 @@ scorer on every review text of the test tables."""
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from voxdesk.functions.sentiment import score_texts, score_texts_by_join
+from voxdesk.functions.sentiment import score_texts
 from voxdesk.functions.scores import sentiment_category, satisfaction_index, scaled_sentiment, training_recommendation
 from voxdesk.session import read_table
 from tests.reference_scorer import score as py_score
@@ -30,11 +32,13 @@ HAND_CASES = [
 def test_hand_worked_cases(spark):
     lex = spark.createDataFrame(TOY_LEXICON, "token string, kind string, weight double")
     texts = spark.createDataFrame([(t,) for t, _, _ in HAND_CASES], "t string")
-    for scorer in (score_texts, score_texts_by_join):
-        got = scorer(texts, "t", lex, "s").withColumn("c", sentiment_category("s")).collect()
+    # Words that occur in no text, so that the lexicon needs many maps.
+    many = spark.range(5000).selectExpr("concat('unused', id) AS token", "'valence' AS kind", "1.5D AS weight")
+    for lexicon in (lex, lex.unionByName(many)):
+        got = score_texts(texts, "t", lexicon, "s").withColumn("c", sentiment_category("s")).collect()
         by_text = {r["t"]: (r["s"], r["c"]) for r in got}
         for text, want, cat in HAND_CASES:
-            assert by_text[text] == (want, cat), (scorer.__name__, text, by_text[text])
+            assert by_text[text] == (want, cat), (text, by_text[text])
 
 
 def test_matches_plain_python_on_all_reviews(spark, medium_dir):
@@ -47,14 +51,15 @@ def test_matches_plain_python_on_all_reviews(spark, medium_dir):
     assert not bad, bad[:5]
 
 
-def test_join_scorer_agrees_on_odd_rows(spark, odd_dir):
-    lexicon = read_table(spark, odd_dir, "sentiment_lexicon")
-    texts = read_table(spark, odd_dir, "feedback_log").select("product_review_text").distinct()
-    a = score_texts(texts, "product_review_text", lexicon, "a")
-    b = score_texts_by_join(texts, "product_review_text", lexicon, "b")
-    joined = a.join(b, a.product_review_text.eqNullSafe(b.product_review_text))
-    assert joined.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
-    assert joined.count() == texts.count()
+def test_time_grows_with_the_text_and_not_its_square(spark):
+    lex = spark.createDataFrame(TOY_LEXICON, "token string, kind string, weight double")
+    def seconds(words):
+        texts = spark.range(20).select(F.concat_ws(" ", F.array_repeat(F.lit("good"), words)).alias("t"))
+        began = time.time()
+        score_texts(texts, "t", lex, "s").agg(F.sum("s")).collect()
+        return time.time() - began
+    seconds(100)
+    assert seconds(8000) < 8 * max(seconds(1000), 0.5)
 
 
 @pytest.mark.parametrize("score,want", [(0.1, "Positive"), (0.0999, "Neutral"), (-0.0999, "Neutral"), (-0.1, "Negative")])

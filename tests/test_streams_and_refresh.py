@@ -4,13 +4,17 @@ synthetic rows."""
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
+from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from voxdesk.operators import synthetic
 from voxdesk.operators.products import product_metrics, stage_feedback
-from voxdesk.plans import refresh, streams
+from voxdesk.plans import ingest, publishing, refresh, streams
 from voxdesk.schema import LANDING_COLUMNS
 from voxdesk.session import read_table, scratch_path
 from voxdesk.sources import payloads
@@ -104,3 +108,43 @@ def test_synthetic_rows_are_reproducible_and_in_domain(spark, small_dir):
     assert {r[0] for r in a.select("product_category").distinct().collect()} <= cats
     c = synthetic.generate_feedback(spark, 2000, tree, staff, seed=4, as_of=as_of)
     assert c.exceptAll(a).count() > 0
+
+
+def _delivery(spark, inbox, n, arrived, dates):
+    """One delivered file with a record for each date, made up for the test."""
+    body = json.dumps([{"feedback_date": d, "sentiment": "Positive", "customer_support_rating": 4} for d in dates])
+    rows = spark.createDataFrame([(n, dt.datetime.fromisoformat(arrived), "u", 200, body)], feeds.PAYLOAD_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(inbox)
+    time.sleep(1.1)  # files are taken by their time, in whole seconds
+
+
+@pytest.mark.parametrize("deliveries", [
+    # A record of 120 days ago after newer ones.
+    [("2026-06-30", ["2026-06-30"]), ("2026-06-30", ["2026-06-29"]), ("2026-06-30", ["2026-03-02", "2026-03-03"]), ("2026-07-01", ["2026-06-30"])],
+    # A date that is yet to come must not shut out today's.
+    [("2026-06-01", ["2026-12-30"]), ("2026-06-02", ["2026-06-01"]), ("2026-06-03", ["2026-06-01", "2026-06-02", "2026-12-30"])],
+])
+def test_late_and_future_dates_count_over_several_batches(spark, deliveries):
+    inbox, out = scratch_path(spark, "late-inbox"), scratch_path(spark, "late-out")
+    want = Counter()
+    for n, (arrived, dates) in enumerate(deliveries):
+        _delivery(spark, inbox, n, arrived, dates)
+        want.update(dates)
+    stream = feeds.payload_stream(spark, inbox, files_per_batch=1)
+    feeds.start_daily_sentiment(stream, f"{out}/updates", f"{out}/checkpoint").awaitTermination()
+    found = {str(r.feedback_date): r.records for r in feeds.daily_sentiment_table(spark, f"{out}/updates").collect()}
+    assert found == want
+
+
+def test_jobs_over_named_tables_replace_them(spark, small_dir):
+    for _ in range(2):
+        published = publishing.build_customer_feedback(spark, small_dir)
+        assert spark.table(publishing.PUBLISHED_TABLE).count() == published.count()
+    assert spark.table(publishing.STAGE_VIEW).count() == published.count()
+    listed = [tuple(r) for r in publishing.analysis_schema(spark, small_dir).collect()]
+    assert len(listed) == 42 and listed[0] == (1, "customer_name", "string") and listed[-1][1:] == ("customer_satisfaction_index", "double")
+
+
+def test_streamed_load_takes_in_each_delivery_once(spark, odd_dir):
+    first = ingest.landing_table_load(spark, odd_dir).count()
+    assert ingest.landing_table_load(spark, odd_dir).count() == first == spark.table(ingest.LANDING_TABLE).count()

@@ -18,16 +18,15 @@ The rules, applied to the tokens of one text (see `voxdesk.functions.text`):
 
 The scorer is a pure per-row expression over higher-order array functions, so
 scoring a table is a narrow projection: no shuffle, no join back, and repeated
-texts cost nothing but CPU.  The lexicon enters the plan as a literal map once
-its size has been checked against ``MAX_LEXICON_ENTRIES``; a larger lexicon
-goes through `score_texts_by_join`, which joins tokens to the lexicon instead.
+texts cost nothing but CPU.  The lexicon enters the plan as literal maps of a
+few entries each; a token's hash says which of them to look in, so a lookup
+takes the same time however large the lexicon is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from voxdesk.functions.binding import bind
 from voxdesk.functions.text import EDGE_PUNCT_RE, WHITESPACE_RE, is_all_caps, lower_tokens, raw_tokens
@@ -42,39 +41,42 @@ BUT_AFTER = 1.5
 DISTANCE_SCALE = [1.0, 0.95, 0.9]  # booster weight by distance 1, 2, 3
 CONTRAST_WORD = "but"
 
-# Largest lexicon embedded as a literal map in the plan.  A map lookup scans
-# the keys, so the per-token cost grows with the lexicon; beyond this size the
-# join-based scorer (a hash join per token) is used instead.
-MAX_LEXICON_ENTRIES = 2_000
+ENTRIES_PER_MAP = 8
 
 
-def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> Column | None:
-    """The lexicon as a literal ``map<token, struct<kind, weight>>`` column.
+def lexicon_maps(lexicon: DataFrame) -> Column:
+    """The lexicon as a literal array of maps from token to struct(kind, weight).
 
-    Tokens are lower-cased.  Returns None when the lexicon holds more than
-    `max_entries` rows; callers then use the join-based scorer.
-    """
-    rows = lexicon.select(F.lower("token").alias("token"), "kind", "weight").limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        return None
-    if not rows:
-        return F.create_map().cast("map<string,struct<kind:string,weight:double>>")
-    # Tokens that coincide after lower-casing keep their last entry.
-    entries = {r["token"]: (r["kind"], float(r["weight"])) for r in rows}
-    keys = [F.lit(t) for t in entries]
-    values = [F.struct(F.lit(k).alias("kind"), F.lit(w).alias("weight")) for k, w in entries.values()]
-    return F.map_from_arrays(F.array(*keys), F.array(*values))
+    A token is in the map that its hash numbers.  Tokens are lower-cased; of
+    entries that coincide then, the one whose spelling sorts first counts."""
+    entries = lexicon.where(F.col("token").isNotNull()).groupBy(F.lower("token").alias("token")).agg(
+        F.min_by(F.struct("kind", "weight"), "token").alias("entry"))
+    entries = entries.select("token", "entry.*", F.xxhash64("token").alias("hash")).collect()
+    maps: list[list[Column]] = [[] for _ in range(1 + len(entries) // ENTRIES_PER_MAP)]
+    for r in sorted(entries, key=lambda r: r["token"]):
+        value = F.struct(F.lit(r["kind"]).alias("kind"), F.lit(r["weight"]).cast("double").alias("weight"))
+        maps[r["hash"] % len(maps)] += [F.lit(r["token"]), value]
+    kind = "map<string,struct<kind:string,weight:double>>"
+    return F.array(*(F.create_map(*m).cast(kind) for m in maps))
+
+
+def lexicon_entry(lex: Column, size: Column, token: Column) -> Column:
+    """The entry of a lower-case token, null where the lexicon has none."""
+    return F.try_element_at(F.get(lex, F.pmod(F.xxhash64(token), size).cast("int")), token)
 
 
 def compound_score(text: Column, lex: Column) -> Column:
-    """Compound polarity of `text` (null for null text) given a lexicon map
-    column of lower-case token -> struct(kind, weight)."""
+    """Compound polarity of `text` (null for null text) given `lexicon_maps`."""
     low_tokens = lower_tokens(text)
 
     def with_arrays(toks: Column, ents: Column) -> Column:
+        # Facts of the whole text, found once and not once per word.
+        whole = F.struct((F.array_position(F.transform(toks, F.lower), CONTRAST_WORD) - 1).alias("but"),
+                         is_all_caps(text).alias("caps"))
+        return bind(whole, lambda facts: with_facts(toks, ents, facts["but"], facts["caps"]))
+
+    def with_facts(toks: Column, ents: Column, but: Column, text_caps: Column) -> Column:
         n = F.size(ents)
-        but = F.array_position(F.transform(toks, lambda t: F.lower(t)), CONTRAST_WORD) - 1
-        text_caps = is_all_caps(text)
 
         def token_value(i: Column) -> Column:
             w = F.get(ents, i)["weight"]
@@ -104,7 +106,7 @@ def compound_score(text: Column, lex: Column) -> Column:
         return F.aggregate(F.transform(hits, token_value), F.lit(0.0), lambda acc, x: acc + x)
 
     total = bind(raw_tokens(text), lambda toks: bind(
-        F.transform(low_tokens, lambda t: F.try_element_at(lex, t)), lambda ents: with_arrays(toks, ents)))
+        F.transform(low_tokens, lambda t: lexicon_entry(lex, F.size(lex), t)), lambda ents: with_arrays(toks, ents)))
     bangs = F.least(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(MAX_EXCLAIMS)).cast("double")
     emphasised = bind(total, lambda s: s + F.when(s > 0, bangs * F.lit(EXCLAIM_SHIFT))
                       .when(s < 0, -(bangs * F.lit(EXCLAIM_SHIFT))).otherwise(F.lit(0.0)))
@@ -112,71 +114,6 @@ def compound_score(text: Column, lex: Column) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("double")).otherwise(score)
 
 
-def _normalise(s: Column, text: Column) -> Column:
-    """Exclamation emphasis and normalisation of a valence sum `s` (a column
-    reference, so repeating it does not repeat the work)."""
-    bangs = F.least(
-        F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(MAX_EXCLAIMS)
-    ).cast("double")
-    shift = bangs * F.lit(EXCLAIM_SHIFT)
-    s2 = s + F.when(s > 0, shift).when(s < 0, -shift).otherwise(F.lit(0.0))
-    return F.round(s2 / F.sqrt(s2 * s2 + F.lit(ALPHA)), 4)
-
-
-def score_texts_by_join(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "sentiment_score") -> DataFrame:
-    """Same scores as `score_texts`, for a lexicon too large to embed.
-
-    Texts are keyed by a hash, exploded to (position, token), joined to the
-    lexicon by shuffle, the three predecessors are read with window lags over
-    the text's positions, and the per-text sum is joined back by hash.  One
-    text is one window group, bounded by the text's length.
-    """
-    keyed = df.withColumn("_tk", F.sha2(F.col(text_col), 256))
-    texts = keyed.where(F.col(text_col).isNotNull()).select("_tk", F.col(text_col).alias("_t")).dropDuplicates(["_tk"])
-    toks = texts.select(
-        "_tk",
-        "_t",
-        F.posexplode(
-            F.filter(
-                F.transform(F.split("_t", WHITESPACE_RE), lambda t: F.regexp_replace(t, EDGE_PUNCT_RE, "")),
-                lambda t: t != F.lit(""),
-            )
-        ).alias("pos", "tok"),
-    )
-    lex = lexicon.select(F.lower("token").alias("low"), "kind", "weight").dropDuplicates(["low"])
-    hits = toks.withColumn("low", F.lower("tok")).join(lex, "low", "left")
-    w = Window.partitionBy("_tk").orderBy("pos")
-    for d in range(1, len(DISTANCE_SCALE) + 1):
-        hits = hits.withColumn(f"k{d}", F.lag("kind", d).over(w)).withColumn(f"w{d}", F.lag("weight", d).over(w))
-    but = hits.where(F.col("low") == CONTRAST_WORD).groupBy("_tk").agg(F.min("pos").alias("but_pos"))
-    hits = hits.join(but, "_tk", "left")
-    w = F.col("weight")
-    caps = is_all_caps(F.col("tok")) & ~is_all_caps(F.col("_t"))
-    hits = hits.withColumn("v", w + F.when(caps, F.when(w > 0, F.lit(CAPS_SHIFT)).otherwise(F.lit(-CAPS_SHIFT)))
-                           .otherwise(F.lit(0.0)))
-    for d, scale in enumerate(DISTANCE_SCALE, start=1):
-        shift = F.when(F.col(f"k{d}").isin("booster", "dampener"), F.col(f"w{d}") * F.lit(scale)).otherwise(F.lit(0.0))
-        hits = hits.withColumn("v", F.col("v") + F.when(F.col("v") < 0, -shift).otherwise(shift))
-    neg = F.lit(1.0)
-    for d in range(1, len(DISTANCE_SCALE) + 1):
-        neg = neg * F.when(F.col(f"k{d}") == "negation", F.col(f"w{d}")).otherwise(F.lit(1.0))
-    bp = F.col("but_pos")
-    contrast = (F.when(bp.isNull(), F.lit(1.0)).when(F.col("pos") < bp, F.lit(BUT_BEFORE))
-                .when(F.col("pos") > bp, F.lit(BUT_AFTER)).otherwise(F.lit(1.0)))
-    v = F.col("v") * neg * contrast
-    valences = hits.where(F.col("kind") == "valence").select("_tk", "pos", v.alias("v"))
-    # Sum in token order so the double result equals the per-row scorer's.
-    sums = valences.groupBy("_tk").agg(F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("vs"))
-    sums = sums.select("_tk", F.aggregate("vs", F.lit(0.0), lambda a, x: a + x["v"]).alias("_s"))
-    scored = texts.join(sums, "_tk", "left").select(
-        "_tk", _normalise(F.coalesce(F.col("_s"), F.lit(0.0)), F.col("_t")).alias(out_col)
-    )
-    return keyed.join(scored, "_tk", "left").drop("_tk")
-
-
 def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "sentiment_score") -> DataFrame:
     """Add the compound score of `text_col` as `out_col` (null for null text)."""
-    lex = lexicon_map(lexicon)
-    if lex is None:
-        return score_texts_by_join(df, text_col, lexicon, out_col)
-    return df.withColumn(out_col, compound_score(F.col(text_col), lex))
+    return df.withColumn(out_col, compound_score(F.col(text_col), lexicon_maps(lexicon)))

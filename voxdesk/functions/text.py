@@ -40,8 +40,8 @@ def is_all_caps(text: Column | str) -> Column:
 
 
 def normal_key(c: Column | str) -> Column:
-    """Trimmed, lower-cased identity key (emails, staff, order ids)."""
-    return F.lower(F.trim(_col(c)))
+    """Lower-cased identity key without edge white space (emails, staff, order ids)."""
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
 
 
 def canonical_label(c: Column | str, labels: list[str]) -> Column:

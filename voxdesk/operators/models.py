@@ -14,11 +14,10 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer, \
-    VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxdesk.functions.text import canonical_label, lower_tokens, normal_key
@@ -42,23 +41,14 @@ def held_out(*cols) -> F.Column:
 
 # Staff effects -------------------------------------------------------------------
 
-MAX_EXACT_STAFF = 2_000
-
-
-def staff_rating_effects(raw: DataFrame, ridge: float = RIDGE, tol: float = 1e-8, max_iter: int = 1000,
-                         max_exact_staff: int = MAX_EXACT_STAFF) -> DataFrame:
+def staff_rating_effects(raw: DataFrame, ridge: float = RIDGE, tol: float = 1e-8, max_sweeps: int = 1000) -> DataFrame:
     """Staff effects a of the ridge model rating ~ mu + a[staff] + b[product],
     minimising squared residuals + ridge * (sum a^2 + sum b^2).
 
     Rows are reduced to (staff, product) cells with a count n and a sum s of
-    (rating - mu).  Setting the gradient to zero gives, per product,
-    b_p = (S_p - sum_s n_sp a_s) / (n_p + ridge); substituting leaves a small
-    symmetric positive definite system in the staff effects alone,
-    (diag(N_s + ridge) - M) a = c with M_st = sum_p n_sp n_tp / (n_p + ridge).
-    Spark aggregates M and c from the cells (a per-product self-join of the
-    cells, at most staff^2 pairs per product); the staff x staff system is
-    solved exactly.  With more than `max_exact_staff` staff, alternating
-    sweeps (b given a, then a given b) converge to the same minimiser."""
+    (rating - mu).  Sweeps then solve for the products given the staff and for
+    the staff given the products, each a grouped aggregation, until no effect
+    moves by more than `tol`.  Raises if that takes over `max_sweeps`."""
     rows = raw.where(
         F.col("customer_support_rating").between(1, 5) & F.col("staff_email").isNotNull()
         & F.col("product_name").isNotNull()
@@ -71,41 +61,14 @@ def staff_rating_effects(raw: DataFrame, ridge: float = RIDGE, tol: float = 1e-8
         F.count(F.lit(1)).alias("n"), F.sum(F.col("r") - F.lit(mu)).alias("s")
     ).checkpoint(eager=True)
     staff = cells.groupBy("staff").agg(F.sum("n").alias("rows"), F.sum("s").alias("t"))
-    n_staff = staff.count()
-    if n_staff <= max_exact_staff:
-        a = _exact_staff_effects(spark, cells, staff, ridge)
-    else:
-        a = _swept_staff_effects(cells, ridge, tol, max_iter)
+    a = _swept_staff_effects(cells, ridge, tol, max_sweeps)
     return staff.join(a, "staff").select(F.col("staff").alias("staff_email"), "rows", F.col("a").alias("staff_effect"))
 
 
-def _exact_staff_effects(spark, cells: DataFrame, staff: DataFrame, ridge: float) -> DataFrame:
-    import numpy as np
-
-    per_product = cells.groupBy("product_name").agg(F.sum("n").alias("n_p"), F.sum("s").alias("s_p"))
-    weighted = cells.join(per_product, "product_name").withColumn("w", F.col("n") / (F.col("n_p") + F.lit(ridge)))
-    c = weighted.groupBy("staff").agg(F.sum(F.col("s") - F.col("w") * F.col("s_p")).alias("c"))
-    left = weighted.select("product_name", F.col("staff").alias("s1"), "w")
-    right = cells.select("product_name", F.col("staff").alias("s2"), F.col("n").alias("n2"))
-    m = left.join(right, "product_name").groupBy("s1", "s2").agg(F.sum(F.col("w") * F.col("n2")).alias("m"))
-    # The system has one row and column per staff member, bounded by the caller.
-    names = [r["staff"] for r in staff.select("staff").orderBy("staff").collect()]
-    index = {name: i for i, name in enumerate(names)}
-    totals = {r["staff"]: r["rows"] for r in staff.select("staff", "rows").collect()}
-    mat = np.diag([totals[x] + ridge for x in names]).astype(float)
-    for r in m.collect():
-        mat[index[r["s1"]], index[r["s2"]]] -= r["m"]
-    rhs = np.zeros(len(names))
-    for r in c.collect():
-        rhs[index[r["staff"]]] = r["c"]
-    solution = np.linalg.solve(mat, rhs)
-    return spark.createDataFrame([(x, float(v)) for x, v in zip(names, solution)], "staff string, a double")
-
-
-def _swept_staff_effects(cells: DataFrame, ridge: float, tol: float, max_iter: int) -> DataFrame:
+def _swept_staff_effects(cells: DataFrame, ridge: float, tol: float, max_sweeps: int) -> DataFrame:
     cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
     a = cells.select("staff").distinct().withColumn("a", F.lit(0.0)).persist()
-    for sweep in range(1, max_iter + 1):
+    for sweep in range(1, max_sweeps + 1):
         b = cells.join(a, "staff").groupBy("product_name").agg(
             (F.sum(F.col("s") - F.col("n") * F.col("a")) / (F.sum("n") + F.lit(ridge))).alias("b"))
         a_new = cells.join(b, "product_name").groupBy("staff").agg(
@@ -118,9 +81,9 @@ def _swept_staff_effects(cells: DataFrame, ridge: float, tol: float, max_iter: i
         a.unpersist()
         a = a_new
         if moved is None or moved < tol:
-            break
-    cells.unpersist()
-    return a
+            cells.unpersist()
+            return a
+    raise RuntimeError(f"staff effects still move by {moved} after {max_sweeps} sweeps")
 
 
 # Text features ---------------------------------------------------------------------
@@ -129,26 +92,26 @@ def _text_features(prefix: str) -> list:
     """Hashed, IDF-weighted token counts of the `_tokens` column."""
     return [
         HashingTF(inputCol="_tokens", outputCol=f"{prefix}_tf", numFeatures=TEXT_FEATURES),
-        IDF(inputCol=f"{prefix}_tf", outputCol=f"{prefix}_tfidf", minDocFreq=2),
+        IDF(inputCol=f"{prefix}_tf", outputCol=f"{prefix}_tfidf"),
     ]
 
 
 def sentiment_label_classifier(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Predict the supplied sentiment label of every distinct review text.
 
-    Features: IDF-weighted hashed words of the text and its lexicon score.
-    Training rows are rows with a usable label; texts in the fixed hold-out
-    fifth are left out of training."""
-    texts = raw.select("product_review_text").where(F.col("product_review_text").isNotNull()).distinct()
-    scored = text_scores(texts, lexicon).select(
-        "product_review_text", F.coalesce("sentiment_score", F.lit(0.0)).alias("score"),
-        lower_tokens("product_review_text").alias("_tokens"), held_out("product_review_text").alias("held_out"),
-    )
-    labelled = raw.where(F.trim("product_review_text") != "").select(
-        "product_review_text", canonical_label("sentiment", SENTIMENT_LABELS).alias("label_text")
-    ).where(F.col("label_text").isNotNull())
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    train = labelled.join(scored.where(~F.col("held_out")), "product_review_text").persist(StorageLevel.MEMORY_AND_DISK)
+    Features: IDF-weighted hashed words of the text and its lexicon score,
+    made on the rows in place.  Training rows are rows with a usable label;
+    texts in the fixed hold-out fifth are left out of training."""
+    text = F.col("product_review_text")
+
+    def described(rows: DataFrame) -> DataFrame:
+        return text_scores(rows, lexicon).withColumns({
+            "score": F.coalesce("sentiment_score", F.lit(0.0)), "_tokens": lower_tokens("product_review_text"),
+            "held_out": held_out("product_review_text")})
+
+    labelled = raw.select("product_review_text", canonical_label("sentiment", SENTIMENT_LABELS).alias("label_text"))
+    labelled = labelled.where((F.trim(text) != "") & F.col("label_text").isNotNull())
+    train = described(labelled.where(~held_out("product_review_text")))
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     stages = _text_features("t") + [
         VectorAssembler(inputCols=["t_tfidf", "score"], outputCol="features"),
@@ -156,7 +119,8 @@ def sentiment_label_classifier(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(train))
     names = F.array(*[F.lit(x) for x in indexer.labels])
-    return model.transform(scored).select(
+    texts = described(raw.select("product_review_text").where(text.isNotNull()).distinct())
+    return model.transform(texts).select(
         "product_review_text",
         F.element_at(names, (F.col("prediction") + 1).cast("int")).alias("predicted_label"),
         "held_out",
@@ -265,37 +229,33 @@ def roc_auc(scored: DataFrame, score_col: str = "return_probability", label_col:
 # Themes and lexicon proposals -----------------------------------------------------
 
 def review_topic_clusters(raw: DataFrame, k: int = THEMES, terms: int = THEME_TERMS) -> DataFrame:
-    """Group distinct review texts into k themes (k-means over normalised
-    IDF-weighted word counts) and label every feedback row with its theme, the
-    theme's leading words, and whether the theme reads as praise, complaint
-    or mixed by the supplied labels of its rows."""
-    texts = raw.select("product_review_text").where(F.trim("product_review_text") != "").distinct().withColumn(
-        "_tokens", lower_tokens("product_review_text"))
-    pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="_tokens", outputCol="tf", vocabSize=4096, minDF=3.0),
-        IDF(inputCol="tf", outputCol="tfidf"),
-        Normalizer(inputCol="tfidf", outputCol="features"),
+    """Group reviews into k themes (k-means over normalised IDF-weighted word
+    hashes) and label every feedback row with its theme, the theme's typical
+    words, and whether the theme reads as praise, complaint or mixed by the
+    supplied labels of its rows.  Rows without a review have no theme."""
+    rows = raw.withColumn("_tokens", F.coalesce(lower_tokens("product_review_text"), F.array().cast("array<string>")))
+    model = Pipeline(stages=[
+        *_text_features("t"),
+        Normalizer(inputCol="t_tfidf", outputCol="features"),
         KMeans(k=k, seed=11, maxIter=40),
-    ])
-    model = pipeline.fit(texts)
-    vocab = model.stages[0].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    names = []
-    for c in centers:
-        top = sorted(range(len(c)), key=lambda i: -c[i])[:terms]
-        names.append(", ".join(vocab[i] for i in top))
-    themes = model.transform(texts).select("product_review_text", F.col("prediction").cast("int").alias("theme"))
-    labels = raw.sparkSession.createDataFrame(list(enumerate(names)), "theme int, theme_terms string")
-    themed = raw.join(themes, "product_review_text", "left")
-    # A theme is praise or complaint by the supplied labels of its rows.
+    ]).fit(rows.where(F.trim("product_review_text") != ""))
+    themed = model.transform(rows).withColumn("theme", F.when(F.trim("product_review_text") != "", F.col("prediction")).cast("int"))
+
+    # A word is typical of a theme if it is frequent there and rare elsewhere.
+    counts = themed.where(F.col("theme").isNotNull()).select("theme", F.explode("_tokens").alias("token")).groupBy("theme", "token").count()
+    counts = counts.withColumn("typical", F.col("count") * F.col("count") / F.sum("count").over(Window.partitionBy("token")))
+    rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("typical"), "token"))
+    named = counts.withColumn("rank", rank).where(F.col("rank") <= terms).groupBy("theme").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "token"))), lambda t: t["token"]), ", ").alias("theme_terms"))
+
     label = canonical_label("sentiment", SENTIMENT_LABELS)
-    balance = themed.where(F.col("theme").isNotNull()).groupBy("theme").agg(
-        (F.count_if(label == "Positive") - F.count_if(label == "Negative")) / F.count(F.lit(1))).toDF("theme", "b")
+    balance = (F.count_if(label == "Positive") - F.count_if(label == "Negative")) / F.count(F.lit(1))
     kind = (F.when(F.col("b") >= PRAISE_BALANCE, F.lit("praise"))
             .when(F.col("b") <= -PRAISE_BALANCE, F.lit("complaint")).otherwise(F.lit("mixed")))
-    labels = labels.join(balance, "theme", "left").select("theme", "theme_terms", kind.alias("theme_kind"))
-    return themed.join(F.broadcast(labels), "theme", "left").select(
-        *LANDING_COLUMNS, "theme", "theme_terms", "theme_kind")
+    kinds = themed.where(F.col("theme").isNotNull()).groupBy("theme").agg(balance.alias("b")).select("theme", kind.alias("theme_kind"))
+    # One row per theme.
+    about = kinds.join(named, "theme", "left")
+    return themed.join(F.broadcast(about), "theme", "left").select(*LANDING_COLUMNS, "theme", "theme_terms", "theme_kind")
 
 
 def lexicon_expansion(raw: DataFrame, lexicon: DataFrame, min_rows: int = MIN_TOKEN_ROWS) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxdesk.functions.text import canonical_label, normal_key
+from voxdesk.schema import LANDING_COLUMNS
 
 LOW_BELOW = 2.5
 SLA_HOURS = 4
@@ -209,19 +210,21 @@ FOLLOW_UP_COLUMNS = ["customer_email", "order_id", "product_name", "feedback_dat
 
 
 def follow_up_queue(raw: DataFrame) -> DataFrame:
-    """Rows needing follow-up that are not resolved, repeats collapsed, oldest first."""
+    """Rows needing follow-up that are not resolved, oldest first.
+
+    A row loaded twice, equal in all 32 columns, counts once."""
     resolved = _label_is("resolution_status", "Resolved")
     return (
         raw.where((F.col("follow_up_required") == "Yes") & ~F.coalesce(resolved, F.lit(False)))
-        .select(*FOLLOW_UP_COLUMNS).distinct()
+        .select(*LANDING_COLUMNS).distinct().select(*FOLLOW_UP_COLUMNS)
         .orderBy(F.col("feedback_date").asc_nulls_last())
     )
 
 
 FOLLOW_UP_QUEUE_SQL = """
-SELECT DISTINCT customer_email, order_id, product_name, feedback_date, staff_email, resolution_status,
+SELECT customer_email, order_id, product_name, feedback_date, staff_email, resolution_status,
        customer_support_rating
-FROM feedback_log
+FROM (SELECT DISTINCT * FROM feedback_log)
 WHERE follow_up_required = 'Yes' AND coalesce(lower(trim(resolution_status)) <> 'resolved', true)
 ORDER BY feedback_date NULLS LAST
 """
@@ -433,3 +436,17 @@ SELECT product_name, month, rows, positive_share,
 FROM p
 """
 
+
+def staff_product_mix(raw: DataFrame) -> DataFrame:
+    """Rows per staff member and product category, and their share of the
+    staff member's rows."""
+    counts = raw.where(F.col("staff_email").isNotNull()).groupBy(
+        normal_key("staff_email").alias("staff_email"), "product_category").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("staff_email")))
+
+
+STAFF_PRODUCT_MIX_SQL = """
+WITH c AS (SELECT lower(trim(staff_email)) AS staff, product_category, count(*) AS rows
+           FROM feedback_log WHERE staff_email IS NOT NULL GROUP BY 1, 2)
+SELECT staff AS staff_email, product_category, rows, rows / sum(rows) OVER (PARTITION BY staff) AS share FROM c
+"""

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxdesk.functions.binding import bind
 from voxdesk.functions.scores import satisfaction_index
-from voxdesk.functions.text import canonical_label, lower_tokens, normal_text
+from voxdesk.functions.text import canonical_label, lower_tokens, normal_key, normal_text
 from voxdesk.operators.quality import small
 from voxdesk.operators.scoring import SCORED_ROWS_CTE, text_scores
 from voxdesk.schema import SENTIMENT_LABELS
@@ -29,22 +30,22 @@ _DUCK_TOKENS = (
 
 
 def token_occurrences(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per token occurrence: `keep` columns, token, and `first`, true
-    for the first occurrence of the token within its row."""
-    rows = raw.where(F.col("product_review_text").isNotNull()).select(
-        *keep, lower_tokens("product_review_text").alias("_toks")
-    )
-    exploded = rows.select(*keep, "_toks", F.posexplode("_toks").alias("_pos", "token"))
-    return exploded.select(
-        *keep, "token", ((F.array_position("_toks", F.col("token")) - 1) == F.col("_pos")).alias("first")
-    )
+    """One row per token occurrence: `keep` columns and token."""
+    return raw.where(F.col("product_review_text").isNotNull()).select(
+        *keep, F.explode(lower_tokens("product_review_text")).alias("token"))
 
 
 def review_token_frequencies(raw: DataFrame) -> DataFrame:
-    """Per lower-cased token: total occurrences and rows containing it."""
-    return token_occurrences(raw).groupBy("token").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("rows")
-    )
+    """Per lower-cased token: total occurrences and rows containing it.
+
+    Every row gives its tokens once each for the rows, and all of them for the
+    occurrences."""
+    entry = lambda occurrence, row: lambda t: F.struct(
+        t.alias("token"), F.lit(occurrence).alias("occurrence"), F.lit(row).alias("row"))
+    entries = bind(lower_tokens("product_review_text"), lambda toks: F.concat(
+        F.transform(toks, entry(1, 0)), F.transform(F.array_distinct(toks), entry(0, 1))))
+    return (raw.where(F.col("product_review_text").isNotNull()).select(F.explode(entries).alias("e"))
+            .groupBy("e.token").agg(F.sum("e.occurrence").alias("occurrences"), F.sum("e.row").alias("rows")))
 
 
 REVIEW_TOKEN_FREQUENCIES_SQL = f"""
@@ -223,3 +224,28 @@ WHERE lower(trim(resolution_status)) IN ('unresolved', 'not resolved') AND senti
   AND customer_support_rating < 2.5e0
 ORDER BY feedback_date NULLS LAST, sentiment_score, customer_email NULLS LAST
 """
+
+
+def customer_sentiment_trend(scored: DataFrame) -> DataFrame:
+    """Per customer and month: mean supplied and computed sentiment, and how
+    each changed since the customer's last month with feedback."""
+    months = scored.where(F.col("customer_email").isNotNull() & F.col("feedback_date").isNotNull()).groupBy(
+        normal_key("customer_email").alias("customer_email"), F.trunc("feedback_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("customer_sentiment_score").alias("avg_supplied_score"),
+        F.avg("sentiment_score").alias("avg_computed_score"))
+    earlier = Window.partitionBy("customer_email").orderBy("month")
+    change = lambda c: F.col(c) - F.lag(c).over(earlier)
+    return months.withColumns({"supplied_change": change("avg_supplied_score"), "computed_change": change("avg_computed_score")})
+
+
+CUSTOMER_SENTIMENT_TREND_SQL = SCORED_ROWS_CTE + """,
+m AS (
+  SELECT lower(trim(customer_email)) AS customer_email, date_trunc('month', feedback_date)::DATE AS month, count(*) AS rows,
+         avg(customer_sentiment_score) AS avg_supplied_score, avg(sentiment_score) AS avg_computed_score
+  FROM scored WHERE customer_email IS NOT NULL AND feedback_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, avg_supplied_score - lag(avg_supplied_score) OVER w AS supplied_change,
+       avg_computed_score - lag(avg_computed_score) OVER w AS computed_change
+FROM m WINDOW w AS (PARTITION BY customer_email ORDER BY month)
+"""

@@ -226,3 +226,13 @@ def lexicon_expansion(spark, data_dir):
 def escalation_queue(spark, data_dir):
     """Unresolved complaints with a negative review and a low support rating, oldest first."""
     return textmining.escalation_queue(_scored(spark, data_dir))
+
+
+def customer_sentiment_trend(spark, data_dir):
+    """Monthly sentiment of each customer and its change, to spot customers turning negative."""
+    return textmining.customer_sentiment_trend(_scored(spark, data_dir))
+
+
+def staff_product_mix(spark, data_dir):
+    """How each staff member's rows spread over product categories."""
+    return profiles.staff_product_mix(_log(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxdesk.schema import LANDING_COLUMNS, LANDING_SCHEMA, LANDING_TYPES
-from voxdesk.session import read_table, scratch_path
+from voxdesk.session import job_path, read_table, scratch_path
 from voxdesk.plans import streams
 from voxdesk.sources import csv_files, landing, payloads
 
@@ -49,6 +49,8 @@ SELECT received_at::DATE AS day, count(*) AS deliveries, count(DISTINCT batch_id
 FROM s GROUP BY 1
 """
 
+LANDING_TABLE = "landing_feedback"
+
 
 def landing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the landing table, append the records of every accepted payload
@@ -59,9 +61,12 @@ def landing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     writes into its own folder (rewritten if the batch is replayed), so a
     load stopped at any point and started again with the same folders
     neither loses nor repeats a payload row."""
-    root = scratch_path(spark, "landing-load")
-    landing.ensure_landing_table(spark, f"{root}/landing")
-    return streams.run_landing_ingest(spark, f"{data_dir.rstrip('/')}/feedback_payloads.parquet", root)
+    source = streams.payload_source(spark, data_dir)
+    root = job_path(spark, "landing-load", source)
+    landing.create_landing_table(spark, LANDING_TABLE, f"{root}/landing")
+    loaded = streams.run_landing_ingest(spark, source, root)
+    spark.catalog.refreshTable(LANDING_TABLE)
+    return loaded
 
 
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

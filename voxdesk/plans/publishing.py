@@ -1,9 +1,7 @@
 """Publishing chain: landing rows -> customer_feedback -> analysis -> outbox.
 
-Each step writes one table in full (overwrite) and the next step reads the
-written table back, as the tables would be shared between teams.  Output
-folders are given by the caller; the `(spark, data_dir)` jobs put them in a
-fresh folder under the session's shared checkpoint folder.
+Each step replaces one named table of the catalog in full, and the next step
+reads the rows written, as the tables would be shared between teams.
 """
 
 from __future__ import annotations
@@ -15,32 +13,32 @@ from voxdesk.operators.reports import outbox_rows, report_messages, review_chunk
 from voxdesk.operators.scoring import analyze_feedback, review_sentiment as score_reviews
 from voxdesk.operators import insights
 from voxdesk.schema import SCORE_FIELDS, extend_schema, table_columns
-from voxdesk.session import read_table, scratch_path
+from voxdesk.session import read_table, replace_table
 
 STAGE_VIEW = "stage_src_customer_feedback"
+PUBLISHED_TABLE = "customer_feedback"
+ANALYSIS_TABLE = "scored_feedback"
+OUTBOX_TABLE = "report_outbox"
 
 
-def publish_customer_feedback(raw: DataFrame, path: str, view_name: str = STAGE_VIEW) -> DataFrame:
+def publish_customer_feedback(raw: DataFrame, table: str = PUBLISHED_TABLE, view_name: str = STAGE_VIEW) -> DataFrame:
     """Stage the landing rows with their product metrics, expose the staged
-    rows as a view, and overwrite the customer_feedback table at `path`."""
+    rows as a view, and replace the published table by them."""
     staged = stage_feedback(raw)
     staged.createOrReplaceTempView(view_name)
-    staged.write.mode("overwrite").parquet(path)
-    return raw.sparkSession.read.parquet(path)
+    return replace_table(staged, table)
 
 
-def write_analysis(published: DataFrame, lexicon: DataFrame, path: str) -> DataFrame:
-    """Score the published rows and overwrite the analysis table in one write."""
-    analyze_feedback(published, lexicon).write.mode("overwrite").parquet(path)
-    return published.sparkSession.read.parquet(path)
+def write_analysis(published: DataFrame, lexicon: DataFrame, table: str = ANALYSIS_TABLE) -> DataFrame:
+    """Score the published rows and replace the analysis table in one write."""
+    return replace_table(analyze_feedback(published, lexicon), table)
 
 
-def write_outbox(analysis: DataFrame, path: str) -> DataFrame:
-    """Compose the four report messages and replace the outbox at `path` with
-    their ordered chunks.  Nothing is sent over the network."""
+def write_outbox(analysis: DataFrame, table: str = OUTBOX_TABLE) -> DataFrame:
+    """Compose the four report messages and replace the outbox by their
+    ordered chunks.  Nothing is sent over the network."""
     messages = report_messages(insights.report_input(analysis))
-    outbox_rows(messages).coalesce(1).write.mode("overwrite").parquet(path)
-    return analysis.sparkSession.read.parquet(path)
+    return replace_table(outbox_rows(messages).coalesce(1), table)
 
 
 # Jobs over a folder of tables -------------------------------------------------
@@ -53,20 +51,20 @@ def product_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_customer_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish customer_feedback from the landing table; returns the table."""
     raw = read_table(spark, data_dir, "feedback_log")
-    return publish_customer_feedback(raw, scratch_path(spark, "customer_feedback"))
+    return publish_customer_feedback(raw)
 
 
 def feedback_analysis_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish customer_feedback, then write and return the 42-column analysis."""
     published = build_customer_feedback(spark, data_dir)
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
-    return write_analysis(published, lexicon, scratch_path(spark, "customer_feedback_analysis"))
+    return write_analysis(published, lexicon)
 
 
 def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run scoring, then compose the reports and return the outbox rows."""
     analysis = feedback_analysis_scoring(spark, data_dir)
-    return write_outbox(analysis, scratch_path(spark, "outbox"))
+    return write_outbox(analysis)
 
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +123,6 @@ def staff_training_needs(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name and type of each column of the analysis table, derived
     from the published table's own schema plus the three score columns."""
-    published = build_customer_feedback(spark, data_dir)
-    target = extend_schema(published.schema, SCORE_FIELDS)
+    staged = stage_feedback(read_table(spark, data_dir, "feedback_log"))
+    target = extend_schema(staged.schema, SCORE_FIELDS)
     return spark.createDataFrame(table_columns(target), "position int, name string, type string")

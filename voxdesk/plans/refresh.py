@@ -69,7 +69,6 @@ def feedback_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
     landing.append_by_name(csv_files.csv_records(read_table(spark, data_dir, "feedback_csv_files"))
                            .select(*LANDING_COLUMNS), landing_path)
     raw = landing.read_landing(spark, landing_path)
-    published = publish_customer_feedback(raw, f"{root}/customer_feedback")
-    analysis = write_analysis(published, read_table(spark, data_dir, "sentiment_lexicon"),
-                              f"{root}/customer_feedback_analysis")
-    return write_outbox(analysis, f"{root}/outbox")
+    published = publish_customer_feedback(raw)
+    analysis = write_analysis(published, read_table(spark, data_dir, "sentiment_lexicon"))
+    return write_outbox(analysis)

@@ -108,15 +108,6 @@ MAIN_CHANNEL = "main"
 TRAINING_CHANNEL = "training"
 
 
-def ddl(columns: list[tuple[str, T.DataType, int | None]] = LANDING_FIELDS) -> str:
-    """Column list in SQL DDL form, with VARCHAR widths where declared."""
-    parts = []
-    for name, dtype, width in columns:
-        sql_type = f"VARCHAR({width})" if width else dtype.simpleString().upper()
-        parts.append(f"{name} {sql_type}")
-    return ", ".join(parts)
-
-
 def table_columns(schema: T.StructType) -> list[tuple[int, str, str]]:
     """(position, name, type) of each column, in ordinal order (1-based)."""
     return [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields, start=1)]

@@ -8,9 +8,11 @@ never a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings a feedback job wants on any cluster: adaptive execution with skew
 # splitting, UTC session time, and Arrow for the few pandas steps.
@@ -88,11 +90,54 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which the job `name` keeps its progress over `source`.
+
+    It is the same each time, so a job that was stopped goes on where it
+    stopped.  A single file that is written anew counts as another source."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    version = status.getModificationTime() if status.isFile() else 0
+    key = hashlib.sha256(f"{source}@{version}".encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/{name}-{key}"
+
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the catalog table `name` by the rows of `df`, which may read it.
+
+    The rows are written in full to a folder of their own in the warehouse;
+    then the table's location changes in one step.  If writing fails, the old
+    table stays as it is.  The version before stays in its folder, so frames
+    that read it remain readable.  Returns the new rows."""
+    spark = df.sparkSession
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_versions/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    new = spark.read.parquet(path)
+    point_table(spark, name, path, new.schema)
+    return new
+
+
+def point_table(spark: SparkSession, name: str, path: str, schema: StructType, options: str = "") -> None:
+    """Let the catalog table `name` show the Parquet files under `path`.
+
+    A table whose columns change is defined anew."""
+    known = spark.catalog.tableExists(name)
+    kinds = lambda fields: [(f.name, f.dataType) for f in fields]
+    if known and not options and kinds(spark.table(name).schema) == kinds(schema):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {options} LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table `name` of a data folder.
 
-    Every job starts here, so this also sets the session to UTC, in which the
-    tables' timestamps are stated."""
+    Every job over tables starts here, so this also sets the session to UTC,
+    in which the tables' timestamps are stated."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

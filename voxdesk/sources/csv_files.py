@@ -1,84 +1,92 @@
 """Exported CSV files stored as rows (file_id, file_path, encoding, written_at, content).
 
 Each file's bytes are decoded with the charset its row names (ISO-8859-1 when
-none is given) and parsed with Python's `csv` module inside `mapInPandas`:
-CSV quoting (doubled quotes, quoted commas and line breaks), CRLF line ends
-and a per-file header whose names may come in any order and case are what
-Spark's line-oriented `from_csv` cannot follow across a whole file.  The
-Python step only splits text into fields; typing, validation and the JSON
-export are Spark expressions.  Work is spread by file: one file is one unit,
-and files are spread over tasks.
+none is given) and split with column expressions, which follow CSV quoting
+(doubled quotes, quoted commas and line breaks), any line ends, and a header
+whose names may come in any order and case.  Work is spread by file.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxdesk.functions.binding import bind
 from voxdesk.schema import LANDING_COLUMNS, LANDING_FIELDS, LANDING_SCHEMA, LANDING_TYPES
 from voxdesk.session import spread
 from voxdesk.sources.payloads import typed_value
 
 DEFAULT_ENCODING = "ISO-8859-1"
 
-SPLIT_SCHEMA = (
-    "file_id long, file_path string, export_day string, header_ok boolean, header_fields int, "
-    "record_no int, n_fields int, fields map<string,string>"
-)
-
-_LANDING_SET = set(LANDING_COLUMNS)
-
-# The splitter runs in executor Python workers; ship its code with the task so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _split_file(file_id, file_path, export_day, encoding, content) -> list[dict]:
-    """Rows of one file: a marker row (record_no 0) and one row per record."""
-    charset = encoding or DEFAULT_ENCODING
-    if charset.replace("-", "").lower() == "utf8":
-        charset = "utf-8-sig"
-    try:
-        text = bytes(content).decode(charset)
-        rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=True) if r]
-    except (csv.Error, UnicodeDecodeError, LookupError) as exc:
-        raise ValueError(f"CSV file {file_path!r} (file_id {file_id}) does not parse: {exc}") from exc
-    header = [h.strip().lower() for h in rows[0]] if rows else []
-    header_ok = len(header) == len(LANDING_COLUMNS) and set(header) == _LANDING_SET
-    base = {"file_id": file_id, "file_path": file_path, "export_day": export_day,
-            "header_ok": header_ok, "header_fields": len(header)}
-    out = [dict(base, record_no=0, n_fields=None, fields=None)]
-    for i, rec in enumerate(rows[1:], start=1):
-        fields = {}
-        for name, value in zip(header, rec):
-            if name not in fields:
-                fields[name] = value if value != "" else None
-        out.append(dict(base, record_no=i, n_fields=len(rec), fields=fields))
-    return out
-
-
-def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for r in pdf.itertuples(index=False):
-            rows.extend(_split_file(r.file_id, r.file_path, r.export_day, r.encoding, r.content))
-        yield pd.DataFrame(rows, columns=["file_id", "file_path", "export_day", "header_ok", "header_fields",
-                                          "record_no", "n_fields", "fields"])
+# Characters that stand for line ends and commas between fields while a file is
+# split.  Unicode keeps them for such internal use; a text that holds them all
+# the same has them escaped first.
+RECORD_END, FIELD_END, ESCAPE = "\ufdd0", "\ufdd1", "\ufdd2"
+
+
+def _escaped(text: Column) -> Column:
+    for n, c in enumerate((ESCAPE, RECORD_END, FIELD_END)):
+        text = F.replace(text, F.lit(c), F.lit(f"{ESCAPE}{n}"))
+    return text
+
+
+def _field_text(field: Column) -> Column:
+    """A field without its quotes; null if empty."""
+    inside = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    value = F.when(F.startswith(field, F.lit('"')), inside).otherwise(field)
+    plain = value
+    for n, c in ((2, FIELD_END), (1, RECORD_END), (0, ESCAPE)):
+        plain = F.replace(plain, F.lit(f"{ESCAPE}{n}"), F.lit(c))
+    return F.nullif(F.when(F.contains(field, F.lit(ESCAPE)), plain).otherwise(value), F.lit(""))
+
+
+def _records(text: Column, name: Column) -> Column:
+    """The records of a file's text as arrays of raw fields.
+
+    Cut at its quotes, the text has what stands outside them in the pieces
+    0, 2, 4, ...: only there do line ends and commas separate anything."""
+
+    def marked(piece: Column, i: Column) -> Column:
+        ends = F.regexp_replace(piece, "\r\n|\r|\n", RECORD_END)
+        return F.when(i % 2 == 0, F.replace(ends, F.lit(","), F.lit(FIELD_END))).otherwise(piece)
+
+    def split(pieces: Column) -> Column:
+        lines = F.split(F.array_join(F.transform(pieces, marked), '"'), RECORD_END)
+        records = F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.split(line, FIELD_END))
+        broken = F.raise_error(F.concat(F.lit("CSV file does not parse, a quote is left open: "), name))
+        return F.when(F.size(pieces) % 2 == 1, records).otherwise(broken.cast("array<array<string>>"))
+
+    return bind(F.split(_escaped(text), '"'), split)
 
 
 def split_csv_files(files: DataFrame) -> DataFrame:
     """One marker row per file (record_no 0) and one row per CSV record with
-    its fields keyed by lower-cased header name (empty field = null)."""
-    src = spread(files).select("file_id", "file_path", F.date_format("written_at", "yyyy-MM-dd").alias("export_day"),
-                       "encoding", "content")
-    return src.mapInPandas(_split_batches, SPLIT_SCHEMA)
+    its fields keyed by lower-cased header name (empty field = null; of two
+    columns with one name the first counts)."""
+    charset = F.coalesce("encoding", F.lit(DEFAULT_ENCODING))
+    text = F.regexp_replace(F.call_function("decode", F.col("content"), charset), "^\ufeff", "")
+    landing = F.array(*(F.lit(c) for c in LANDING_COLUMNS))
+
+    def described(records: Column) -> Column:
+        header = F.coalesce(F.transform(F.get(records, 0), lambda h: F.lower(F.trim(F.coalesce(_field_text(h), F.lit(""))))),
+                            F.array().cast("array<string>"))
+        return F.struct(header.alias("header"), F.when(F.size(records) > 0, records).otherwise(
+            F.array(F.array().cast("array<string>"))).alias("records"))
+
+    parsed = spread(files).select(
+        "file_id", "file_path", F.date_format("written_at", "yyyy-MM-dd").alias("export_day"),
+        bind(_records(text, F.coalesce("file_path", F.lit("?"))), described).alias("file"))
+    header_ok = (F.size("file.header") == len(LANDING_COLUMNS)) & (F.size(F.array_intersect("file.header", landing)) == len(LANDING_COLUMNS))
+    # The header is record 0, which marks the file.
+    rows = parsed.select("file_id", "file_path", "export_day", header_ok.alias("header_ok"), F.size("file.header").alias("header_fields"),
+                         F.col("file.header").alias("header"), F.posexplode("file.records").alias("record_no", "values"))
+    named = F.filter(
+        F.transform("header", lambda h, i: F.struct(h.alias("key"), _field_text(F.get("values", i)).alias("value"), i.alias("i"))),
+        lambda e: (e["i"] < F.size("values")) & (F.array_position("header", e["key"]) == e["i"] + 1))
+    fields = F.map_from_entries(F.transform(named, lambda e: F.struct(e["key"], e["value"])))
+    is_record = F.col("record_no") > 0
+    return rows.select("file_id", "file_path", "export_day", "header_ok", "header_fields", "record_no",
+                       F.when(is_record, F.size("values")).alias("n_fields"), F.when(is_record, fields).alias("fields"))
 
 
 def typed_records(split: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -154,11 +162,12 @@ def read_csv(spark, path: str, schema=LANDING_SCHEMA, encoding: str = DEFAULT_EN
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
-    """Write headered CSV, quoting fields with commas, quotes, line breaks or
-    edge spaces; doubles keep full precision."""
+    """Write headered CSV with every field in quotes but nulls, so that commas,
+    quotes, line breaks and edge spaces are kept; doubles keep full precision."""
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("quoteAll", "true")
         .option("escape", '"')
         .option("quote", '"')
         .option("encoding", encoding)

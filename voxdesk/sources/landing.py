@@ -8,12 +8,11 @@ present twice, as in the source system.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxdesk.schema import LANDING_COLUMNS, LANDING_SCHEMA, LANDING_TYPES
+from voxdesk.session import point_table, replace_table
 from voxdesk.sources.payloads import ACCEPTED_RECORDS_SQL
 from pyspark import StorageLevel
 
@@ -85,27 +84,6 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(path)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Replace the table at `path` with the rows of `df` (which may read `path`).
-
-    The new rows are written in full to a sibling folder first; only then is
-    the old folder renamed aside and the new one renamed into place, so the
-    table is never seen half written.  On HDFS each rename is atomic.  The
-    previous version is kept beside the table; its path is returned."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    tag = uuid.uuid4().hex[:12]
-    staged, previous = f"{path}.__next-{tag}", f"{path}.__prev-{tag}"
-    df.write.mode("errorifexists").parquet(staged)
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    if fs.exists(target) and not fs.rename(target, jvm.org.apache.hadoop.fs.Path(previous)):
-        raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
-        raise RuntimeError(f"could not move the new rows into {path}")
-    return previous
-
-
 def normalize_columns(df: DataFrame, case: str = "upper") -> DataFrame:
     """Rename every column to upper or lower case (the source system stores
     names upper-cased; Spark resolves names case-insensitively either way)."""
@@ -142,10 +120,14 @@ def load_feedback_files(spark: SparkSession, path: str, landing_path: str) -> in
         rows.unpersist()
 
 
-def dedupe_landing_table(spark: SparkSession, path: str) -> DataFrame:
-    """Replace the landing table at `path` with its distinct rows (all 32
-    columns equal, nulls equal) and return the replaced table.  The
-    distinct rows are written in full before the folders are swapped."""
-    distinct = read_landing(spark, path).select(*LANDING_COLUMNS).distinct()
-    replace_table(spark, distinct, path)
-    return read_landing(spark, path)
+def create_landing_table(spark: SparkSession, name: str, path: str) -> None:
+    """Define the catalog table `name`, with the declared landing columns, over
+    all Parquet files under `path`."""
+    ensure_landing_table(spark, path)
+    point_table(spark, name, path, LANDING_SCHEMA, "OPTIONS (recursiveFileLookup 'true')")
+
+
+def dedupe_landing_table(spark: SparkSession, name: str) -> DataFrame:
+    """Replace the landing table `name` by its distinct rows (all 32 columns
+    equal, nulls equal) and return them."""
+    return replace_table(spark.table(name).select(*LANDING_COLUMNS).distinct(), name)

@@ -104,11 +104,14 @@ ACCEPTED_RECORDS_SQL = PAYLOAD_RECORDS_CTE + "SELECT {cols} FROM records WHERE a
 
 def typed_value(value: Column, dtype: T.DataType) -> Column:
     """Convert a JSON or CSV field's text to a landing type; text that is not
-    a valid value becomes null."""
+    a valid value becomes null.  Whole numbers may be written like 4.0."""
     if isinstance(dtype, T.StringType):
         return value
     if isinstance(dtype, T.DateType):
         return F.try_to_date(value, "yyyy-MM-dd")
+    if isinstance(dtype, T.IntegralType):
+        number = value.try_cast("double")
+        return F.coalesce(value.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
     return value.try_cast(dtype)
 
 
@@ -131,8 +134,11 @@ def with_body_status(payloads: DataFrame) -> DataFrame:
         )
         return F.struct(F.when(is_objects, parsed).alias("records"), reason.alias("reason"))
 
-    parsed = F.when(status == 200, F.from_json(F.col("body"), BODY_TYPE))
-    df = spread(payloads).withColumn("_status", bind(parsed, classify))
+    # In brackets, a body is one element; with anything after its end it is more, or no JSON.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.when(status == 200, F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{BODY_TYPE}>", strict))
+    only = bind(parsed, lambda bodies: F.when(F.size(bodies) == 1, F.get(bodies, 0)))
+    df = spread(payloads).withColumn("_status", bind(only, classify))
     return df.withColumns({"records": F.col("_status.records"), "reason": F.col("_status.reason")}).drop("_status")
 
 
