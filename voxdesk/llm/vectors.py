@@ -22,5 +22,7 @@ def stacked(column) -> np.ndarray:
 
 def directions(x: np.ndarray) -> np.ndarray:
     """The vectors at length one; scaled first, so that no square overflows."""
+    if not x.size:
+        return x
     x = x / np.abs(x).max(1, keepdims=True)
     return x / np.sqrt((x * x).sum(1, keepdims=True))

@@ -90,8 +90,10 @@ def span_keys(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(keys)
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     """The words of a string column; a null text counts as empty."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, buffer = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
