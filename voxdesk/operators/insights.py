@@ -168,9 +168,10 @@ def recent_complaint_counts(analysis: DataFrame, days: int = RECENT_DAYS) -> Dat
     """Resolved and unresolved complaints in the `days` days up to the newest
     feedback date: the date-bounded reading of the report's "recently
     resolved" line.  Labels are compared exactly, as in complaint_counts."""
-    newest = analysis.agg(F.max("feedback_date").alias("newest"))
-    in_window = analysis.join(F.broadcast(newest), F.col("feedback_date") > F.date_sub("newest", days))
-    return in_window.groupBy("newest").agg(
+    # Known first, the date can be pushed down to the scan.
+    newest = F.lit(analysis.agg(F.max("feedback_date")).first()[0]).cast("date")
+    in_window = analysis.where(F.col("feedback_date") > F.date_sub(newest, days))
+    return in_window.groupBy(newest.alias("newest")).agg(
         F.count_if(F.col("resolution_status") == "Resolved").alias("recently_resolved"),
         F.count_if(F.col("resolution_status") == "Unresolved").alias("recently_unresolved"),
     ).select(F.date_sub("newest", days - 1).alias("window_start"), F.col("newest").alias("window_end"),

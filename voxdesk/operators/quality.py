@@ -8,7 +8,6 @@ otherwise the join is left to the planner.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +60,11 @@ def landing_validation(raw: DataFrame, tree: DataFrame) -> DataFrame:
     )
 
 
-def split_valid(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows to `clean_path` and invalid ones to `quarantine_path`.
-
-    The checked rows are kept (spilling to disk) so the rules run once."""
-    kept = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept.where("is_valid").write.mode("overwrite").parquet(clean_path)
-        kept.where(~F.col("is_valid")).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        kept.unpersist()
+def write_checked(checked: DataFrame, path: str) -> DataFrame:
+    """Write valid rows to `path`/is_valid=true and the others, the quarantine,
+    to `path`/is_valid=false, in one pass; return all read back."""
+    checked.write.partitionBy("is_valid").parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path).select(*checked.columns)
 
 
 LANDING_VALIDATION_SQL = """

@@ -113,7 +113,9 @@ def fold_pieces(pieces: list[DataFrame]) -> DataFrame:
 
 def report_messages(report: DataFrame) -> DataFrame:
     """The four report messages: message_seq, channel, text."""
-    low = insights.low_feedback(report)
+    # The rankings have a few rows each; held as such, three tables share one scan.
+    held = lambda rows: report.sparkSession.createDataFrame(rows.collect(), rows.schema)
+    low = held(insights.low_feedback(report))
     worst = low.select("rank", "staff_email", "feedback_score")
     best = insights.best_performers(report)
     plan = low.select("rank", "staff_email", "feedback_score",

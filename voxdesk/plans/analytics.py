@@ -25,10 +25,8 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landing row; write valid rows to a clean table and the
     others, with their reasons, to a quarantine; return both read back."""
-    root = scratch_path(spark, "validation")
     checked = quality.landing_validation(_log(spark, data_dir), read_table(spark, data_dir, "category_tree"))
-    quality.split_valid(checked, f"{root}/clean", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/clean").unionByName(spark.read.parquet(f"{root}/quarantine"))
+    return quality.write_checked(checked, scratch_path(spark, "validation"))
 
 
 def duplicate_feedback_rows(spark: SparkSession, data_dir: str) -> DataFrame:

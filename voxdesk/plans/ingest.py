@@ -116,6 +116,8 @@ def payload_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per arrival day: volume, failures, empty and malformed
     bodies, redeliveries and records received."""
     status = payloads.with_body_status(read_table(spark, data_dir, "feedback_payloads"))
+    # Only the number of records goes through the window, not the bodies.
+    status = status.select("batch_id", "received_at", "http_status", "reason", F.size("records").alias("size"))
     first_seen = F.min("received_at").over(Window.partitionBy("batch_id"))
     status = status.withColumn("redelivered", F.col("received_at") > first_seen)
     ok = F.col("http_status") == 200
@@ -124,10 +126,10 @@ def payload_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("batch_id").alias("distinct_batches"),
         F.count_if(~ok | F.col("http_status").isNull()).alias("failed"),
-        F.count_if(ok & F.col("reason").isNull() & (F.size("records") == 0)).alias("empty"),
+        F.count_if(ok & F.col("reason").isNull() & (F.col("size") == 0)).alias("empty"),
         F.count_if(ok & (F.col("reason") == payloads.MALFORMED)).alias("malformed"),
         F.count_if(F.col("redelivered")).alias("redeliveries"),
-        F.coalesce(F.sum(F.when(counted, F.size("records"))), F.lit(0)).cast("long").alias("records"),
+        F.coalesce(F.sum(F.when(counted, F.col("size"))), F.lit(0)).cast("long").alias("records"),
     )
 
 
