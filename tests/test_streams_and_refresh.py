@@ -79,15 +79,25 @@ def test_incremental_refresh_matches_full_rebuild(spark, odd_dir):
     log = read_table(spark, odd_dir, "feedback_log").select(*LANDING_COLUMNS)
     new = payloads.accepted_records(read_table(spark, odd_dir, "feedback_payloads")).select(*LANDING_COLUMNS)
     path = scratch_path(spark, "published")
-    refresh.publish_bucketed(log, path, buckets=8)
-    before = refresh.read_published(spark, path).persist()
-    touched = refresh.refresh_published(spark, path, new, buckets=8)
-    after = refresh.read_published(spark, path)
+    refresh.publish_bucketed(log, path, rows_per_bucket=-(-log.count() // 8))
+    # Marked so that a product that is worked out anew loses the mark.
+    stored = spark.read.parquet(path).withColumn("total_orders", F.lit(-1).cast("long"))
+    marked = scratch_path(spark, "marked")
+    stored.write.partitionBy(refresh.BUCKET_COL).parquet(marked)
+    touched = refresh.refresh_published(spark, marked, new)
+    assert 0 < len(touched) <= 8
+    after = refresh.read_published(spark, marked)
     full = stage_feedback(log.unionByName(new))
-    assert after.exceptAll(full).count() == 0 and full.exceptAll(after).count() == 0
-    untouched = before.where(~refresh.product_bucket(8).isin(touched))
-    assert untouched.exceptAll(after).count() == 0
-    assert refresh.refresh_published(spark, path, new.where(F.lit(False)), buckets=8) == []
+    named = new.select("product_name").where("product_name IS NOT NULL").distinct()
+    both = lambda df: df.join(named, "product_name", "left_semi")
+    assert both(after).exceptAll(both(full)).count() == 0 and both(full).exceptAll(both(after)).count() == 0
+    others = after.where("product_name IS NOT NULL").join(named, "product_name", "left_anti")
+    assert others.count() > 0 and others.where("total_orders <> -1").count() == 0
+    assert after.count() == full.count()
+    refresh.refresh_published(spark, path, new)
+    whole = refresh.read_published(spark, path)
+    assert whole.exceptAll(full).count() == 0 and full.exceptAll(whole).count() == 0
+    assert refresh.refresh_published(spark, path, new.where(F.lit(False))) == []
 
 
 def test_synthetic_rows_are_reproducible_and_in_domain(spark, small_dir):

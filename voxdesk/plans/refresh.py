@@ -1,11 +1,11 @@
 """Incremental refresh of customer_feedback and the whole feedback chain.
 
 The published table is stored partitioned by a product bucket, a hash of
-product_name.  New landing rows touch a bounded set of buckets; a refresh
-reads only those buckets (partition pruning), recomputes the metrics of
-their products over old and new rows, and overwrites only those bucket
-folders (dynamic partition overwrite).  Buckets without new rows are not
-read or written, so their rows keep their metric values unchanged.
+product_name; the number of buckets follows from the table's size.  A refresh
+reads only the buckets of the products that new rows name (partition pruning)
+and recomputes the metrics of those products alone; the other products' rows
+in these buckets are written back as they were.  Only those bucket folders are
+replaced (dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -14,25 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxdesk.operators.products import attach_product_metrics, product_metrics
+from voxdesk.operators.quality import small
 from voxdesk.plans.publishing import publish_customer_feedback, write_analysis, write_outbox
 from voxdesk.schema import LANDING_COLUMNS, PUBLISHED_COLUMNS
 from voxdesk.session import read_table, scratch_path
 from voxdesk.sources import csv_files, landing, payloads
 
-BUCKETS = 64
+ROWS_PER_BUCKET = 5_000_000
+ROWS_PER_FILE = 1_000_000
 BUCKET_COL = "product_bucket"
 
 
-def product_bucket(buckets: int = BUCKETS):
-    """Bucket of a row's product_name; all rows of one product share it."""
-    return F.pmod(F.xxhash64("product_name"), F.lit(buckets)).cast("int")
+def product_bucket(buckets: int):
+    """Bucket of a row's product_name, as "number/buckets"; all rows of one
+    product share it."""
+    return F.concat(F.pmod(F.xxhash64("product_name"), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
 
 
-def publish_bucketed(raw: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write customer_feedback in full, partitioned by product bucket."""
+def _write(rows: DataFrame, path: str) -> None:
+    """Replace the buckets in `rows`.  A bucket with a frequent product is dealt
+    to several tasks and files."""
+    (rows.hint("rebalance", BUCKET_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(BUCKET_COL).parquet(path))
+
+
+def publish_bucketed(raw: DataFrame, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+    """Write customer_feedback in full to the new folder `path`, by product bucket."""
     raw = raw.select(*LANDING_COLUMNS)
-    staged = attach_product_metrics(raw, product_metrics(raw))
-    staged.withColumn(BUCKET_COL, product_bucket(buckets)).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+    buckets = max(1, -(-raw.count() // rows_per_bucket))
+    _write(attach_product_metrics(raw, product_metrics(raw)).withColumn(BUCKET_COL, product_bucket(buckets)), path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -40,23 +50,30 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*PUBLISHED_COLUMNS)
 
 
-def refresh_published(spark: SparkSession, path: str, new_rows: DataFrame, buckets: int = BUCKETS) -> list[int]:
+def refresh_published(spark: SparkSession, path: str, new_rows: DataFrame) -> list[str]:
     """Merge new landing rows into the bucketed table at `path`.
 
-    Returns the rewritten bucket numbers (empty when there were no new rows)."""
-    new_rows = new_rows.select(*LANDING_COLUMNS).withColumn(BUCKET_COL, product_bucket(buckets))
-    # At most `buckets` values, so the list of touched buckets is bounded.
+    Returns the rewritten buckets (none when there were no new rows)."""
+    stored = spark.read.parquet(path)
+    some = stored.select(BUCKET_COL).first()
+    buckets = int(some[0].rpartition("-")[2]) if some else 1
+    # Written once: deriving the new rows may mean parsing them.
+    arrived = scratch_path(spark, "new-rows")
+    new_rows.select(*LANDING_COLUMNS).withColumn(BUCKET_COL, product_bucket(buckets)).write.parquet(arrived)
+    new_rows = spark.read.parquet(arrived)
+    # The list is no longer than the number of buckets.
     touched = sorted(r[0] for r in new_rows.select(BUCKET_COL).distinct().collect())
     if not touched:
         return []
-    old = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched)).select(*LANDING_COLUMNS, BUCKET_COL)
-    rows = old.unionByName(new_rows)
-    landing_rows = rows.select(*LANDING_COLUMNS)
-    rebuilt = attach_product_metrics(landing_rows, product_metrics(landing_rows))
-    # Materialise before writing: the write replaces folders this plan reads.
-    rebuilt = rebuilt.withColumn(BUCKET_COL, product_bucket(buckets)).checkpoint(eager=True)
-    (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(path))
+    old = stored.where(F.col(BUCKET_COL).isin(touched))
+    named = small(new_rows.select(F.col("product_name").alias("_named")).distinct())
+    same = F.col("product_name").eqNullSafe(F.col("_named"))
+    changed = old.join(named, same, "left_semi").select(*LANDING_COLUMNS).unionByName(new_rows.select(*LANDING_COLUMNS))
+    rebuilt = attach_product_metrics(changed, product_metrics(changed)).withColumn(BUCKET_COL, product_bucket(buckets))
+    # Written aside first: the last write replaces folders that this plan reads.
+    aside = scratch_path(spark, "refreshed")
+    rebuilt.unionByName(old.join(named, same, "left_anti").select(*rebuilt.columns)).write.parquet(aside)
+    _write(spark.read.parquet(aside), path)
     return touched
 
 

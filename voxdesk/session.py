@@ -64,19 +64,24 @@ def build_session(master: str = "local[*]", app_name: str = "voxdesk", shuffle_p
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
-    This is the folder that spark.checkpoint.dir names (or the SparkContext's
-    checkpoint directory).  Where neither is set, a folder in the warehouse
-    directory serves, which executors share too."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext._jsc.sc().getCheckpointDir()
-        d = d.get() if d.isDefined() else None
-    if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    This is the folder that spark.checkpoint.dir names, or else the
+    SparkContext's checkpoint directory.  Where neither is set, a folder in the
+    warehouse directory serves, which executors share too."""
+    context = spark.sparkContext._jsc.sc().getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or (context.get() if context.isDefined() else None)
+    d = d or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if context.isEmpty():
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """What jobs rely on: times in UTC, as the tables state them, and a folder
+    for checkpoints."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    checkpoint_dir(spark)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or set `fallback` when none is set."""
     if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
@@ -134,11 +139,9 @@ def point_table(spark: SparkSession, name: str, path: str, schema: StructType, o
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Read one Parquet table `name` of a data folder.
-
-    Every job over tables starts here, so this also sets the session to UTC,
-    in which the tables' timestamps are stated."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Read one Parquet table `name` of a data folder.  Every job over tables
+    starts here, so this also prepares the session."""
+    prepare_session(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
