@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from voxdesk.functions.text import normal_key
 
-# Relative standard deviations of the HyperLogLog++ sketches: allowed errors
-# of 5% and 3% are five to six standard deviations away.
-CUSTOMER_RSD = 0.01
+# The customer sketch has 2**14 registers, a relative standard deviation of
+# 0.8%; that of the order sketch is 0.5%.  Allowed errors of 5% and 3% are six
+# standard deviations away.
+CUSTOMER_SKETCH_BITS = 14
 ORDER_RSD = 0.005
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000  # rank error at most rows / accuracy
@@ -27,11 +28,14 @@ GROUP BY 1 HAVING count(*) >= 0.01e0 * (SELECT count(*) FROM feedback_log WHERE
 """
 
 
-def approx_unique_customers(raw: DataFrame, rsd: float = CUSTOMER_RSD) -> DataFrame:
-    """Per product name: exact rows and estimated distinct customer emails."""
+def approx_unique_customers(raw: DataFrame, bits: int = CUSTOMER_SKETCH_BITS) -> DataFrame:
+    """Per product name: exact rows and estimated distinct customer emails.
+
+    Most product names are rare; their sketches hold a few values each and
+    only grow with the customers they meet."""
     return raw.groupBy("product_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("customer_email", rsd).alias("approx_customers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_email", bits)), F.lit(0)).cast("long").alias("approx_customers"),
     )
 
 
