@@ -31,8 +31,8 @@ STATES = 12
 FREQUENT_WORDS = 511
 ENDINGS = 1536
 PASSES = 3
-# Words whose counts every task gets with its code (16 bytes each); the counts
-# of all others are joined.
+# At most this many words' counts go to every task with its code (16 bytes
+# each); the counts of all others are joined.
 SHIPPED_WORDS = 200_000
 # Bounds of the texts from which the starting values come.
 SEED_TEXTS, SEED_LENGTH, SEED_PASSES = 400, 20_000, 12
@@ -116,6 +116,22 @@ def count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("key").agg(F.max("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int):
+    """At most `most` of the most frequent words, as pandas, by falling count.
+
+    Counts are grouped by size first, an eighth of a doubling at a time, and
+    only the groups that fit in full are fetched: no task sends more."""
+    size = F.floor(8 * F.log2(F.col("n").cast("double")))
+    least, taken = None, 0
+    for r in sorted(counts.groupBy(size.alias("size")).count().collect(), key=lambda r: -r["size"]):
+        taken += r["count"]
+        if taken > most:
+            break
+        least = r["size"]
+    found = counts.where(F.lit(False) if least is None else size >= least).toPandas()
+    return found.sort_values(["n", "key"], ascending=[False, True], ignore_index=True)
+
+
 def expected_counts(model: Model, sequence: np.ndarray, bounds: np.ndarray) -> Model:
     """Baum-Welch expectations summed over the stretches of all texts."""
     total = Model(*(np.zeros_like(x, np.float64) for x in (model.start, model.resume, model.move, model.emit)))
@@ -217,7 +233,7 @@ def score_texts(docs: DataFrame, held_out: str, doc_id: str = "doc_id", text: st
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     train_tokens = sum(r["n"] for r in by_ending)
     room = train_tokens + sum(r["words"] for r in by_ending) + 1
-    shipped = counts.where(F.col("key") != int(END)).orderBy(F.desc("n"), "key").limit(SHIPPED_WORDS).toPandas()
+    shipped = most_frequent(counts.where(F.col("key") != int(END)), SHIPPED_WORDS)
     ends = sum(r["n"] for r in by_ending if r["ending"] < 0)
 
     top = shipped.head(FREQUENT_WORDS).sort_values("key")
@@ -258,7 +274,7 @@ def score_texts(docs: DataFrame, held_out: str, doc_id: str = "doc_id", text: st
             lists = np.searchsorted(rest, words.bounds)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + texts)), batch.column(1), batch.column(2), pa.array(np.diff(bounds)),
-                 pa.array(np.bincount(owners[known], minlength=texts)), pa.array(sums), pa.array(gain),
+                 pa.array(np.bincount(owners[known], minlength=texts)), pa.array(sums.astype(float)), pa.array(gain),
                  pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(own[rest]))],
                 names=["row", "doc_id", "held_out", "n_tokens", "n_known", "sum", "gain", "rest"])
             row += texts
