@@ -23,9 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps (Kiveris et al., 2014), which
     hang neighbours onto ever smaller nodes until only stars are left; every
     step keeps at most as many links as there were.  The links are written
-    after each round, so that a lost executor costs one round."""
+    after each round, so that a lost executor costs one round; call this within
+    `temporary_tables` and write its result there, or the links stay."""
     directed = lambda d: d.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = materialize(directed(links), "links")
+    edges = materialize(directed(links), "links", keep=False)
     state = lambda d: tuple(d.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
     before = state(edges)
     while before[0]:
@@ -36,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         star = large.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = materialize(directed(star.select("e.*")), "links")
+        edges = materialize(directed(star.select("e.*")), "links", keep=False)
         after = state(edges)
         if after == before:
             break

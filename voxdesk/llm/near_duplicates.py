@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxdesk.llm.graphs import connected_components, pair_tiles, small, smallest_reachable
-from voxdesk.llm.storage import materialize
+from voxdesk.llm.storage import materialize, temporary_tables
 from voxdesk.llm.words import Words, mix, span_keys, split_words
 
 SHINGLE_WORDS = 5
@@ -121,13 +121,13 @@ def of_nodes(nodes: DataFrame, described: DataFrame, *columns: str) -> DataFrame
     """node and `columns` of the texts in `nodes`; one of a text's copies speaks for it."""
     wanted = nodes.count()
     rows = described.select("node", "row").join(small(nodes, wanted, 8), "node").groupBy("node").agg(F.min("row").alias("row"))
-    rows = materialize(rows, "speakers")
-    return materialize(described.select("row", *columns).join(small(rows, wanted, 16), "row").select("node", *columns), "spoken")
+    rows = materialize(rows, "speakers", keep=False)
+    return materialize(described.select("row", *columns).join(small(rows, wanted, 16), "row").select("node", *columns), "spoken", keep=False)
 
 
 def verified(pairs: DataFrame, described: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs (a, b) of nodes whose shingles have the similarity."""
-    pairs = materialize(pairs.distinct(), "pairs")
+    pairs = materialize(pairs.distinct(), "pairs", keep=False)
     sets = of_nodes(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), described, "shingles")
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -167,21 +167,21 @@ def group_texts(described: DataFrame, similarity: float) -> DataFrame:
     """node and root for all texts that have a near-duplicate with other words."""
     members = described.where("node IS NOT NULL").select("node", F.explode("bands").alias("bucket"))
     buckets = materialize(members.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last"))
-                          .where("b < last").drop("last"), "buckets")
-    shared = materialize(members.join(small(buckets, buckets.count(), 16), "bucket").distinct(), "bucket-members")
-    links = materialize(verified(shared.where("node <> b").select(F.col("node").alias("a"), "b"), described, similarity), "near-links")
+                          .where("b < last").drop("last"), "buckets", keep=False)
+    shared = materialize(members.join(small(buckets, buckets.count(), 16), "bucket").distinct(), "bucket-members", keep=False)
+    links = materialize(verified(shared.where("node <> b").select(F.col("node").alias("a"), "b"), described, similarity), "near-links", keep=False)
     roots = connected_components(links)
 
     grouped = shared.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    grouped = materialize(grouped, "grouped-members")
+    grouped = materialize(grouped, "grouped-members", keep=False)
     # Buckets of two texts have been compared in full.
     open_buckets = (grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
                     .where("low < high AND n > 2").select("bucket"))
-    rest = materialize(grouped.join(open_buckets, "bucket"), "open-members")
+    rest = materialize(grouped.join(open_buckets, "bucket"), "open-members", keep=False)
     texts = of_nodes(rest.select("node").distinct(), described, "shingles")
     more = (pair_tiles(rest.join(texts, "node"), "bucket", "node", TILE_ROWS).groupBy("bucket", "tile_a", "tile_b")
             .applyInPandas(lambda members: links_between_groups(members, similarity), "a bigint, b bigint"))
-    return connected_components(links.unionByName(more))
+    return materialize(connected_components(links.unionByName(more)), "text-groups", keep=False)
 
 
 def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -194,16 +194,24 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     in their groups.  Repeated rows and ids form groups like other copies, of
     which one row stays.  Ids may be null; they come last.  An empty table
     gives an empty result."""
-    described = materialize(describe(docs, text), "described-texts")
-    roots = materialize(group_texts(described.drop("document"), similarity), "text-groups")
-    own = F.col(f"document.`{doc_id}`")
-    rows = described.select("row", "node", own.alias("id")).join(small(roots, roots.count(), 16), "node", "left")
-    # Texts without words get a group of their own by their row.
-    rows = materialize(rows.select("row", "id", F.coalesce("root", "node").alias("root"),
-                                   F.when(F.col("node").isNull(), F.col("row")).alias("alone")), "document-groups")
-    first = rows.groupBy("root", "alone").agg(
-        F.min(F.struct(F.col("id").isNull().alias("none"), F.col("id").alias("group_id"), F.col("row").alias("keeper"))).alias("first"))
-    placed = (rows.join(first.select(F.col("root").alias("_root"), F.col("alone").alias("_alone"), "first.group_id", "first.keeper"),
-                        F.col("root").eqNullSafe(F.col("_root")) & F.col("alone").eqNullSafe(F.col("_alone")))
-              .select("row", "group_id", (F.col("row") == F.col("keeper")).alias("kept")))
-    return described.select("row", "document").join(placed, "row").select("document", "group_id", "kept")
+    spark = docs.sparkSession
+    with temporary_tables(spark):
+        described = materialize(describe(docs, text), "described-texts", keep=False)
+        placed = place_texts(described, doc_id, similarity)
+        return materialize(described.select("row", "document").join(placed, "row").select("document", "group_id", "kept"), "near-duplicates")
+
+
+def place_texts(described: DataFrame, doc_id: str, similarity: float) -> DataFrame:
+    """row, group_id and kept for every document."""
+    with temporary_tables(described.sparkSession):
+        roots = group_texts(described.drop("document"), similarity)
+        own = F.col(f"document.`{doc_id}`")
+        rows = described.select("row", "node", own.alias("id")).join(small(roots, roots.count(), 16), "node", "left")
+        # Texts without words get a group of their own by their row.
+        rows = materialize(rows.select("row", "id", F.coalesce("root", "node").alias("root"),
+                                       F.when(F.col("node").isNull(), F.col("row")).alias("alone")), "document-groups", keep=False)
+        first = rows.groupBy("root", "alone").agg(
+            F.min(F.struct(F.col("id").isNull().alias("none"), F.col("id").alias("group_id"), F.col("row").alias("keeper"))).alias("first"))
+        first = first.select(F.col("root").alias("_root"), F.col("alone").alias("_alone"), "first.group_id", "first.keeper")
+        placed = rows.join(first, F.col("root").eqNullSafe(F.col("_root")) & F.col("alone").eqNullSafe(F.col("_alone")))
+        return materialize(placed.select("row", "group_id", (F.col("row") == F.col("keeper")).alias("kept")), "placed-documents")

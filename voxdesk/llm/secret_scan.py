@@ -184,8 +184,11 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     document, the row itself.  A null or empty text
     has none.  Every row is judged by itself, repeated or not; other columns
     are ignored, and an empty table gives an empty result."""
-    found = materialize(find_spans(docs, doc_id, text, whole_rows), "secret-spans")
+    found = materialize(find_spans(docs, doc_id, text), "secret-spans")
     limit = discovery_limit(found, false_share)
+    if whole_rows:
+        # Looking twice costs less than keeping a copy of all texts.
+        found = find_spans(docs, doc_id, text, whole_rows)
     accepted = F.filter("candidates", lambda c: c["test"]["passes"] & (c["test"]["chance"] <= limit))
     more = F.transform(accepted, lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), F.lit(RANDOM.kind).alias("kind")))
     kinds = F.array(*(F.lit(f.kind) for f in FORMS), F.lit(RANDOM.kind))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxdesk.session import scratch_path
@@ -11,16 +14,36 @@ ROWS_PER_BLOCK = 500_000
 LEAST_BLOCKS = 64
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+_temporary: list[str] = []
+
+
+def materialize(df: DataFrame, name: str, keep: bool = True) -> DataFrame:
     """Write `df` as Parquet in the shared checkpoint folder and read it back.
 
     Cuts the lineage: what follows survives lost executors without running
-    the steps before it again, and reads the same rows each time."""
+    the steps before it again, and reads the same rows each time.  Without
+    `keep`, the table goes with the `temporary_tables` around the call."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    if not keep:
+        _temporary.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete the tables that were written inside without `keep`.
+    Results that leave must not read them."""
+    before = len(_temporary)
+    try:
+        yield
+    finally:
+        for path in _temporary[before:]:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        del _temporary[before:]
+
+
 def remainder_of_id(doc_id: Column | str, divisor: int) -> Column:
     """crc32 of the id as text, modulo `divisor`; a null id counts as empty text."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
