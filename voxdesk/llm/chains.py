@@ -3,10 +3,12 @@ chain conditional random fields (Lafferty, McCallum and Pereira, 2001)."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,19 +133,32 @@ def fit_field(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, labe
 def hashed(*keys: np.ndarray) -> np.ndarray:
     """Feature numbers of several keys per word; each kind of key counts apart."""
     odd = np.uint64(0xD6E8FEB86659FD93)
-    columns = [((k + np.uint64(i + 1)) * odd) >> np.uint64(64 - FEATURE_BITS) for i, k in enumerate(keys)]
-    return np.stack(columns, 1).astype(np.int32)
+    return np.stack([(((k + np.uint64(i + 1)) * odd) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for i, k in enumerate(keys)], 1)
 
 
-def labelled_sample(rows: DataFrame, per_label: int, longest: int):
-    """At most `per_label` different texts of each label, none longer than
-    `longest` characters, as pandas.  `rows` has text and label; which texts
-    are taken depends on their hash alone, and copies count once."""
-    rows = rows.where(F.col("label").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= longest))
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    spot = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000.0
+def thinned(rows: DataFrame, key: str, per_label: int) -> DataFrame:
+    """About `per_label` rows of each `label`, chosen by the hash of `key`; all
+    where there are fewer."""
+    spot = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000.0
     keep = F.lit(False)
-    for label, count in sizes.items():
-        keep |= (F.col("label") == F.lit(label)) & (spot < 1.2 * per_label / count)
-    few = rows.where(keep).groupBy("text").agg(F.max("label").alias("label")).limit(2 * per_label * max(1, len(sizes))).toPandas()
-    return few.sort_values(["label", "text"]).groupby("label").head(per_label).reset_index(drop=True)
+    for r in rows.where(F.col("label").isNotNull()).groupBy("label").count().collect():
+        keep |= (F.col("label") == F.lit(r["label"])) & (spot < per_label / r["count"])
+    return rows.where(keep)
+
+
+def fit_on_sample(rows: DataFrame, per_label: int, longest: int, fit):
+    """What `fit` makes of at most `per_label` different texts of each label.
+
+    `rows` has text and label; texts longer than `longest` characters are left
+    out, and copies count once.  The sample goes to one task, which calls `fit`
+    with it as pandas and returns the model; the driver holds no text."""
+    rows = rows.where(F.col("text").isNotNull() & (F.length("text") <= longest))
+    few = thinned(rows, "text", int(1.2 * per_label)).groupBy("text").agg(F.max("label").alias("label"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat(list(batches) or [pd.DataFrame({"text": [], "label": []})])
+        sample = sample.sort_values(["label", "text"]).groupby("label").head(per_label).reset_index(drop=True)
+        yield pd.DataFrame({"model": [pickle.dumps(fit(sample))]})
+
+    made = few.repartition(1).mapInPandas(run, "model binary").first()
+    return pickle.loads(made["model"]) if made else fit(pd.DataFrame({"text": [], "label": []}))

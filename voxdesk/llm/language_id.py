@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
-from voxdesk.llm.chains import fit_field, hashed, labelled_sample
+from voxdesk.llm.chains import ChainField, fit_field, fit_on_sample, hashed
 from voxdesk.llm.words import Words, beginning_keys, ending_keys, middle_keys, split_words
 
 UNDETERMINED = "und"
@@ -30,6 +31,14 @@ def spelling(words: Words) -> np.ndarray:
                   beginning_keys(words, 3), middle_keys(words, 3))
 
 
+def learn(sample: pd.DataFrame) -> tuple[list[str], ChainField]:
+    """The languages by name, and the field that tells them apart."""
+    names = sorted(sample["label"].unique())
+    words = split_words(pa.array(sample["text"], pa.string()))
+    labels = np.repeat(np.searchsorted(names, sample["label"]) if names else np.zeros(0, int), words.counts)
+    return names, fit_field(spelling(words), labels, words.bounds, max(1, len(names)))
+
+
 def identify_languages(docs: DataFrame, learn_from: str, language: str = "lang", doc_id: str = "doc_id",
                        text: str = "text", per_word: bool = False, whole_rows: bool = False) -> DataFrame:
     """Predict the language of every whole text.
@@ -47,12 +56,9 @@ def identify_languages(docs: DataFrame, learn_from: str, language: str = "lang",
     rows = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id"), F.col(learn_from).alias(learn_from),
                        F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("has_letters"),
                        *([F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")] if whole_rows else []))
-    sample = labelled_sample(docs.where(F.col(learn_from)).select(F.col(text).alias("text"), F.col(language).alias("label")),
-                             TEXTS_PER_LANGUAGE, LONGEST)
-    names = sorted(sample["label"].unique())
-    words = split_words(pa.array(sample["text"], pa.string()))
-    labels = np.repeat(np.searchsorted(names, sample["label"]) if names else np.zeros(0, int), words.counts)
-    field = docs.sparkSession.sparkContext.broadcast(fit_field(spelling(words), labels, words.bounds, max(1, len(names))))
+    names, field = fit_on_sample(docs.where(F.col(learn_from)).select(F.col(text).alias("text"), F.col(language).alias("label")),
+                                 TEXTS_PER_LANGUAGE, LONGEST, learn)
+    field = docs.sparkSession.sparkContext.broadcast(field)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, TEXTS_AT_A_TIME) for b in batches for i in range(0, len(b), TEXTS_AT_A_TIME)):

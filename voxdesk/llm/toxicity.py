@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
-from voxdesk.llm.chains import fit_field, hashed, labelled_sample
+from voxdesk.llm.chains import ChainField, fit_field, fit_on_sample, hashed, thinned
 from voxdesk.llm.words import Words, beginning_keys, ending_keys, split_words
 
 # Texts to learn from: so many toxic and so many clean ones, none longer than this.
@@ -45,7 +46,7 @@ def mark_words(words: Words, toxic: np.ndarray) -> np.ndarray:
         inside = np.bincount(once[bad] // max(len(toxic), 1), minlength=len(kinds))
         outside = np.bincount(once[~bad] // max(len(toxic), 1), minlength=len(kinds))
         ratio = inside / max(toxic.sum(), 1) / ((outside + 0.1) / max((~toxic).sum(), 1))
-        surprise = inside * np.log(len(toxic) / max(toxic.sum(), 1))
+        surprise = inside * np.log(max(len(toxic), 1) / max(toxic.sum(), 1))
         marked |= ((surprise >= np.log(max(len(kinds), 1) / BY_CHANCE)) & (ratio >= LEAST_RATIO))[kind]
     return (marked & by_word).astype(int)
 
@@ -53,7 +54,7 @@ def mark_words(words: Words, toxic: np.ndarray) -> np.ndarray:
 def evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
     """Per text: log odds of its most toxic word, and log of the expected number."""
     texts = len(words.bounds) - 1
-    most, expected = np.full(texts, 1e-6), np.bincount(words.owners, toxic, texts)
+    most, expected = np.full(texts, 1e-6), np.bincount(words.owners, toxic, texts).astype(float)
     np.maximum.at(most, words.owners, toxic)
     most = most.clip(1e-6, 1 - 1e-6)
     return np.stack([np.log(most / (1 - most)), np.log(expected + 1e-3)], 1)
@@ -69,6 +70,31 @@ def fit_scale(signs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
+def learn(sample: pd.DataFrame) -> tuple[ChainField, np.ndarray, bool]:
+    """The field, the scale of its evidence, and whether there was anything to learn.
+
+    The scale is fitted to texts that the field did not see: each half of the
+    sample is judged by a field learned from the other half."""
+
+    def described(texts: pd.DataFrame) -> tuple[Words, np.ndarray, np.ndarray]:
+        words = split_words(pa.array(texts["text"], pa.string()))
+        return words, spelling(words), texts["label"].to_numpy(dtype=int) == 1
+
+    def fitted(words: Words, features: np.ndarray, toxic: np.ndarray) -> ChainField:
+        return fit_field(features, mark_words(words, toxic), words.bounds, 2)
+
+    def scale() -> tuple[np.ndarray, bool]:
+        halves = [described(sample[part::2]) for part in (0, 1)]
+        signs = [evidence(words, fitted(*other).posteriors(features, words.bounds)[:, 1])
+                 for (words, features, _), other in zip(halves, reversed(halves))]
+        labels = np.concatenate([toxic for _, _, toxic in halves])
+        return fit_scale(np.concatenate(signs), labels), bool(labels.any() and not labels.all())
+
+    sample = sample.sample(frac=1.0, random_state=1)
+    found = scale()  # the halves are let go before the whole sample is described
+    return fitted(*described(sample)), *found
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str = "text",
                    label: str = "toxic", spans: bool = False, whole_rows: bool = False) -> DataFrame:
     """Score every whole text for toxicity, from 0 to 1.
@@ -87,18 +113,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: str, doc_id:
     rows = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id"), F.col(learn_from).alias(learn_from),
                        *([F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")] if whole_rows else []))
     known = (labels.where(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).alias("label")))
-    sample = labelled_sample(rows.where(F.col(learn_from)).join(known, F.col("doc_id") == F.col("_id")).select("text", "label"),
-                             TEXTS_PER_LABEL, LONGEST)
-    words = split_words(pa.array(sample["text"], pa.string()))
-    toxic = sample["label"].to_numpy(dtype=int) == 1
-    usable = bool(toxic.any() and not toxic.all())
-    features = spelling(words)
-    field = fit_field(features, mark_words(words, toxic), words.bounds, 2)
-    scale = fit_scale(evidence(words, field.posteriors(features, words.bounds)[:, 1]), toxic)
-    model = docs.sparkSession.sparkContext.broadcast((field, scale))
+    # Labels are thinned before they meet the texts, to a number that the sample's size bounds.
+    few = F.broadcast(thinned(known, "_id", 2 * TEXTS_PER_LABEL))
+    labelled = rows.where(F.col(learn_from)).join(few, F.col("doc_id") == F.col("_id")).select("text", "label")
+    model = docs.sparkSession.sparkContext.broadcast(fit_on_sample(labelled, TEXTS_PER_LABEL, LONGEST, learn))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field, scale = model.value
+        field, scale, usable = model.value
         for batch in (b.slice(i, TEXTS_AT_A_TIME) for b in batches for i in range(0, len(b), TEXTS_AT_A_TIME)):
             words = split_words(batch.column(0))
             found = field.posteriors(spelling(words), words.bounds)[:, 1]
