@@ -23,7 +23,7 @@ from voxdesk.llm.words import Words, beginning_keys, ending_keys, middle_keys, s
 UNDETERMINED = "und"
 # Texts to learn from: so many of each language, none longer than this.
 TEXTS_PER_LANGUAGE, LONGEST = 1_200, 20_000
-TEXTS_AT_A_TIME = 2_000
+TEXTS_AT_A_TIME = 1_000
 
 
 def spelling(words: Words) -> np.ndarray:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Encoded words and open arcs that one worker process remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def byte_symbols() -> dict[int, str]:

@@ -23,7 +23,7 @@ from voxdesk.llm.words import Words, beginning_keys, ending_keys, split_words
 
 # Texts to learn from: so many toxic and so many clean ones, none longer than this.
 TEXTS_PER_LABEL, LONGEST = 4_000, 20_000
-TEXTS_AT_A_TIME = 2_000
+TEXTS_AT_A_TIME = 1_000
 # A word marks toxicity if its share of the toxic texts is this many times its
 # share of the clean ones, and so many toxic texts hold it that chance would
 # bring about fewer than this many such words among all.
