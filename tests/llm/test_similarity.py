@@ -53,6 +53,15 @@ def test_groups_equal_pairwise_comparison(spark):
     assert found == components(sets, close)
 
 
+def test_a_repeated_passage_does_not_hide_a_near_duplicate(spark):
+    rows = []
+    for pair in range(30):
+        page, passage = prose(304, 1000 + pair), prose(56, 2000 + pair)
+        rows += [(2 * pair, page), (2 * pair + 1, " ".join([page] + [passage] * 30))]
+    found = find_near_duplicates(documents(spark, rows)).select("document.doc_id", "group_id").collect()
+    assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i in range(60)}
+
+
 def test_one_of_each_group_stays(spark):
     docs = awkward(spark)
     found = find_near_duplicates(docs)

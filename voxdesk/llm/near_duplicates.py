@@ -6,7 +6,8 @@ register keeps the shingle that came first.  Arrivals stop as soon as none can
 come first any more.  Two texts agree in a register with the probability that
 is their probability Jaccard similarity (Ertl, 2020).  Texts that agree in all
 registers of a band become candidates, and the exact Jaccard similarity of
-their shingles decides.
+their shingles decides.  That similarity does not count repeats, so a text that
+repeats shingles also has bands in which each of them weighs the same.
 
 Copies with the same words are one text from the start.  In each band's
 bucket, all texts are first compared with one of them; only where that leaves
@@ -87,6 +88,22 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def candidate_bands(owners: np.ndarray, hashes: np.ndarray, repeats: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different band keys text by text, and where each text's keys begin and end.
+
+    The more alike the shingles of a text weigh, the more bands are the same
+    in its weighted registers and in those of equal weights."""
+    weighted = band_keys(signatures(owners, hashes, repeats, texts))
+    repeating = np.unique(owners[repeats > 1])
+    theirs = np.isin(owners, repeating)
+    equal = band_keys(signatures(np.searchsorted(repeating, owners[theirs]), hashes[theirs], np.ones(theirs.sum()), len(repeating)))
+    changed = equal != weighted[repeating]
+    keys = np.concatenate([weighted.ravel(), equal[changed]])
+    of_text = np.concatenate([np.repeat(np.arange(texts), BANDS), np.repeat(repeating, changed.sum(1))])
+    order = np.argsort(of_text, kind="stable")
+    return keys[order], np.searchsorted(of_text[order], np.arange(texts + 1))
+
+
 def describe(docs: DataFrame, text: str) -> DataFrame:
     """The documents with row (unique), node (key of the text's words; null if
     it has none), bands and shingles."""
@@ -98,11 +115,11 @@ def describe(docs: DataFrame, text: str) -> DataFrame:
         for batch in (b.slice(i, TEXTS_AT_A_TIME) for b in batches for i in range(0, len(b), TEXTS_AT_A_TIME)):
             words, texts = split_words(batch.column(0)), len(batch)
             owners, hashes, repeats = shingles(words)
-            found = signatures(owners, hashes, repeats, texts)
+            keys, ends = candidate_bands(owners, hashes, repeats, texts)
             some = words.counts > 0
             nodes = np.zeros(texts, np.uint64)
             nodes[some] = span_keys(words.keys, words.bounds[:-1][some], words.bounds[1:][some])
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(texts + 1) * BANDS, pa.int32()), pa.array(band_keys(found).ravel()))
+            bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))
             cut = np.searchsorted(owners, np.arange(texts + 1))
             short = pa.array((hashes >> np.uint64(HASH_BITS - 32)).astype(np.uint32).view(np.int32))
             yield pa.RecordBatch.from_arrays(
