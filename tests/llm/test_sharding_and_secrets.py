@@ -80,6 +80,19 @@ def test_random_strings_are_found_and_names_are_not(spark):
     assert find_secrets(documents(spark, [])).count() == 0
 
 
+def test_random_strings_with_few_digits_are_found(spark):
+    draw = random.Random(9)
+    key = lambda letters, n: "".join(draw.choice(letters) for _ in range(n))
+    secrets = [key(string.ascii_letters, 40) for _ in range(30)] + [key(string.ascii_letters + "+/", 38) + "7" + key("+/Qx", 1) for _ in range(30)]
+    plain = ["InternationalBusinessMachinesAnnualReport", "some_long_identifier_name_without_digits", "docs/guides/getting-started/installation",
+             "donaudampfschifffahrtsgesellschaft", "-" * 60, "2024-01-02-2024-02-03", "THE_LARGEST_NUMBER_OF_ROWS_ALLOWED"]
+    rows = [(i, f"see {s} there") for i, s in enumerate(secrets + plain)]
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in find_secrets(documents(spark, rows)).collect()}
+    hits = [found[i] == [(4, 44, "random")] for i in range(60)]
+    assert sum(hits[:30]) >= 27 and sum(hits[30:]) >= 27
+    assert not any(found[i] for i in range(60, len(rows)))
+
+
 def test_mask_covers_overlapping_spans(spark):
     docs = documents(spark, [(1, "é token = 0123456789abcdef0123 end"), (2, "plain"), (3, None)])
     found = find_secrets(docs, whole_rows=True).select("doc_id", masked("document.text", "spans").alias("t"))

@@ -7,6 +7,8 @@ alphabet, a runs test and a test of serial correlation.  A string must pass
 all three, and be more even than ordinary text of its length would be by
 chance; the chance allowed is set over all candidates of the corpus, so that
 a bounded share of the findings is false (Benjamini and Hochberg, 1995).
+Strings with few digits have a limit of their own: most of them are words,
+paths and separator lines, whose number would hide the keys among the rest.
 
 Everything is built-in column functions, with no Python on the executors.
 """
@@ -46,9 +48,12 @@ DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijkl
 # Encodings by the characters a string keeps to, the narrowest first.
 ENCODINGS = (
     ("^[0-9A-F]+$", DIGITS + "ABCDEF"),
+    ("^[A-Z]+$", UPPER),
+    ("^[a-z]+$", LOWER),
     ("^[A-Z2-7]+$", UPPER + "234567"),
     ("^[a-z0-9]+$", LOWER + DIGITS),
     ("^[A-Z0-9]+$", UPPER + DIGITS),
+    ("^[A-Za-z]+$", UPPER + LOWER),
     ("^[A-Za-z0-9+/_-]+$", UPPER + LOWER + DIGITS + "+/"),
 )
 # Sum of squared character shares in ordinary words, and in ids and dates.
@@ -130,9 +135,9 @@ def randomness(value: Column) -> Column:
     return bind(parts, tests)
 
 
-def _mixed(value: Column) -> Column:
-    """Letters and digits both: plain words and plain numbers are no encodings."""
-    return value.rlike("[A-Za-z]") & (F.length(F.regexp_replace(value, "[^0-9]", "")) >= 3) & ~value.rlike("^[0-9a-f]+$")
+def _wordlike(value: Column) -> Column:
+    """Fewer than three digits, or no letter."""
+    return ~value.rlike("[A-Za-z]") | (F.length(F.regexp_replace(value, "[^0-9]", "")) < 3)
 
 
 def find_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", whole_rows: bool = False) -> DataFrame:
@@ -146,8 +151,9 @@ def find_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", whol
         F.array_sort(F.transform(known, lambda s: F.struct(
             s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    others = F.filter(F.when(body.rlike(RANDOM.pattern), form_spans(body, RANDOM)).otherwise(none), lambda s: _mixed(s["value"]))
-    tested = F.transform(others, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), randomness(s["value"]).alias("test")))
+    others = F.filter(F.when(body.rlike(RANDOM.pattern), form_spans(body, RANDOM)).otherwise(none), lambda s: ~s["value"].rlike("^[0-9a-f]+$"))
+    tested = F.transform(others, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _wordlike(s["value"]).alias("wordlike"),
+                                                     randomness(s["value"]).alias("test")))
     return (
         docs.select(F.col(doc_id).alias("doc_id"), ordered.alias("known"), tested.alias("tested"),
                     *([F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")] if whole_rows else []))
@@ -157,21 +163,26 @@ def find_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", whol
     )
 
 
-def discovery_limit(found: DataFrame, false_share: float = FALSE_SHARE) -> float:
-    """The largest chance at which at most `false_share` of the findings are false.
+def discovery_limits(found: DataFrame, false_share: float = FALSE_SHARE) -> dict[bool, float]:
+    """For wordlike strings and for others, the largest chance at which at most
+    `false_share` of the findings are false.
 
     Chances are counted in steps of a tenth of a power of ten, so the driver
     gets a few hundred counts however many candidates there are."""
     step = F.floor(-10 * F.log10(F.greatest(F.col("c.test.chance"), F.lit(1e-60))))
-    counts = (found.select(F.explode("candidates").alias("c")).groupBy(step.alias("step"))
+    counts = (found.select(F.explode("candidates").alias("c")).groupBy("c.wordlike", step.alias("step"))
               .agg(F.count("*").alias("rows"), F.sum(F.col("c.test.passes").cast("long")).alias("passing")).collect())
-    total, limit, below = sum(r["rows"] for r in counts), 0.0, 0
-    for r in sorted(counts, key=lambda r: -r["step"]):
-        below += r["passing"]
-        chance = 10 ** (-r["step"] / 10)
-        if chance <= false_share * below / total:
-            limit = chance
-    return limit
+    limits = {}
+    for wordlike in (False, True):
+        group = sorted((r for r in counts if r["wordlike"] == wordlike), key=lambda r: -r["step"])
+        total, limit, below = sum(r["rows"] for r in group), 0.0, 0
+        for r in group:
+            below += r["passing"]
+            chance = 10 ** (-r["step"] / 10)
+            if chance <= false_share * below / total:
+                limit = chance
+        limits[wordlike] = limit
+    return limits
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -185,11 +196,12 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     has none.  Every row is judged by itself, repeated or not; other columns
     are ignored, and an empty table gives an empty result."""
     found = materialize(find_spans(docs, doc_id, text), "secret-spans")
-    limit = discovery_limit(found, false_share)
+    limits = discovery_limits(found, false_share)
     if whole_rows:
         # Looking twice costs less than keeping a copy of all texts.
         found = find_spans(docs, doc_id, text, whole_rows)
-    accepted = F.filter("candidates", lambda c: c["test"]["passes"] & (c["test"]["chance"] <= limit))
+    limit = lambda c: F.when(c["wordlike"], limits[True]).otherwise(limits[False])
+    accepted = F.filter("candidates", lambda c: c["test"]["passes"] & (c["test"]["chance"] <= limit(c)))
     more = F.transform(accepted, lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), F.lit(RANDOM.kind).alias("kind")))
     kinds = F.array(*(F.lit(f.kind) for f in FORMS), F.lit(RANDOM.kind))
     order = lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))
