@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import awkward, documents, prose
+from voxdesk.llm import vector_search
 from voxdesk.llm.graphs import connected_components
 from voxdesk.llm.near_duplicates import find_near_duplicates
 from voxdesk.llm.vector_links import link_vectors
@@ -119,6 +120,17 @@ def test_search_recall_and_ties(spark):
     assert nearest_vectors(table.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_search_among_tiny_leaves_finds_enough(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 10)
+    monkeypatch.setattr(vector_search, "LEAF_SAMPLE", 1)
+    rows, _ = vectors(spark)
+    same_id = [(900, [x + i / 1000 for x in rows[5][1]], 0) for i in range(12)]
+    table = spark.createDataFrame(rows[:700] + same_id, "vec_id long, embedding array<float>, label int")
+    found = nearest_vectors(table, F.col("vec_id") % 10 == 0, recall=0.01).toPandas()
+    assert found.query_id.nunique() == 71
+    assert (found.groupby("query_id").size() == 5).all()
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     count = docs.count()

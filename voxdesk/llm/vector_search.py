@@ -5,7 +5,8 @@ query walks it with a priority queue: of all branches seen so far, it follows
 the one whose centre is nearest, and so meets the leaves in the order of their
 promise.  How many leaves a search visits is calibrated: for some queries the
 true neighbours are found by comparing with every vector, and the visits are
-widened until they cover the share asked for.
+widened until they cover the share asked for.  A search that has met too few
+vectors by then goes on until it has enough.
 """
 
 from __future__ import annotations
@@ -82,15 +83,18 @@ def assign(tree: Tree, x: np.ndarray) -> np.ndarray:
     return result
 
 
-def best_bins(tree: Tree, query: np.ndarray, visits: int) -> list[int]:
-    """The first `visits` leaves of a best-bin-first search."""
+def best_bins(tree: Tree, query: np.ndarray, visits: int, held: dict[int, int] | None = None, least: int = 0) -> list[int]:
+    """The first `visits` leaves of a best-bin-first search, and as many more as
+    it takes to meet `least` rows, where `held` has the rows of each leaf."""
     found: list[int] = []
+    met = 0
     queue: list[tuple[float, int, Tree]] = [(-1.0, 0, tree)]
     pushed = 1
-    while queue and len(found) < visits:
+    while queue and (len(found) < visits or met < least):
         _, _, node = heapq.heappop(queue)
         if node.centres is None:
             found.append(node.leaf)
+            met += held.get(node.leaf, 0) if held else 0
             continue
         for near, child in zip((node.centres @ query).tolist(), node.children):
             heapq.heappush(queue, (-near, pushed, child))
@@ -173,13 +177,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, recall: fl
 
     indexed = materialize(rows.mapInPandas(index, "vec_id bigint, vector array<double>, asks boolean, leaf int"), "vector-index")
     visits = calibrated_visits(tree, leaves, indexed, k, recall)
+    held = {r["leaf"]: r["count"] for r in indexed.groupBy("leaf").count().collect()}
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(leaves=[best_bins(tree, q, visits) for q in directions(stacked(batch["vector"]))])
+                yield batch.assign(leaves=[best_bins(tree, q, visits, held, k + own)
+                                           for q, own in zip(directions(stacked(batch["vector"])), batch["own"])])
 
-    asking = (indexed.where("asks").select("vec_id", "vector").mapInPandas(walk, "vec_id bigint, vector array<double>, leaves array<int>")
+    # Rows of the query's own id are no candidates, so it must meet k besides them.
+    own = indexed.groupBy("vec_id").agg(F.count("*").alias("own"))
+    asking = (indexed.where("asks").select("vec_id", "vector").join(own, "vec_id")
+              .mapInPandas(walk, "vec_id bigint, vector array<double>, own bigint, leaves array<int>")
               .select("vec_id", "vector", F.explode("leaves").alias("leaf")))
     asking = materialize(asking, "search-visits")
     # Every leaf's rows and queries are dealt to tiles; each tile of queries meets each tile of rows.
