@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxdesk.llm import (language_id, language_model, near_duplicates, packing, secret_scan, sharding, tokenization, toxicity,
-                         vector_links, vector_search)
+from voxdesk.llm import (centroid_clusters, filter_audit, language_id, language_model, near_duplicates, packing, secret_scan, sharding,
+                         source_mix, tokenization, toxicity, vector_links, vector_search)
 from voxdesk.llm.storage import remainder_of_id
 from voxdesk.session import read_table
 
@@ -82,3 +82,20 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings for every fiftieth one."""
     return vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def filter_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents, in every order."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return filter_audit.audit_filters(filter_audit.failing_documents(docs, labels))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, and its distance from the centroid."""
+    return centroid_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document."""
+    mixed = source_mix.mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
