@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import awkward, documents, prose
+from voxdesk.llm.chains import STRETCH, forward_backward
 from voxdesk.llm.language_id import identify_languages
 from voxdesk.llm.language_model import Model, expected_counts, forward_scores, score_texts
 from voxdesk.llm.toxicity import score_toxicity
@@ -41,16 +42,36 @@ def all_paths(model, sequence):
 def test_forward_recursion_adds_up_all_paths():
     rng = np.random.default_rng(0)
     share = lambda *shape: (lambda x: x / x.sum(-1, keepdims=True))(rng.random(shape))
-    model = Model(share(3), share(3), share(3, 3), share(3, 5).T)
+    model = Model(share(3), share(3, 3), share(3, 5).T)
     sequences = [[0, 1, 2, 3, 4], [4], [2, 2, 0]]
     bounds = np.cumsum([0, *map(len, sequences)])
     scores = forward_scores(model, np.concatenate(sequences), bounds)
     assert np.allclose(scores, [math.log10(all_paths(model, s)) for s in sequences])
-    counts = expected_counts(model, np.concatenate(sequences), bounds)
+    counts, fit = expected_counts(model, np.concatenate(sequences), bounds)
+    assert fit == pytest.approx(scores.sum() * math.log(10), rel=1e-5)
     assert counts.emit.sum() == pytest.approx(9, rel=1e-4) and counts.move.sum() == pytest.approx(6, rel=1e-4)
     assert counts.start.sum() == pytest.approx(3, rel=1e-4)
 
 
+def test_long_texts_are_judged_as_if_uncut():
+    rng = np.random.default_rng(2)
+    share = lambda *shape: (lambda x: x / x.sum(-1, keepdims=True))(rng.random(shape) ** 3)
+    start, emit = share(4), share(4, 50).T
+    move = 0.8 * np.eye(4) + 0.2 * share(4, 4)
+    sequence, bounds = rng.integers(0, 50, 1_900), np.array([0, 1_000, 1_000, 1_007, 1_900])
+
+    def judged(stretch):
+        posterior, pairs, fit = np.zeros((1_900, 4)), 0, 0
+        for block in forward_backward(bounds, start, move, lambda places: emit[sequence[places]], stretch):
+            posterior[block.places] = block.posterior
+            pairs, fit = pairs + block.pairs, fit + block.fit
+        return posterior, pairs, fit
+
+    cut, whole = judged(STRETCH), judged(10_000)
+    assert np.allclose(whole[0].sum(1), 1) and whole[1].sum() == pytest.approx(1_897)
+    assert all(np.allclose(a, b, atol=1e-4) for a, b in zip(cut, whole))
+
+
 def brute_base(rows):
     words = [[re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", r.text or "")] + [None] for r in rows]
     counts = Counter(w for ws, r in zip(words, rows) if not r.held_out for w in ws)

@@ -12,62 +12,71 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A chain covers at most this many words; longer texts are consecutive chains.
-STRETCH = 128
+# Longer texts are cut into stretches of so many words, each judged together
+# with so many words before and after it, so that the cuts do not show.
+STRETCH, OVERLAP = 256, 64
+CHAINS_AT_A_TIME = 2_048
 FEATURE_BITS = 18
 
 
 @dataclass
 class Block:
-    """Posteriors of a block of chains."""
+    """Posteriors of a block of stretches."""
 
     places: np.ndarray  # of each word in the flat sequence
     posterior: np.ndarray  # word by state
-    opening: np.ndarray  # posterior of each chain's first word
-    first: np.ndarray  # whether the chain begins its text
+    opening: np.ndarray  # posterior of each text's first word
     pairs: np.ndarray  # summed posteriors of neighbouring states
+    fit: float  # log of the words' likelihood, each given the words before it
 
 
-def forward_backward(bounds: np.ndarray, start: np.ndarray, resume: np.ndarray, move: np.ndarray,
-                     potential) -> Iterator[Block]:
-    """Scaled forward-backward over all texts, in blocks of chains of like length.
+def forward_backward(bounds: np.ndarray, start: np.ndarray, move: np.ndarray, potential, stretch: int = STRETCH) -> Iterator[Block]:
+    """Scaled forward-backward over all texts, in blocks of stretches of like length.
 
     `bounds` are the texts' places in the flat sequence, `potential(places)`
     gives the positive weights of the states at some places."""
     lengths = np.diff(bounds)
-    per_text = -(-lengths // STRETCH)
+    per_text = -(-lengths // stretch)
     owner = np.repeat(np.arange(len(lengths)), per_text)
     index = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    begin = bounds[owner] + index * STRETCH
-    size = np.minimum(STRETCH, bounds[owner + 1] - begin)
+    own = bounds[owner] + index * stretch
+    own_end = np.minimum(own + stretch, bounds[owner + 1])
+    begin = np.maximum(own - OVERLAP, bounds[owner])
+    size = np.minimum(own_end + OVERLAP, bounds[owner + 1]) - begin
     order = np.argsort(-size, kind="stable")
-    for block in np.array_split(order, max(1, -(-len(order) // 4096))):
+    for block in np.array_split(order, max(1, -(-len(order) // CHAINS_AT_A_TIME))):
         if not len(block):
             continue
         b, n, first = begin[block], size[block], index[block] == 0
+        lead, stop = own[block] - b, own_end[block] - b
         steps = int(n[0])
-        active = np.searchsorted(-n, -np.arange(steps), "left")  # chains longer than t
-        places, weights, forward, scale = [], [], [], []
-        state = np.where(first[:, None], start, resume)
+        active = np.searchsorted(-n, -np.arange(steps), "left")  # stretches longer than t
+        places, inside, weights, forward, scale, fit = [], [], [], [], [], 0.0
+        state = np.where(first[:, None], start, np.ones_like(start) / len(start))
         for t in range(steps):
             m = active[t]
             places.append(b[:m] + t)
+            inside.append((lead[:m] <= t) & (t < stop[:m]))
             weights.append(potential(places[t]))
             state = (state[:m] if t == 0 else state[:m] @ move) * weights[t]
             s = state.sum(1, keepdims=True)
             state = state / s
             forward.append(state)
             scale.append(s)
+            fit += float(np.log(s[inside[t]]).sum())
         pairs, back = np.zeros(move.shape), None
         posterior: list[np.ndarray] = [None] * steps
         for t in range(steps - 1, -1, -1):
             here = np.ones_like(forward[t])
             if back is not None:
-                pairs += (forward[t][: len(back)].T @ back) * move
+                counted = back * inside[t + 1][:, None]
+                pairs += (forward[t][: len(back)].T @ counted) * move
                 here[: len(back)] = back @ move.T
             posterior[t] = forward[t] * here
             back = here * weights[t] / scale[t]
-        yield Block(np.concatenate(places), np.concatenate(posterior), posterior[0], first, pairs)
+        opening = posterior[0][first]
+        pick = np.concatenate(inside)
+        yield Block(np.concatenate(places)[pick], np.concatenate(posterior)[pick], opening, pairs, fit)
 
 
 @dataclass
@@ -91,7 +100,7 @@ class ChainField:
             energy += self.weights[column]
         energy = np.exp(energy - energy.max(1, keepdims=True)) + np.float32(1e-30)
         start, move = np.exp(self.start).astype(np.float32), np.exp(self.move).astype(np.float32)
-        return forward_backward(bounds, start, start, move, energy.__getitem__)
+        return forward_backward(bounds, start, move, energy.__getitem__)
 
 
 def fit_field(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, label_count: int,
@@ -117,7 +126,7 @@ def fit_field(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, labe
                 slope[block.places] -= block.posterior
                 start -= block.opening.sum(0)
                 move -= block.pairs
-            opens = np.concatenate([np.arange(a, b, STRETCH) for a, b in zip(inner[:-1], inner[1:])])
+            opens = inner[:-1][lengths > 0]
             start += np.bincount(y[opens], minlength=label_count)
             inside = np.ones(len(rows), bool)
             inside[opens] = False

@@ -51,14 +51,16 @@ def pair_tiles(rows: DataFrame, key: str, order: str, tile_rows: int) -> DataFra
 
     Adds tile_a <= tile_b, the tiles that meet, and tile, the row's own.  A key
     with up to `tile_rows` rows is one tile; a larger one is cut by the hash of
-    `order` into n tiles, and each row goes to the n meetings of its tile, so
-    no task ever holds more than two tiles."""
+    `order` into n tiles, and each row goes to the n meetings of its tile.  The
+    meetings of one key spread over all tasks; none holds more than two tiles
+    at a time."""
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("_tiles"))
     tile = F.pmod(F.xxhash64(order), F.col("_tiles")).cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("_tiles") - 1), lambda o: F.struct(
         F.least("tile", o).alias("tile_a"), F.greatest("tile", o).alias("tile_b")))
     return (rows.join(sizes, key).withColumn("tile", tile)
-            .withColumn("_meeting", F.explode(meetings)).select(*rows.columns, "tile", "_meeting.*"))
+            .withColumn("_meeting", F.explode(meetings)).select(*rows.columns, "tile", "_meeting.*")
+            .repartition(key, "tile_a", "tile_b"))
 
 
 def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:

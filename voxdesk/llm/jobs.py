@@ -70,8 +70,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one that stays."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return near_duplicates.find_near_duplicates(docs).select("document.doc_id", "group_id", "kept")
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.find_near_duplicates(docs, columns=["doc_id"]).select("document.doc_id", "group_id", "kept")
 
 
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:

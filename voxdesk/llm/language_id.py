@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from voxdesk.llm.chains import ChainField, fit_field, fit_on_sample, hashed
-from voxdesk.llm.words import Words, beginning_keys, ending_keys, middle_keys, split_words
+from voxdesk.llm.words import Words, beginning_keys, ending_keys, middle_keys, portions, split_words
 
 UNDETERMINED = "und"
 # Texts to learn from: so many of each language, none longer than this.
 TEXTS_PER_LANGUAGE, LONGEST = 1_200, 20_000
-TEXTS_AT_A_TIME = 1_000
 
 
 def spelling(words: Words) -> np.ndarray:
@@ -61,7 +60,7 @@ def identify_languages(docs: DataFrame, learn_from: str, language: str = "lang",
     field = docs.sparkSession.sparkContext.broadcast(field)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, TEXTS_AT_A_TIME) for b in batches for i in range(0, len(b), TEXTS_AT_A_TIME)):
+        for batch in portions(batches):
             words = split_words(batch.column(0))
             found = field.value.posteriors(spelling(words), words.bounds)
             texts = len(batch)

@@ -27,13 +27,12 @@ from pyspark.sql import functions as F
 
 from voxdesk.llm.graphs import connected_components, pair_tiles, small, smallest_reachable
 from voxdesk.llm.storage import materialize, temporary_tables
-from voxdesk.llm.words import Words, mix, span_keys, split_words
+from voxdesk.llm.words import Words, mix, portions, span_keys, split_words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
 REGISTERS = BANDS * BAND_ROWS
-TEXTS_AT_A_TIME = 2_000
 TILE_ROWS = 1_024
 SHINGLES_AT_A_TIME = 4_096
 HASH_BITS = 44
@@ -104,15 +103,14 @@ def candidate_bands(owners: np.ndarray, hashes: np.ndarray, repeats: np.ndarray,
     return keys[order], np.searchsorted(of_text[order], np.arange(texts + 1))
 
 
-def describe(docs: DataFrame, text: str) -> DataFrame:
-    """The documents with row (unique), node (key of the text's words; null if
-    it has none), bands and shingles."""
-    columns = docs.columns
+def describe(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
+    """`columns` of the documents with row (unique), node (key of the text's
+    words; null if it has none), bands and shingles."""
     packed = docs.select(F.col(text).alias("text"), F.struct(*(F.col(f"`{c}`") for c in columns)).alias("document"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in (b.slice(i, TEXTS_AT_A_TIME) for b in batches for i in range(0, len(b), TEXTS_AT_A_TIME)):
+        for batch in portions(batches):
             words, texts = split_words(batch.column(0)), len(batch)
             owners, hashes, repeats = shingles(words)
             keys, ends = candidate_bands(owners, hashes, repeats, texts)
@@ -201,9 +199,11 @@ def group_texts(described: DataFrame, similarity: float) -> DataFrame:
     return materialize(connected_components(links.unionByName(more)), "text-groups", keep=False)
 
 
-def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: document (all its columns), group_id (the smallest
-    id in its group) and kept, true for one document of each group.
+def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
+                         columns: list[str] | None = None) -> DataFrame:
+    """One row per document: document (its `columns`, or else all of them),
+    group_id (the smallest id in its group) and kept, true for one document of
+    each group.
 
     Texts belong together if the Jaccard similarity of their five-word
     shingles reaches `similarity`, directly or through others; case and white
@@ -212,8 +212,9 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     which one row stays.  Ids may be null; they come last.  An empty table
     gives an empty result."""
     spark = docs.sparkSession
+    columns = docs.columns if columns is None else list(dict.fromkeys([doc_id, *columns]))
     with temporary_tables(spark):
-        described = materialize(describe(docs, text), "described-texts", keep=False)
+        described = materialize(describe(docs, text, columns), "described-texts", keep=False)
         placed = place_texts(described, doc_id, similarity)
         return materialize(described.select("row", "document").join(placed, "row").select("document", "group_id", "kept"), "near-duplicates")
 

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from voxdesk.llm.chains import ChainField, fit_field, fit_on_sample, hashed, thinned
-from voxdesk.llm.words import Words, beginning_keys, ending_keys, split_words
+from voxdesk.llm.words import Words, beginning_keys, ending_keys, portions, split_words
 
 # Texts to learn from: so many toxic and so many clean ones, none longer than this.
 TEXTS_PER_LABEL, LONGEST = 4_000, 20_000
-TEXTS_AT_A_TIME = 1_000
 # A word marks toxicity if its share of the toxic texts is this many times its
 # share of the clean ones, and so many toxic texts hold it that chance would
 # bring about fewer than this many such words among all.
@@ -120,7 +119,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: str, doc_id:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field, scale, usable = model.value
-        for batch in (b.slice(i, TEXTS_AT_A_TIME) for b in batches for i in range(0, len(b), TEXTS_AT_A_TIME)):
+        for batch in portions(batches):
             words = split_words(batch.column(0))
             found = field.posteriors(spelling(words), words.bounds)[:, 1]
             odds = evidence(words, found) @ scale[:2] + scale[2]

@@ -8,10 +8,12 @@ different words share one by chance once in about 10**19 pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -20,6 +22,18 @@ IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BLOCK = 1 << 20
+# Texts are taken in portions of about this many bytes, or one by one if longer.
+PORTION_BYTES = 3 << 20
+
+
+def portions(batches: Iterator[pa.RecordBatch], most_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the first column, of texts or binary values, has
+    few bytes in each."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // most_bytes)) + 1).tolist()
+        for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.slice(start, stop - start)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
