@@ -22,8 +22,10 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="voxdesk-tests", shuffle_partitions=4)
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="voxdesk-ckpt-"))
+    folder = tempfile.mkdtemp(prefix="voxdesk-")
+    session = build_session("local[4]", app_name="voxdesk-tests", shuffle_partitions=4,
+                            conf={"spark.sql.warehouse.dir": f"{folder}/warehouse"})
+    ensure_checkpoint_dir(session, f"{folder}/checkpoints")
     yield session
     session.stop()
 

@@ -9,11 +9,13 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from voxdesk.schema import LANDING_COLUMNS
 from voxdesk.session import read_table, replace_table, scratch_path
-from voxdesk.sources import csv_files, landing, payloads
+from voxdesk.sources import csv_files, keyed, landing, payloads
+from voxdesk.sources.layers import count_layers
 from tests.helpers import landing_rows
 
 PAYLOAD_SCHEMA = "batch_id bigint, received_at timestamp, source_url string, http_status int, body string"
@@ -233,3 +235,66 @@ def test_written_csv_keeps_edge_spaces(spark):
     csv_files.write_csv(rows, path)
     assert any('"  pad  "' in r.value for r in spark.read.text(path).collect())
     assert {r.customer_name for r in csv_files.read_csv(spark, path).collect()} == {"  pad  ", "NA", 'a "b", c', "x\ny", None}
+
+
+def _files(spark, contents):
+    rows = [(i, f"exports/{i}.csv", "UTF-8", T0, bytearray(c.encode())) for i, c in enumerate(contents)]
+    return spark.createDataFrame(rows, "file_id bigint, file_path string, encoding string, written_at timestamp, content binary")
+
+
+def test_a_lone_carriage_return_is_data(spark):
+    # Made-up content with a CR inside a field.
+    files = _files(spark, ["customer_name,product_name\r\na\rb,c\r\nd,e\n"])
+    assert [(r.customer_name, r.product_name) for r in csv_files.csv_records(files).orderBy("record_no").collect()] == [("a\rb", "c"), ("d", "e")]
+
+
+def test_csv_files_load_whole_or_not_at_all(spark):
+    # Made-up files, each with the reason for its rejection.
+    cases = [
+        ("Customer_Name,PRODUCT_RATING\nA,4.0\nA,4.0\nB\n", None), ("customer_name\n", None), ("", None),
+        ('customer_name\n"open', "does_not_parse"), ("customer_name,CUSTOMER_NAME\na,b\n", "repeated_column"),
+        ("customer_name,channel\na,b\n", "unknown_column"), ("customer_name\nfine\na,b\n", "too_many_fields"),
+        ("customer_name,product_rating\na,4\nb,4.5\n", "invalid_value"), ("feedback_date\n2026-02-30\n", "invalid_value"),
+        (f"customer_name,customer_email\n{'é' * 100},a\n", None), (f"customer_name\n{'é' * 101}\n", "text_too_long"),
+        ("discount_applied\nNo, no\n", "too_many_fields"), ('discount_applied\n"No, no"\n', "text_too_long"),
+        (f"product_review_text\n{'x' * 5000}\n", None),
+    ]
+    files = _files(spark, [content for content, _ in cases])
+    for _ in range(2):
+        added = landing.load_csv_files(files, "csv_load_test", "first", "csv_reject_test")
+        assert sorted((r.customer_name, r.product_rating) for r in added.collect() if r.customer_name and len(r.customer_name) == 1) == [
+            ("A", 4), ("A", 4), ("B", None)]
+        assert added.count() == spark.table("csv_load_test").count() == 5
+        assert {r.file_id: r.reason for r in spark.table("csv_reject_test").collect()} == {
+            i: reason for i, (_, reason) in enumerate(cases) if reason}
+    landing.load_csv_files(files, "csv_load_test", "second", "csv_reject_test")
+    assert spark.table("csv_load_test").count() == 10
+    declared = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE csv_load_test").collect()}
+    assert declared["order_id"] == "varchar(36)" and declared["product_review_text"] == "string" and declared["product_rating"] == "int"
+    audit = {r.file_id: r for r in csv_files.file_audit(files).collect()}
+    assert len(audit) == len(cases) and (audit[3].header_ok, audit[3].records) == (False, 0)
+
+
+def test_invalid_values_are_refused(spark):
+    path = scratch_path(spark, "strict-landing")
+    with pytest.raises(Exception, match="not a valid product_rating: many"):
+        landing.append_by_name(spark.createDataFrame([("many",)], "product_rating string"), path)
+    assert landing.read_landing(spark, path).count() == 0
+
+
+def test_keyed_load_does_not_depend_on_the_order_of_loads(spark, odd_dir):
+    at = lambda hour: dt.datetime(2026, 5, 1, hour)
+    body = lambda *names: json.dumps([{"customer_name": n} for n in names])
+    # Made-up deliveries: repeats, a shorter and an empty redelivery, a tie, a rejected one.
+    rows = [(1, at(1), 200, body("a", "a", "b")), (1, at(2), 200, body("a")), (2, at(1), 200, body("c")), (2, at(3), 200, "[]"),
+            (3, at(1), 200, body("d", "e")), (3, at(1), 200, body("f")), (4, at(1), 200, body("g", "g")), (4, at(2), 500, body("h")), (4, at(1), 200, body("g", "g"))]
+    want = [(1, 0, "a"), (3, 0, "f"), (4, 0, "g"), (4, 1, "g")]
+    for order in (rows, rows[::-1], rows[::2] + rows[1::2]):
+        path = scratch_path(spark, "keyed")
+        for part in (order[:2], order[2:5], order[5:], order):
+            keyed.merge_deliveries(spark.createDataFrame(part, "batch_id bigint, received_at timestamp, http_status int, body string"), path)
+        found = keyed.current_records(spark, path)
+        assert sorted((r.batch_id, r.record_pos, r.customer_name) for r in found.collect()) == want
+    layers = count_layers(spark, path)
+    assert keyed.merge_deliveries(spark.createDataFrame(rows, "batch_id bigint, received_at timestamp, http_status int, body string"), path) == 0
+    assert count_layers(spark, path) == layers

@@ -18,6 +18,7 @@ from voxdesk.plans import ingest, publishing, refresh, streams
 from voxdesk.schema import LANDING_COLUMNS
 from voxdesk.session import read_table, scratch_path
 from voxdesk.sources import payloads
+from voxdesk.sources.layers import add_layer, count_layers
 from voxdesk.streaming import feeds
 
 
@@ -78,26 +79,29 @@ def test_stream_metrics_equal_batch(spark, odd_dir):
 def test_incremental_refresh_matches_full_rebuild(spark, odd_dir):
     log = read_table(spark, odd_dir, "feedback_log").select(*LANDING_COLUMNS)
     new = payloads.accepted_records(read_table(spark, odd_dir, "feedback_payloads")).select(*LANDING_COLUMNS)
-    path = scratch_path(spark, "published")
-    refresh.publish_bucketed(log, path, rows_per_bucket=-(-log.count() // 8))
+    full = stage_feedback(log.unionByName(new))
     # Marked so that a product that is worked out anew loses the mark.
-    stored = spark.read.parquet(path).withColumn("total_orders", F.lit(-1).cast("long"))
     marked = scratch_path(spark, "marked")
-    stored.write.partitionBy(refresh.BUCKET_COL).parquet(marked)
-    touched = refresh.refresh_published(spark, marked, new)
-    assert 0 < len(touched) <= 8
+    add_layer(stage_feedback(log).withColumn("total_orders", F.lit(-1).cast("long")), marked)
+    assert refresh.refresh_published(spark, marked, new) == new.count()
     after = refresh.read_published(spark, marked)
-    full = stage_feedback(log.unionByName(new))
     named = new.select("product_name").where("product_name IS NOT NULL").distinct()
     both = lambda df: df.join(named, "product_name", "left_semi")
     assert both(after).exceptAll(both(full)).count() == 0 and both(full).exceptAll(both(after)).count() == 0
     others = after.where("product_name IS NOT NULL").join(named, "product_name", "left_anti")
     assert others.count() > 0 and others.where("total_orders <> -1").count() == 0
     assert after.count() == full.count()
-    refresh.refresh_published(spark, path, new)
+    written = spark.read.parquet(f"{marked}/layer=1")
+    assert written.where("product_name IS NOT NULL").join(named, "product_name", "left_anti").count() == 0
+
+    path = scratch_path(spark, "published")
+    refresh.publish_layer(log, path)
+    half = F.xxhash64("order_id") % 2 == 0
+    for part in (new.where(half), new.where(~F.coalesce(half, F.lit(False)))):
+        refresh.refresh_published(spark, path, part)
     whole = refresh.read_published(spark, path)
     assert whole.exceptAll(full).count() == 0 and full.exceptAll(whole).count() == 0
-    assert refresh.refresh_published(spark, path, new.where(F.lit(False))) == []
+    assert refresh.refresh_published(spark, path, new.where(F.lit(False))) == 0 and count_layers(spark, path) == 3
 
 
 def test_synthetic_rows_are_reproducible_and_in_domain(spark, small_dir):
@@ -156,5 +160,13 @@ def test_jobs_over_named_tables_replace_them(spark, small_dir):
 
 
 def test_streamed_load_takes_in_each_delivery_once(spark, odd_dir):
+    before = spark.table(ingest.LANDING_TABLE).count() if spark.catalog.tableExists(ingest.LANDING_TABLE) else 0
     first = ingest.landing_table_load(spark, odd_dir).count()
-    assert ingest.landing_table_load(spark, odd_dir).count() == first == spark.table(ingest.LANDING_TABLE).count()
+    assert ingest.landing_table_load(spark, odd_dir).count() == first == spark.table(ingest.LANDING_TABLE).count() - before
+
+
+def test_sources_add_up_in_the_landing_table(spark, odd_dir, small_dir):
+    loads = [(ingest.landing_table_load, odd_dir), (ingest.landing_table_load, small_dir), (ingest.csv_landing_load, small_dir)]
+    for _ in range(2):
+        rows = [load(spark, folder).count() for load, folder in loads]
+        assert all(rows) and spark.table(ingest.LANDING_TABLE).count() == sum(rows)

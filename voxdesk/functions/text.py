@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 WHITESPACE_RE = r"\s+"
 EDGE_PUNCT_RE = r"^\p{Punct}+|\p{Punct}+$"
 # The same stripping applied to a whole text at once: punctuation runs that
-# start or end a white-space-separated token.
-TOKEN_EDGE_PUNCT_RE = r"(?<=^|\s)\p{Punct}+|\p{Punct}+(?=\s|$)"
+# start or end a white-space-separated token.  Runs are taken whole and only from
+# their first mark on, so that a long run costs time in line with its length.
+TOKEN_EDGE_PUNCT_RE = r"(?<=^|\s)\p{Punct}++|(?<!\p{Punct})\p{Punct}++(?=\s|$)"
+# What \s stands for.
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,7 +44,7 @@ def is_all_caps(text: Column | str) -> Column:
 
 def normal_key(c: Column | str) -> Column:
     """Lower-cased identity key without edge white space (emails, staff, order ids)."""
-    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.lower(F.btrim(_col(c), F.lit(WHITESPACE)))
 
 
 def canonical_label(c: Column | str, labels: list[str]) -> Column:

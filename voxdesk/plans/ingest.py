@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxdesk.schema import LANDING_COLUMNS, LANDING_SCHEMA, LANDING_TYPES
-from voxdesk.session import job_path, read_table, scratch_path
+from voxdesk.session import job_path, read_table, scratch_path, source_key, table_folder, table_path
 from voxdesk.plans import streams
-from voxdesk.sources import csv_files, landing, payloads
+from voxdesk.sources import csv_files, keyed, landing, payloads
 
 LATE_AFTER_DAYS = 7
 
@@ -50,11 +50,13 @@ FROM s GROUP BY 1
 """
 
 LANDING_TABLE = "landing_feedback"
+REJECTED_FILES_TABLE = "rejected_csv_files"
 
 
 def landing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the landing table, append the records of every accepted payload
-    row (redeliveries included), quarantine the rejected rows; return the table.
+    row (redeliveries included), quarantine the rejected rows; return the rows
+    of this source.  Other sources' rows stay in the table.
 
     The load runs as a drain-and-stop stream over the payload table: its
     checkpoint records which input was committed, and each micro-batch
@@ -62,13 +64,30 @@ def landing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load stopped at any point and started again with the same folders
     neither loses nor repeats a payload row."""
     source = streams.payload_source(spark, data_dir)
-    root = job_path(spark, "landing-load", source)
-    landing.create_landing_table(spark, LANDING_TABLE, f"{root}/landing")
-    loaded = streams.run_landing_ingest(spark, source, root)
+    load = f"api-{source_key(spark, source)}"
+    folder = landing.create_landing_table(spark, LANDING_TABLE)
+    # Progress lies beside the table, so that both are there or neither.
+    loaded = streams.run_landing_ingest(spark, source, f"{table_folder(spark, LANDING_TABLE)}/_progress/{load}", f"{folder}/{load}")
     spark.catalog.refreshTable(LANDING_TABLE)
     return loaded
 
 
+def csv_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the exported CSV files to the landing table, each whole or not at
+    all; quarantine the others with the reason.  Returns the rows added."""
+    files = read_table(spark, data_dir, "feedback_csv_files")
+    load = f"csv-{source_key(spark, table_path(data_dir, 'feedback_csv_files'))}"
+    return landing.load_csv_files(files, LANDING_TABLE, load, REJECTED_FILES_TABLE)
+
+
+def keyed_feedback_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the accepted deliveries into a stored table in which a batch's
+    latest delivery replaces its earlier ones; return the table's records."""
+    path = job_path(spark, "keyed-feedback", table_path(data_dir, "feedback_payloads"))
+    keyed.merge_deliveries(read_table(spark, data_dir, "feedback_payloads"), path)
+    return keyed.current_records(spark, path)
+
+
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload rows the load rejects, with reason http_error, malformed or unknown_field."""
     return payloads.rejected_payloads(read_table(spark, data_dir, "feedback_payloads"))

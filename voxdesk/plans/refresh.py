@@ -1,11 +1,9 @@
 """Incremental refresh of customer_feedback and the whole feedback chain.
 
-The published table is stored partitioned by a product bucket, a hash of
-product_name; the number of buckets follows from the table's size.  A refresh
-reads only the buckets of the products that new rows name (partition pruning)
-and recomputes the metrics of those products alone; the other products' rows
-in these buckets are written back as they were.  Only those bucket folders are
-replaced (dynamic partition overwrite).
+The published table grows by layers (`voxdesk.sources.layers`).  A refresh works
+out the metrics of the products that new rows name and adds a layer with all of
+these products' rows; nothing else is written.  Within a layer, files hold few
+products each, so that a refresh skips most files when it looks for old rows.
 """
 
 from __future__ import annotations
@@ -19,62 +17,35 @@ from voxdesk.plans.publishing import publish_customer_feedback, write_analysis,
 from voxdesk.schema import LANDING_COLUMNS, PUBLISHED_COLUMNS
 from voxdesk.session import read_table, scratch_path
 from voxdesk.sources import csv_files, landing, payloads
+from voxdesk.sources.layers import add_layer, read_layers
 
-ROWS_PER_BUCKET = 5_000_000
-ROWS_PER_FILE = 1_000_000
-BUCKET_COL = "product_bucket"
 
-
-def product_bucket(buckets: int):
-    """Bucket of a row's product_name, as "number/buckets"; all rows of one
-    product share it."""
-    return F.concat(F.pmod(F.xxhash64("product_name"), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
-
-
-def _write(rows: DataFrame, path: str) -> None:
-    """Replace the buckets in `rows`.  A bucket with a frequent product is dealt
-    to several tasks and files."""
-    (rows.hint("rebalance", BUCKET_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(BUCKET_COL).parquet(path))
-
-
-def publish_bucketed(raw: DataFrame, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-    """Write customer_feedback in full to the new folder `path`, by product bucket."""
-    raw = raw.select(*LANDING_COLUMNS)
-    buckets = max(1, -(-raw.count() // rows_per_bucket))
-    _write(attach_product_metrics(raw, product_metrics(raw)).withColumn(BUCKET_COL, product_bucket(buckets)), path)
+def publish_layer(raw: DataFrame, path: str) -> None:
+    """Add customer_feedback over the rows `raw` as a layer of the table at
+    `path`.  A frequent product is dealt to several tasks and files."""
+    published = attach_product_metrics(raw, product_metrics(raw))
+    add_layer(published.hint("rebalance", "product_name").sortWithinPartitions("product_name"), path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The bucketed customer_feedback table, 39 columns."""
-    return spark.read.parquet(path).select(*PUBLISHED_COLUMNS)
+    """The layered customer_feedback table, 39 columns."""
+    return read_layers(spark, path, "product_name").select(*PUBLISHED_COLUMNS)
 
 
-def refresh_published(spark: SparkSession, path: str, new_rows: DataFrame) -> list[str]:
-    """Merge new landing rows into the bucketed table at `path`.
+def refresh_published(spark: SparkSession, path: str, new_rows: DataFrame) -> int:
+    """Merge new landing rows into the published table at `path`.
 
-    Returns the rewritten buckets (none when there were no new rows)."""
-    stored = spark.read.parquet(path)
-    some = stored.select(BUCKET_COL).first()
-    buckets = int(some[0].rpartition("-")[2]) if some else 1
+    Returns how many rows were new; without any, nothing is written."""
     # Written once: deriving the new rows may mean parsing them.
     arrived = scratch_path(spark, "new-rows")
-    new_rows.select(*LANDING_COLUMNS).withColumn(BUCKET_COL, product_bucket(buckets)).write.parquet(arrived)
+    new_rows.select(*LANDING_COLUMNS).write.parquet(arrived)
     new_rows = spark.read.parquet(arrived)
-    # The list is no longer than the number of buckets.
-    touched = sorted(r[0] for r in new_rows.select(BUCKET_COL).distinct().collect())
-    if not touched:
-        return []
-    old = stored.where(F.col(BUCKET_COL).isin(touched))
-    named = small(new_rows.select(F.col("product_name").alias("_named")).distinct())
-    same = F.col("product_name").eqNullSafe(F.col("_named"))
-    changed = old.join(named, same, "left_semi").select(*LANDING_COLUMNS).unionByName(new_rows.select(*LANDING_COLUMNS))
-    rebuilt = attach_product_metrics(changed, product_metrics(changed)).withColumn(BUCKET_COL, product_bucket(buckets))
-    # Written aside first: the last write replaces folders that this plan reads.
-    aside = scratch_path(spark, "refreshed")
-    rebuilt.unionByName(old.join(named, same, "left_anti").select(*rebuilt.columns)).write.parquet(aside)
-    _write(spark.read.parquet(aside), path)
-    return touched
+    n = new_rows.count()
+    if n:
+        named = small(new_rows.where("product_name IS NOT NULL").select("product_name").distinct())
+        old = read_published(spark, path).join(named, "product_name", "left_semi").select(*LANDING_COLUMNS)
+        publish_layer(old.unionByName(new_rows), path)
+    return n
 
 
 def feedback_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

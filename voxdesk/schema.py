@@ -50,6 +50,9 @@ LANDING_FIELDS: list[tuple[str, T.DataType, int | None]] = [
 LANDING_COLUMNS: list[str] = [name for name, _, _ in LANDING_FIELDS]
 LANDING_TYPES: dict[str, T.DataType] = {name: dtype for name, dtype, _ in LANDING_FIELDS}
 LANDING_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t, _ in LANDING_FIELDS])
+# As the landing table is declared, with the lengths of its texts.
+DECLARED_LANDING_SCHEMA = T.StructType(
+    [T.StructField(n, T.VarcharType(width) if width else t, True) for n, t, width in LANDING_FIELDS])
 
 METRIC_FIELDS: list[tuple[str, T.DataType]] = [
     ("avg_product_rating", T.DoubleType()),

@@ -9,10 +9,11 @@ never a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 # Settings a feedback job wants on any cluster: adaptive execution with skew
 # splitting, UTC session time, and Arrow for the few pandas steps.
@@ -95,54 +96,147 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of `path`, and the path for it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def source_key(spark: SparkSession, source: str) -> str:
+    """A short name for `source`, the same each time.  A single file that is
+    written anew counts as another source."""
+    files, path = file_system(spark, source)
+    status = files.getFileStatus(path)
+    version = status.getModificationTime() if status.isFile() else 0
+    return hashlib.sha256(f"{source}@{version}".encode()).hexdigest()[:16]
+
+
 def job_path(spark: SparkSession, name: str, source: str) -> str:
     """The folder in which the job `name` keeps its progress over `source`.
 
     It is the same each time, so a job that was stopped goes on where it
-    stopped.  A single file that is written anew counts as another source."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
-    version = status.getModificationTime() if status.isFile() else 0
-    key = hashlib.sha256(f"{source}@{version}".encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/{name}-{key}"
+    stopped."""
+    return f"{checkpoint_dir(spark)}/{name}-{source_key(spark, source)}"
+
+
+def write_whole(df: DataFrame, path: str) -> None:
+    """Write `df` to the new folder `path`, which appears when all rows are
+    written; a write that fails leaves nothing there."""
+    spark = df.sparkSession
+    parent, _, name = path.rpartition("/")
+    aside = f"{parent}/.{name}-{uuid.uuid4().hex[:12]}"  # readers skip such names
+    df.write.parquet(aside)
+    files, target = file_system(spark, path)
+    if files.exists(target) or not files.rename(file_system(spark, aside)[1], target):
+        raise FileExistsError(f"another write was first at {path}")
+
+
+# Named tables ------------------------------------------------------------------
+#
+# Each version of a table is a folder of its own under the warehouse, and the
+# catalog's table points at the newest.  A session whose catalog does not know
+# a table yet finds it there by name.
+
+# Versions of a table that this process wrote and keeps, besides the newest.
+OLDER_VERSIONS = 3
+_written: dict[str, list[str]] = {}
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tables/{name}"
+
+
+def new_version(spark: SparkSession, name: str) -> str:
+    """Where the next version of a table goes; later versions sort later."""
+    return f"{table_folder(spark, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_version(spark: SparkSession, name: str) -> str | None:
+    """The folder of the newest version of a table, if there is any."""
+    files, folder = file_system(spark, table_folder(spark, name))
+    found = [f.getPath() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return max((str(p) for p in found if not p.getName().startswith(("_", "."))), default=None)
+
+
+def named_table(spark: SparkSession, name: str) -> DataFrame:
+    """The table `name`, also if another session wrote it."""
+    if not spark.catalog.tableExists(name):
+        path = newest_version(spark, name)
+        if path is None:
+            raise LookupError(f"no table {name} in this warehouse")
+        point_table(spark, name, path, spark.read.option("recursiveFileLookup", "true").parquet(path).schema)
+    return spark.table(name)
+
+
+def growing_table(spark: SparkSession, name: str, schema: StructType) -> str:
+    """Create the table `name` with the declared `schema` unless it exists.
+    Returns its folder; what is written to new folders in there adds to it."""
+    if spark.catalog.tableExists(name):
+        return table_location(spark, name)
+    path = newest_version(spark, name)
+    if path is None:
+        path = new_version(spark, name)
+        text = lambda kind: StringType() if isinstance(kind, VarcharType) else kind
+        write_whole(spark.createDataFrame([], StructType([StructField(f.name, text(f.dataType)) for f in schema])), path)
+    point_table(spark, name, path, schema)
+    return path
 
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace the catalog table `name` by the rows of `df`, which may read it.
+    """Replace the table `name` by the rows of `df`, which may read it.
 
-    The rows are written in full to a folder of their own in the warehouse;
-    then the table's location changes in one step.  If writing fails, the old
-    table stays as it is.  The version before stays in its folder, so frames
-    that read it remain readable.  Returns the new rows."""
+    The rows are written in full to a new version; then the table's location
+    changes in one step.  If writing fails, the old table stays as it is.
+    Frames that read one of the last few versions remain readable; of the
+    versions that this process wrote, older ones are deleted.  Returns the new
+    rows."""
     spark = df.sparkSession
-    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_versions/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    path = new_version(spark, name)
+    write_whole(df, path)
     new = spark.read.parquet(path)
     point_table(spark, name, path, new.schema)
+    versions = _written.setdefault(table_folder(spark, name), [])
+    versions.append(path)
+    while len(versions) > 1 + OLDER_VERSIONS:
+        files, old = file_system(spark, versions.pop(0))
+        files.delete(old, True)
     return new
 
 
-def point_table(spark: SparkSession, name: str, path: str, schema: StructType, options: str = "") -> None:
-    """Let the catalog table `name` show the Parquet files under `path`.
+def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Let the catalog table `name` show all Parquet files under `path`.
 
     A table whose columns change is defined anew."""
-    known = spark.catalog.tableExists(name)
-    kinds = lambda fields: [(f.name, f.dataType) for f in fields]
-    if known and not options and kinds(spark.table(name).schema) == kinds(schema):
+    kinds = lambda fields: [(f.name, "string" if isinstance(f.dataType, VarcharType) else f.dataType.simpleString()) for f in fields]
+    if spark.catalog.tableExists(name) and kinds(spark.table(name).schema) == kinds(schema):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {options} LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
     spark.catalog.refreshTable(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that the catalog table `name` shows."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder has its table `name`."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table `name` of a data folder.  Every job over tables
     starts here, so this also prepares the session."""
     prepare_session(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def spread(df):

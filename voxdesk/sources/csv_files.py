@@ -2,8 +2,8 @@
 
 Each file's bytes are decoded with the charset its row names (ISO-8859-1 when
 none is given) and split with column expressions, which follow CSV quoting
-(doubled quotes, quoted commas and line breaks), any line ends, and a header
-whose names may come in any order and case.  Work is spread by file.
+(doubled quotes, quoted commas and line breaks), LF or CRLF line ends, and a
+header whose names may come in any order and case.  Work is spread by file.
 """
 
 from __future__ import annotations
@@ -40,21 +40,21 @@ def _field_text(field: Column) -> Column:
     return F.nullif(F.when(F.contains(field, F.lit(ESCAPE)), plain).otherwise(value), F.lit(""))
 
 
-def _records(text: Column, name: Column) -> Column:
-    """The records of a file's text as arrays of raw fields.
+def _records(text: Column) -> Column:
+    """The records of a file's text as arrays of raw fields; null if a quote is
+    left open.
 
     Cut at its quotes, the text has what stands outside them in the pieces
     0, 2, 4, ...: only there do line ends and commas separate anything."""
 
     def marked(piece: Column, i: Column) -> Column:
-        ends = F.regexp_replace(piece, "\r\n|\r|\n", RECORD_END)
+        ends = F.regexp_replace(piece, "\r?\n", RECORD_END)
         return F.when(i % 2 == 0, F.replace(ends, F.lit(","), F.lit(FIELD_END))).otherwise(piece)
 
     def split(pieces: Column) -> Column:
         lines = F.split(F.array_join(F.transform(pieces, marked), '"'), RECORD_END)
         records = F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.split(line, FIELD_END))
-        broken = F.raise_error(F.concat(F.lit("CSV file does not parse, a quote is left open: "), name))
-        return F.when(F.size(pieces) % 2 == 1, records).otherwise(broken.cast("array<array<string>>"))
+        return F.when(F.size(pieces) % 2 == 1, records)
 
     return bind(F.split(_escaped(text), '"'), split)
 
@@ -62,7 +62,8 @@ def _records(text: Column, name: Column) -> Column:
 def split_csv_files(files: DataFrame) -> DataFrame:
     """One marker row per file (record_no 0) and one row per CSV record with
     its fields keyed by lower-cased header name (empty field = null; of two
-    columns with one name the first counts)."""
+    columns with one name the first counts).  A file that does not parse has
+    only its marker row, with parses false."""
     charset = F.coalesce("encoding", F.lit(DEFAULT_ENCODING))
     text = F.regexp_replace(F.call_function("decode", F.col("content"), charset), "^\ufeff", "")
     landing = F.array(*(F.lit(c) for c in LANDING_COLUMNS))
@@ -70,25 +71,31 @@ def split_csv_files(files: DataFrame) -> DataFrame:
     def described(records: Column) -> Column:
         header = F.coalesce(F.transform(F.get(records, 0), lambda h: F.lower(F.trim(F.coalesce(_field_text(h), F.lit(""))))),
                             F.array().cast("array<string>"))
-        return F.struct(header.alias("header"), F.when(F.size(records) > 0, records).otherwise(
+        return F.struct(records.isNotNull().alias("parses"), header.alias("header"), F.when(F.size(records) > 0, records).otherwise(
             F.array(F.array().cast("array<string>"))).alias("records"))
 
     parsed = spread(files).select(
         "file_id", "file_path", F.date_format("written_at", "yyyy-MM-dd").alias("export_day"),
-        bind(_records(text, F.coalesce("file_path", F.lit("?"))), described).alias("file"))
+        bind(_records(text), described).alias("file"))
     header_ok = (F.size("file.header") == len(LANDING_COLUMNS)) & (F.size(F.array_intersect("file.header", landing)) == len(LANDING_COLUMNS))
     # The header is record 0, which marks the file.
-    rows = parsed.select("file_id", "file_path", "export_day", header_ok.alias("header_ok"), F.size("file.header").alias("header_fields"),
+    rows = parsed.select("file_id", "file_path", "export_day", "file.parses", header_ok.alias("header_ok"), F.size("file.header").alias("header_fields"),
                          F.col("file.header").alias("header"), F.posexplode("file.records").alias("record_no", "values"))
     named = F.filter(
         F.transform("header", lambda h, i: F.struct(h.alias("key"), _field_text(F.get("values", i)).alias("value"), i.alias("i"))),
         lambda e: (e["i"] < F.size("values")) & (F.array_position("header", e["key"]) == e["i"] + 1))
     fields = F.map_from_entries(F.transform(named, lambda e: F.struct(e["key"], e["value"])))
     is_record = F.col("record_no") > 0
-    return rows.select("file_id", "file_path", "export_day", "header_ok", "header_fields", "record_no",
+    return rows.select("file_id", "file_path", "export_day", "parses", "header_ok", "header", "header_fields", "record_no",
                        F.when(is_record, F.size("values")).alias("n_fields"), F.when(is_record, fields).alias("fields"))
 
 
+def all_parsed(split: DataFrame) -> DataFrame:
+    """`split`, which raises when it reads a file that does not parse."""
+    broken = F.raise_error(F.concat(F.lit("CSV file does not parse, a quote is left open: "), F.coalesce("file_path", F.lit("?"))))
+    return split.withColumn("record_no", F.when(F.col("parses"), F.col("record_no")).otherwise(broken.cast("int")))
+
+
 def typed_records(split: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """file_id, record_no, `keep` and the 32 typed landing columns of every record."""
     cols = [typed_value(F.col("fields")[name], dtype).alias(name) for name, dtype, _ in LANDING_FIELDS]
@@ -96,8 +103,8 @@ def typed_records(split: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """Typed records of all exported CSV files."""
-    return typed_records(split_csv_files(files))
+    """Typed records of all exported CSV files; raises on one that does not parse."""
+    return typed_records(all_parsed(split_csv_files(files)))
 
 
 def write_json_records(records: DataFrame, path: str, partition_col: str | None = None) -> None:
@@ -108,10 +115,32 @@ def write_json_records(records: DataFrame, path: str, partition_col: str | None
     writer.json(path)
 
 
+# Why a file cannot be loaded, in the order in which reasons count.
+FAULTS = ["does_not_parse", "repeated_column", "unknown_column", "too_many_fields", "invalid_value", "text_too_long"]
+
+
+def checked_records(files: DataFrame) -> DataFrame:
+    """file_id, file_path, record_no, fault and the landing columns as text, for
+    the header (record 0) and every record of each file.
+
+    `fault` is the place in FAULTS of the first reason not to load the row, else
+    null.  A record with fewer fields than the header lacks none."""
+    split = split_csv_files(files)
+    known = F.array(*(F.lit(c) for c in LANDING_COLUMNS))
+    value = lambda name: F.col("fields")[name]
+    invalid = [value(n).isNotNull() & typed_value(value(n), t).isNull() for n, t, _ in LANDING_FIELDS if t.simpleString() != "string"]
+    too_long = [F.length(value(n)) > width for n, _, width in LANDING_FIELDS if width]
+    any_of = lambda checks: F.exists(F.array(*checks), lambda c: F.coalesce(c, F.lit(False)))
+    faults = [~F.col("parses"), F.size(F.array_distinct("header")) < F.size("header"), F.size(F.array_except("header", known)) > 0,
+              F.col("n_fields") > F.col("header_fields"), any_of(invalid), any_of(too_long)]
+    first = F.coalesce(*(F.when(fault, F.lit(i)) for i, fault in enumerate(faults)))
+    return split.select("file_id", "file_path", "record_no", first.alias("fault"), *(value(c).alias(c) for c in LANDING_COLUMNS))
+
+
 def csv_to_json(files: DataFrame, path: str) -> None:
     """Convert exported CSV files to JSON Lines, grouped in output folders by
     the day the file was written."""
-    write_json_records(typed_records(split_csv_files(files), keep=("export_day",)), path, "export_day")
+    write_json_records(typed_records(all_parsed(split_csv_files(files)), keep=("export_day",)), path, "export_day")
 
 
 def file_audit(files: DataFrame) -> DataFrame:
@@ -119,7 +148,7 @@ def file_audit(files: DataFrame) -> DataFrame:
 
     A record is bad when an integer, double or date field holds text that is
     not a valid value of its type, or when its field count differs from the
-    header's."""
+    header's.  A file that does not parse has header_ok false and no records."""
     split = split_csv_files(files)
     typed_checks = []
     for name, dtype, _ in LANDING_FIELDS:
