@@ -8,13 +8,13 @@ import math
 import duckdb
 import pytest
 
-from voxdesk.operators import estimates, insights, products, profiles, quality, reports, scoring, textmining
+from voxdesk.operators import delivery, estimates, history, insights, products, profiles, quality, reports, scoring, textmining
 from voxdesk.schema import LANDING_COLUMNS
 from voxdesk.session import read_table
 from voxdesk.sources import payloads
 
 TABLES = ["feedback_log", "feedback_payloads", "feedback_csv_files", "product_catalog", "staff_pool",
-          "category_tree", "sentiment_lexicon"]
+          "category_tree", "sentiment_lexicon", "outbox_chunks", "outbox_posts"]
 
 
 def _log(t):
@@ -86,6 +86,10 @@ CASES = {
                            lambda t: textmining.complaint_keywords(_log(t), t("sentiment_lexicon"))),
     "lexicon_coverage": (textmining.LEXICON_COVERAGE_SQL,
                          lambda t: textmining.lexicon_coverage(_log(t), t("sentiment_lexicon"))),
+    "product_metrics_history": (history.PRODUCT_METRICS_HISTORY_SQL, lambda t: history.product_metrics_history(_log(t))),
+    "low_rating_recovery": (history.LOW_RATING_RECOVERY_SQL, lambda t: history.low_rating_recovery(_log(t))),
+    "outbox_delivery_log": (delivery.OUTBOX_DELIVERY_LOG_SQL,
+                            lambda t: delivery.delivery_log(t("outbox_chunks"), t("outbox_posts"))),
     "repeated_review_texts": (textmining.REPEATED_REVIEW_TEXTS_SQL, lambda t: textmining.repeated_review_texts(_log(t))),
 }
 for _name in ["staff_scorecard", "product_metrics_by_category", "daily_feedback_trend", "store_location_summary",

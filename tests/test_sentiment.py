@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voxdesk.functions.sentiment import score_texts
+from voxdesk.functions.text import raw_tokens
 from voxdesk.functions.scores import sentiment_category, satisfaction_index, scaled_sentiment, training_recommendation
 from voxdesk.session import read_table
 from tests.reference_scorer import score as py_score
@@ -81,3 +82,21 @@ def test_index_scaled_and_training(spark):
         "Customer Handling, Communication Skills", "Communication Skills",
         "No Training Required", "No Training Required",
     ]
+
+
+def test_large_lexicons_score_alike(spark, odd_dir):
+    texts = read_table(spark, odd_dir, "feedback_log").select("product_review_text").union(
+        spark.createDataFrame([(None,), ("",), ("no such words",)], "product_review_text string"))
+    lexicon = read_table(spark, odd_dir, "sentiment_lexicon")
+    small, large = (score_texts(texts, "product_review_text", lexicon, most_literals=n) for n in (1_000, 10))
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+def test_long_runs_of_punctuation_take_no_time(spark):
+    # Made-up texts: one long run of marks before, within and after words.
+    marks = "!?" * 100_000
+    texts = spark.createDataFrame([(marks + "a",), ("a" + marks + "b",), (f"good {marks}",), (f"a{marks}",), ("«ok» (fine), a-b!",)], "t string")
+    start = time.monotonic()
+    found = [r[0] for r in texts.select(raw_tokens("t")).collect()]
+    assert time.monotonic() - start < 20
+    assert found == [["a"], ["a" + marks + "b"], ["good"], ["a"], ["«ok»", "fine", "a-b"]]

@@ -16,11 +16,12 @@ The rules, applied to the tokens of one text (see `voxdesk.functions.text`):
    from zero per "!" in the text, at most ``MAX_EXCLAIMS``.
 6. score = round(s / sqrt(s^2 + ALPHA), 4); a text with no hits scores 0.0.
 
-The scorer is a pure per-row expression over higher-order array functions, so
+The scorer is a per-row expression over higher-order array functions, so
 scoring a table is a narrow projection: no shuffle, no join back, and repeated
 texts cost nothing but CPU.  The lexicon enters the plan as literal maps of a
-few entries each; a token's hash says which of them to look in, so a lookup
-takes the same time however large the lexicon is.
+few entries each; a token's hash says which of them to look in.  A lexicon that
+is too large for a plan is joined to the words of the texts instead, and each
+text is scored with a map of the entries that it needs.
 """
 
 from __future__ import annotations
@@ -42,22 +43,27 @@ DISTANCE_SCALE = [1.0, 0.95, 0.9]  # booster weight by distance 1, 2, 3
 CONTRAST_WORD = "but"
 
 ENTRIES_PER_MAP = 8
+# The largest lexicon, in entries, that becomes part of the plan.
+MOST_LITERALS = 5_000
+ENTRY_MAP = "map<string,struct<kind:string,weight:double>>"
 
 
-def lexicon_maps(lexicon: DataFrame) -> Column:
-    """The lexicon as a literal array of maps from token to struct(kind, weight).
+def lexicon_entries(lexicon: DataFrame) -> DataFrame:
+    """token (lower-cased) and entry, a struct of kind and weight.  Of entries
+    that coincide, the one whose spelling sorts first counts."""
+    entry = F.struct(F.col("kind"), F.col("weight").cast("double").alias("weight"))
+    return lexicon.where(F.col("token").isNotNull()).groupBy(F.lower("token").alias("token")).agg(F.min_by(entry, "token").alias("entry"))
 
-    A token is in the map that its hash numbers.  Tokens are lower-cased; of
-    entries that coincide then, the one whose spelling sorts first counts."""
-    entries = lexicon.where(F.col("token").isNotNull()).groupBy(F.lower("token").alias("token")).agg(
-        F.min_by(F.struct("kind", "weight"), "token").alias("entry"))
-    entries = entries.select("token", "entry.*", F.xxhash64("token").alias("hash")).collect()
-    maps: list[list[Column]] = [[] for _ in range(1 + len(entries) // ENTRIES_PER_MAP)]
-    for r in sorted(entries, key=lambda r: r["token"]):
+
+def lexicon_maps(entries: DataFrame) -> Column:
+    """`lexicon_entries` as a literal array of maps from token to entry; a token
+    is in the map that its hash numbers."""
+    rows = entries.select("token", "entry.*", F.xxhash64("token").alias("hash")).collect()
+    maps: list[list[Column]] = [[] for _ in range(1 + len(rows) // ENTRIES_PER_MAP)]
+    for r in sorted(rows, key=lambda r: r["token"]):
         value = F.struct(F.lit(r["kind"]).alias("kind"), F.lit(r["weight"]).cast("double").alias("weight"))
         maps[r["hash"] % len(maps)] += [F.lit(r["token"]), value]
-    kind = "map<string,struct<kind:string,weight:double>>"
-    return F.array(*(F.create_map(*m).cast(kind) for m in maps))
+    return F.array(*(F.create_map(*m).cast(ENTRY_MAP) for m in maps))
 
 
 def lexicon_entry(lex: Column, size: Column, token: Column) -> Column:
@@ -114,6 +120,15 @@ def compound_score(text: Column, lex: Column) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("double")).otherwise(score)
 
 
-def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "sentiment_score") -> DataFrame:
+def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "sentiment_score",
+                most_literals: int = MOST_LITERALS) -> DataFrame:
     """Add the compound score of `text_col` as `out_col` (null for null text)."""
-    return df.withColumn(out_col, compound_score(F.col(text_col), lexicon_maps(lexicon)))
+    entries, text = lexicon_entries(lexicon), F.col(text_col)
+    if entries.limit(most_literals + 1).count() <= most_literals:
+        return df.withColumn(out_col, compound_score(text, lexicon_maps(entries)))
+    key = F.sha2(text, 256).alias("_text")
+    words = df.select(key, F.explode(F.array_distinct(lower_tokens(text))).alias("token")).distinct()
+    needed = words.join(entries, "token").groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("token", "entry"))).alias("_entries"))
+    found = df.withColumn("_text", key).join(needed, "_text", "left")
+    own = F.coalesce(F.col("_entries"), F.create_map().cast(ENTRY_MAP))
+    return found.withColumn(out_col, compound_score(text, F.array(own))).drop("_text", "_entries")

@@ -7,7 +7,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxdesk.operators import estimates, models, profiles, quality, synthetic, textmining
+from voxdesk.operators import delivery, estimates, history, models, profiles, quality, synthetic, textmining
 from voxdesk.session import read_table, scratch_path
 from voxdesk.sources import landing
 
@@ -234,3 +234,23 @@ def customer_sentiment_trend(spark, data_dir):
 def staff_product_mix(spark, data_dir):
     """How each staff member's rows spread over product categories."""
     return profiles.staff_product_mix(_log(spark, data_dir))
+
+
+def product_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's metrics as they stood on every feedback day."""
+    return history.product_metrics_history(read_table(spark, data_dir, "feedback_log"))
+
+
+def low_rating_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers came back after a badly rated contact, and how it went."""
+    return history.low_rating_recovery(read_table(spark, data_dir, "feedback_log"))
+
+
+def staffing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected daily feedback per store for the next four weeks, with a back-test."""
+    return history.staffing_forecast(read_table(spark, data_dir, "feedback_log"))
+
+
+def outbox_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which report messages arrived, failed or were never sent."""
+    return delivery.delivery_log(read_table(spark, data_dir, "outbox_chunks"), read_table(spark, data_dir, "outbox_posts"))

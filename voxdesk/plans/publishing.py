@@ -7,18 +7,28 @@ reads the rows written, as the tables would be shared between teams.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voxdesk.operators.products import product_metrics, stage_feedback
+from voxdesk.operators.products import BUILD_CUSTOMER_FEEDBACK_SQL, product_metrics, stage_feedback
 from voxdesk.operators.reports import outbox_rows, report_messages, review_chunks
 from voxdesk.operators.scoring import analyze_feedback, review_sentiment as score_reviews
-from voxdesk.operators import insights
-from voxdesk.schema import SCORE_FIELDS, extend_schema, table_columns
-from voxdesk.session import read_table, replace_table
+from voxdesk.operators import insights, sharing
+from voxdesk.schema import LANDING_COLUMNS, METRIC_FIELDS, SCORE_FIELDS, extend_schema, table_columns
+from voxdesk.session import named_table, read_table, replace_table
 
 STAGE_VIEW = "stage_src_customer_feedback"
 PUBLISHED_TABLE = "customer_feedback"
 ANALYSIS_TABLE = "scored_feedback"
 OUTBOX_TABLE = "report_outbox"
+SHAREABLE_TABLE = "shareable_feedback"
+# The landing table under its own name, as the staging view reads it.
+RAW_TABLE = "feedback_log"
+
+NAMED_TABLE_AUDIT_SQL = """
+WITH s AS (SELECT count(*) AS rows, count(DISTINCT product_name) AS products, sum(customer_support_rating)::BIGINT AS total FROM feedback_log)
+SELECT stage, rows, column_count, products, total AS support_rating_sum
+FROM s, (VALUES ('landing', 32), ('staged', 39), ('published', 39), ('analysis', 42)) v(stage, column_count)
+"""
 
 
 def publish_customer_feedback(raw: DataFrame, table: str = PUBLISHED_TABLE, view_name: str = STAGE_VIEW) -> DataFrame:
@@ -122,7 +132,50 @@ def staff_training_needs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name and type of each column of the analysis table, derived
-    from the published table's own schema plus the three score columns."""
-    staged = stage_feedback(read_table(spark, data_dir, "feedback_log"))
-    target = extend_schema(staged.schema, SCORE_FIELDS)
-    return spark.createDataFrame(table_columns(target), "position int, name string, type string")
+    from the landing table's own schema plus metrics and scores."""
+    landed = read_table(spark, data_dir, "feedback_log").select(*LANDING_COLUMNS).schema
+    return spark.createDataFrame(table_columns(extend_schema(landed, METRIC_FIELDS + SCORE_FIELDS)), "position int, name string, type string")
+
+
+def open_named_tables(spark: SparkSession) -> dict[str, str]:
+    """Make the tables of the last audited refresh known to this session, which
+    may be a later one.  Returns the name of each stage's table.
+
+    Staged rows are a view over the landing table: they always show its present
+    rows and take no space."""
+    names = {"landing": RAW_TABLE, "staged": STAGE_VIEW, "published": PUBLISHED_TABLE, "analysis": ANALYSIS_TABLE}
+    for stage, name in names.items():
+        if stage != "staged":
+            named_table(spark, name)
+    # In full, since a temporary view may have the same name.
+    names["staged"] = f"{spark.catalog.currentDatabase()}.{STAGE_VIEW}"
+    spark.sql(f"CREATE OR REPLACE VIEW {names['staged']} AS {BUILD_CUSTOMER_FEEDBACK_SQL}")
+    return names
+
+
+def audit_named_tables(spark: SparkSession) -> DataFrame:
+    """Rows, columns, products and the sum of support ratings of each stage's
+    table, read by name.  All but the number of columns must agree."""
+    found = None
+    for stage, name in open_named_tables(spark).items():
+        rows = spark.table(name)
+        facts = rows.agg(F.count("*").alias("rows"), F.lit(len(rows.columns)).alias("column_count"),
+                         F.count_distinct("product_name").alias("products"), F.sum("customer_support_rating").alias("support_rating_sum"))
+        facts = facts.select(F.lit(stage).alias("stage"), "*")
+        found = facts if found is None else found.unionByName(facts)
+    return found
+
+
+def named_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the landing, published and analysis tables by what the data
+    folder holds, then reconcile all stages by name."""
+    replace_table(read_table(spark, data_dir, "feedback_log").select(*LANDING_COLUMNS), RAW_TABLE)
+    published = publish_customer_feedback(named_table(spark, RAW_TABLE))
+    write_analysis(published, read_table(spark, data_dir, "sentiment_lexicon"))
+    return audit_named_tables(spark)
+
+
+def shareable_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the scored feedback without personal data as a table of its own."""
+    scored = analyze_feedback(stage_feedback(read_table(spark, data_dir, "feedback_log")), read_table(spark, data_dir, "sentiment_lexicon"))
+    return replace_table(sharing.without_personal_data(scored, sharing.pseudonym_secret(spark)), SHAREABLE_TABLE)
