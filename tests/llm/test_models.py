@@ -1,19 +1,22 @@
 """Learned operators: brute-force counts and accuracy on texts not learned from.  All texts are made up."""
 
+import itertools
 import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import awkward, documents, prose
-from voxdesk.llm.chains import STRETCH, forward_backward
+from voxdesk.llm.chains import STRETCH, ChainField, Features, forward_backward
 from voxdesk.llm.language_id import identify_languages
 from voxdesk.llm.language_model import Model, expected_counts, forward_scores, score_texts
 from voxdesk.llm.toxicity import score_toxicity
+from voxdesk.llm.words import inner_keys, split_words
 
 NORTH, SOUTH = "ka lo mi ter un sol dri pa ne vo", "cho esa ria que don lla mente izo uba osa"
 
@@ -72,6 +75,31 @@ def test_long_texts_are_judged_as_if_uncut():
     assert all(np.allclose(a, b, atol=1e-4) for a, b in zip(cut, whole))
 
 
+def test_word_marginals_equal_the_sum_over_all_labellings():
+    rng = np.random.default_rng(4)
+    kinds, more, cuts = rng.integers(0, 30, (7, 2)).astype(np.int32), rng.integers(0, 30, 12).astype(np.int32), np.array([0, 1, 3, 4, 6, 9, 11, 12])
+    field = ChainField(rng.normal(size=(30, 3)).astype(np.float32), rng.normal(size=3), rng.normal(size=(3, 3)))
+    bounds = np.array([0, 4, 4, 7])
+    want = np.zeros((7, 3))
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        for labels in itertools.product(range(3), repeat=b - a):
+            energy = sum(field.weights[[*kinds[a + i], *more[cuts[a + i] : cuts[a + i + 1]]], y].sum() for i, y in enumerate(labels))
+            energy += sum(field.move[y, z] for y, z in itertools.pairwise(labels)) + (field.start[labels[0]] if labels else 0)
+            want[range(a, b), labels] += np.exp(energy)
+    want /= want.sum(1, keepdims=True)
+    assert np.allclose(field.posteriors(Features(kinds, more, cuts), bounds), want, atol=1e-5)
+
+
+def test_words_end_at_marks_and_in_scripts_without_spaces():
+    texts = ['("Idiot")!', "¿qué? «oui»—non", "你好,世界", "a-b  c", None, "", "สวัส x"]
+    words = split_words(pa.array(texts), at_marks=True)
+    found = [bytes(words.data[a:b]).decode() for a, b in zip(words.starts, words.ends)]
+    assert [found[a:b] for a, b in itertools.pairwise(words.bounds)] == [
+        ["idiot"], ["qué", "oui", "non"], list("你好世界"), ["a", "b", "c"], [], [], [*"สวัส", "x"]]
+    keys, cuts = inner_keys(split_words(pa.array(["abcd bcde ab"])), 3)
+    assert cuts.tolist() == [0, 2, 4, 5] and keys[1] == keys[2] and len(set(keys.tolist())) == 4
+
+
 def brute_base(rows):
     words = [[re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", r.text or "")] + [None] for r in rows]
     counts = Counter(w for ws, r in zip(words, rows) if not r.held_out for w in ws)

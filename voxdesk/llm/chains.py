@@ -79,6 +79,37 @@ def forward_backward(bounds: np.ndarray, start: np.ndarray, move: np.ndarray, po
         yield Block(np.concatenate(places)[pick], np.concatenate(posterior)[pick], opening, pairs, fit)
 
 
+@dataclass
+class Features:
+    """Hashed features of words: one of each kind, and any number of further ones."""
+
+    kinds: np.ndarray  # word by kind
+    more: np.ndarray  # further features, word after word
+    bounds: np.ndarray  # where each word's further features begin and end; each has one at least
+
+    def __len__(self) -> int:
+        return len(self.kinds)
+
+    def of(self, rows: np.ndarray) -> "Features":
+        if not len(self.more):
+            return Features(self.kinds[rows], self.more, self.bounds)
+        counts = np.diff(self.bounds)[rows]
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        return Features(self.kinds[rows], self.more[np.repeat(self.bounds[rows] - bounds[:-1], counts) + np.arange(bounds[-1])], bounds)
+
+    def energy(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weights of each word's features."""
+        total = np.zeros((len(self), weights.shape[1]), np.float32)
+        for column in self.kinds.T:
+            total += weights[column]
+        return total + np.add.reduceat(weights[self.more], self.bounds[:-1]) if len(self.more) else total
+
+    def slopes(self, slope: np.ndarray, size: int) -> np.ndarray:
+        """Sum of the words' slopes by feature."""
+        total = sum(np.bincount(column, slope, size) for column in self.kinds.T)
+        return total + np.bincount(self.more, np.repeat(slope, np.diff(self.bounds)), size) if len(self.more) else total
+
+
 @dataclass
 class ChainField:
     """A linear-chain conditional random field over hashed word features."""
@@ -87,23 +118,21 @@ class ChainField:
     start: np.ndarray
     move: np.ndarray  # label by next label
 
-    def posteriors(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def posteriors(self, features: Features, bounds: np.ndarray) -> np.ndarray:
         """Probability of each label at each word."""
         result = np.empty((len(features), self.weights.shape[1]), np.float32)
         for block in self._blocks(features, bounds):
             result[block.places] = block.posterior
         return result
 
-    def _blocks(self, features: np.ndarray, bounds: np.ndarray) -> Iterator[Block]:
-        energy = np.zeros((len(features), self.weights.shape[1]), np.float32)
-        for column in features.T:
-            energy += self.weights[column]
+    def _blocks(self, features: Features, bounds: np.ndarray) -> Iterator[Block]:
+        energy = features.energy(self.weights)
         energy = np.exp(energy - energy.max(1, keepdims=True)) + np.float32(1e-30)
         start, move = np.exp(self.start).astype(np.float32), np.exp(self.move).astype(np.float32)
         return forward_backward(bounds, start, move, energy.__getitem__)
 
 
-def fit_field(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, label_count: int,
+def fit_field(features: Features, labels: np.ndarray, bounds: np.ndarray, label_count: int,
               rounds: int = 4, rate: float = 0.3, batches: int = 24, decay: float = 1e-6) -> ChainField:
     """Raise the likelihood of the labels by adaptive gradient steps over batches of texts."""
     size = 1 << FEATURE_BITS
@@ -118,7 +147,7 @@ def fit_field(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, labe
             rows = np.repeat(bounds[chosen] - inner[:-1], lengths) + np.arange(inner[-1])
             if not len(rows):
                 continue
-            f, y = features[rows], labels[rows]
+            f, y = features.of(rows), labels[rows]
             slope = np.zeros((len(rows), label_count))
             slope[np.arange(len(rows)), y] = 1
             start, move = np.zeros(label_count), np.zeros((label_count, label_count))
@@ -131,7 +160,7 @@ def fit_field(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, labe
             inside = np.ones(len(rows), bool)
             inside[opens] = False
             np.add.at(move, (y[:-1][inside[1:]], y[1:][inside[1:]]), 1)
-            weights = np.stack([sum(np.bincount(c, slope[:, k], size) for c in f.T) for k in range(label_count)], 1)
+            weights = np.stack([f.slopes(slope[:, k], size) for k in range(label_count)], 1)
             for x, grade, square in zip((field.weights, field.start, field.move), (weights, start, move), squares):
                 grade = grade - decay * len(rows) * x
                 square += grade * grade
@@ -139,10 +168,12 @@ def fit_field(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, labe
     return field
 
 
-def hashed(*keys: np.ndarray) -> np.ndarray:
-    """Feature numbers of several keys per word; each kind of key counts apart."""
+def hashed(*keys: np.ndarray, more: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.uint64), np.zeros(1, np.int64))) -> Features:
+    """Features from one or several keys per word, and from `more` keys with
+    their bounds; each kind of key counts apart."""
     odd = np.uint64(0xD6E8FEB86659FD93)
-    return np.stack([(((k + np.uint64(i + 1)) * odd) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for i, k in enumerate(keys)], 1)
+    number = lambda k, i: (((k + np.uint64(i)) * odd) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+    return Features(np.stack([number(k, i + 1) for i, k in enumerate(keys)], 1), number(more[0], 0), more[1])
 
 
 def thinned(rows: DataFrame, key: str, per_label: int) -> DataFrame:

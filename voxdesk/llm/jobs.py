@@ -63,9 +63,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of them, by id, is not learned from."""
     docs = read_table(spark, data_dir, "documents").withColumn("learned_from", remainder_of_id("doc_id", 4) != 2)
-    found = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"), "learned_from")
+    found = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"), "learned_from", spans=True)
     return found.select("doc_id", (~F.col("learned_from")).alias("held_out"), "score",
-                        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+                        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "toxic_spans")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

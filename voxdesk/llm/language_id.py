@@ -1,7 +1,7 @@
 """Language of text by a linear-chain conditional random field over words.
 
 Each word gets a probability for every language, from its spelling (itself,
-its first and last letters, three letters from its middle) and from its
+its first and last letters, and every three bytes in a row) and from its
 neighbours' languages.  Texts that switch between languages are thus labelled
 word by word; a document takes the language with the largest share.
 """
@@ -17,23 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
-from voxdesk.llm.chains import ChainField, fit_field, fit_on_sample, hashed
-from voxdesk.llm.words import Words, beginning_keys, ending_keys, middle_keys, portions, split_words
+from voxdesk.llm.chains import ChainField, Features, fit_field, fit_on_sample, hashed
+from voxdesk.llm.words import Words, beginning_keys, ending_keys, inner_keys, portions, split_words
 
 UNDETERMINED = "und"
 # Texts to learn from: so many of each language, none longer than this.
 TEXTS_PER_LANGUAGE, LONGEST = 1_200, 20_000
 
 
-def spelling(words: Words) -> np.ndarray:
+def spelling(words: Words) -> Features:
     return hashed(words.keys, ending_keys(words, 2), ending_keys(words, 3), beginning_keys(words, 2),
-                  beginning_keys(words, 3), middle_keys(words, 3))
+                  beginning_keys(words, 3), more=inner_keys(words, 3))
 
 
 def learn(sample: pd.DataFrame) -> tuple[list[str], ChainField]:
     """The languages by name, and the field that tells them apart."""
     names = sorted(sample["label"].unique())
-    words = split_words(pa.array(sample["text"], pa.string()))
+    words = split_words(pa.array(sample["text"], pa.string()), at_marks=True)
     labels = np.repeat(np.searchsorted(names, sample["label"]) if names else np.zeros(0, int), words.counts)
     return names, fit_field(spelling(words), labels, words.bounds, max(1, len(names)))
 
@@ -46,7 +46,8 @@ def identify_languages(docs: DataFrame, learn_from: str, language: str = "lang",
     `learn_from` holds (TEXTS_PER_LANGUAGE texts of each language).  Returns
     doc_id, learn_from, lang_pred and score: the mean probability of that
     language over the words.  With `per_word`, also word_langs, the likeliest
-    language of each word; with `whole_rows`, also document, the row itself.
+    language of each word (punctuation separates words; in scripts without
+    spaces each character is one); with `whole_rows`, also document, the row itself.
 
     A text that is null or has no letter gets `und` and score 0, and so does
     every text where there is nothing to learn from.  Ties go to the language
@@ -61,7 +62,7 @@ def identify_languages(docs: DataFrame, learn_from: str, language: str = "lang",
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            words = split_words(batch.column(0))
+            words = split_words(batch.column(0), at_marks=True)
             found = field.value.posteriors(spelling(words), words.bounds)
             texts = len(batch)
             shares = np.stack([np.bincount(words.owners, p, texts) for p in found.T], 1) / np.maximum(words.counts, 1)[:, None]

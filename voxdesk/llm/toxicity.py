@@ -4,7 +4,7 @@ Labels say which documents are toxic, not where.  Words that occur in toxic
 documents and hardly ever in clean ones, or begin like such words, are taken
 as the toxic ones; the field learns from documents labelled word by word that
 way.  Its marginal probabilities give the spans.  A document's score follows
-from its most toxic word and from the number of toxic words expected in it.
+from its most toxic words: one alone may be there by chance.
 """
 
 from __future__ import annotations
@@ -18,19 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
-from voxdesk.llm.chains import ChainField, fit_field, fit_on_sample, hashed, thinned
+from voxdesk.llm.chains import ChainField, Features, fit_field, fit_on_sample, hashed, thinned
 from voxdesk.llm.words import Words, beginning_keys, ending_keys, portions, split_words
 
 # Texts to learn from: so many toxic and so many clean ones, none longer than this.
 TEXTS_PER_LABEL, LONGEST = 4_000, 20_000
 # A word marks toxicity if its share of the toxic texts is this many times its
-# share of the clean ones, and so many toxic texts hold it that chance would
-# bring about fewer than this many such words among all.
-LEAST_RATIO, BY_CHANCE = 20.0, 0.5
+# share of the clean ones, and so many of the texts that hold it are toxic that
+# chance would bring about fewer than this many such words among all.
+LEAST_RATIO, BY_CHANCE = 4.0, 0.5
+# A text is judged by its most toxic words, so many of them.
+TOP_WORDS = 3
 SPAN_PROBABILITY = 0.5
 
 
-def spelling(words: Words) -> np.ndarray:
+def spelling(words: Words) -> Features:
     return hashed(words.keys, beginning_keys(words, 4), beginning_keys(words, 5), beginning_keys(words, 6), ending_keys(words, 4))
 
 
@@ -45,24 +47,29 @@ def mark_words(words: Words, toxic: np.ndarray) -> np.ndarray:
         inside = np.bincount(once[bad] // max(len(toxic), 1), minlength=len(kinds))
         outside = np.bincount(once[~bad] // max(len(toxic), 1), minlength=len(kinds))
         ratio = inside / max(toxic.sum(), 1) / ((outside + 0.1) / max((~toxic).sum(), 1))
-        surprise = inside * np.log(max(len(toxic), 1) / max(toxic.sum(), 1))
+        # Chernoff's bound on drawing so many toxic texts among those that hold the word.
+        share, among = toxic.mean().clip(1e-9, 1 - 1e-9) if len(toxic) else 0.5, inside / np.maximum(inside + outside, 1)
+        surprise = inside * np.log(among.clip(1e-9) / share) + outside * np.log((1 - among).clip(1e-9) / (1 - share))
         marked |= ((surprise >= np.log(max(len(kinds), 1) / BY_CHANCE)) & (ratio >= LEAST_RATIO))[kind]
     return (marked & by_word).astype(int)
 
 
 def evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Per text: log odds of its most toxic word, and log of the expected number."""
+    """Per text: log odds of its TOP_WORDS most toxic words, falling."""
     texts = len(words.bounds) - 1
-    most, expected = np.full(texts, 1e-6), np.bincount(words.owners, toxic, texts).astype(float)
-    np.maximum.at(most, words.owners, toxic)
+    order = np.lexsort((-toxic, words.owners))  # each text's words by falling toxicity
+    most = np.full((texts, TOP_WORDS), 1e-6)
+    for i in range(TOP_WORDS):
+        some = words.counts > i
+        most[some, i] = toxic[order[words.bounds[:-1][some] + i]]
     most = most.clip(1e-6, 1 - 1e-6)
-    return np.stack([np.log(most / (1 - most)), np.log(expected + 1e-3)], 1)
+    return np.log(most / (1 - most))
 
 
 def fit_scale(signs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression of the labels on the evidence (Newton steps)."""
     x, y = np.column_stack([signs, np.ones(len(signs))]), toxic.astype(float)
-    w, prior = np.zeros(3), np.diag([0.5, 0.5, 0.05])
+    w, prior = np.zeros(x.shape[1]), np.diag([0.5] * signs.shape[1] + [0.05])
     for _ in range(25 if len(x) else 0):
         p = 1 / (1 + np.exp(-(x @ w).clip(-30, 30)))
         w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + prior, x.T @ (y - p) - prior @ w)
@@ -75,11 +82,11 @@ def learn(sample: pd.DataFrame) -> tuple[ChainField, np.ndarray, bool]:
     The scale is fitted to texts that the field did not see: each half of the
     sample is judged by a field learned from the other half."""
 
-    def described(texts: pd.DataFrame) -> tuple[Words, np.ndarray, np.ndarray]:
-        words = split_words(pa.array(texts["text"], pa.string()))
+    def described(texts: pd.DataFrame) -> tuple[Words, Features, np.ndarray]:
+        words = split_words(pa.array(texts["text"], pa.string()), at_marks=True)
         return words, spelling(words), texts["label"].to_numpy(dtype=int) == 1
 
-    def fitted(words: Words, features: np.ndarray, toxic: np.ndarray) -> ChainField:
+    def fitted(words: Words, features: Features, toxic: np.ndarray) -> ChainField:
         return fit_field(features, mark_words(words, toxic), words.bounds, 2)
 
     def scale() -> tuple[np.ndarray, bool]:
@@ -120,9 +127,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: str, doc_id:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field, scale, usable = model.value
         for batch in portions(batches):
-            words = split_words(batch.column(0))
+            words = split_words(batch.column(0), at_marks=True)
             found = field.posteriors(spelling(words), words.bounds)[:, 1]
-            odds = evidence(words, found) @ scale[:2] + scale[2]
+            odds = evidence(words, found) @ scale[:-1] + scale[-1]
             columns = [batch.column(1), batch.column(2), pa.array(usable / (1 + np.exp(-odds.clip(-30, 30))))]
             if spans:
                 hit = np.flatnonzero(found >= SPAN_PROBABILITY)

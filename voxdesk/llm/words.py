@@ -20,6 +20,9 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+IS_MARK = IS_SPACE.copy()  # space and ASCII punctuation
+IS_MARK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BLOCK = 1 << 20
 # Texts are taken in portions of about this many bytes, or one by one if longer.
@@ -104,8 +107,27 @@ def span_keys(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(keys)
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """The words of a string column; a null text counts as empty."""
+def marks_and_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of UTF-8 belong to punctuation or space, and where characters
+    begin that are written without spaces between words."""
+    second = np.append(data[1:], np.uint8(0)) if len(data) else data
+    mark = IS_MARK[data]
+    two = np.flatnonzero((data == 0xC2) & np.isin(second, [0xA1, 0xAB, 0xB7, 0xBB, 0xBF]))  # inverted marks, guillemets, middle dot
+    three = np.flatnonzero(((data == 0xE2) | (data == 0xE3)) & (second == 0x80))  # typographic quotes and dashes, ideographic stops
+    for i in range(3):
+        mark[three + i] = True
+        mark[two + min(i, 1)] = True
+    letters = (data >= 0xE3) & (data <= 0xE9)  # kana and Chinese characters
+    letters |= (data == 0xE0) & (second >= 0xB8) & (second <= 0xBB)  # Thai, Lao
+    letters |= (data == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])  # Burmese, Khmer
+    return mark, np.flatnonzero(letters & ~mark)
+
+
+def split_words(texts: pa.Array | pa.ChunkedArray, at_marks: bool = False) -> Words:
+    """The words of a string column; a null text counts as empty.
+
+    With `at_marks`, punctuation separates words too, and characters of scripts
+    without spaces are a word each."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -113,21 +135,34 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = LOWER[np.frombuffer(buffer, np.uint8)[at[0] : at[-1]]] if at[-1] > at[0] else np.zeros(0, np.uint8)
     at = at - at[0]
-    gap = np.ones(len(data) + 1, bool)
-    gap[1:] = np.append(IS_SPACE[data[:-1]], True) if len(data) else True
-    gap[at] = True  # a word ends with its text
-    word = ~IS_SPACE[data]
-    starts = np.flatnonzero(word & gap[:-1])
-    # After a word's last byte comes a space or the start of another text.
-    after = np.ones(len(data), bool)
-    after[:-1] = ~word[1:]
-    inner = at[(at > 0) & (at <= len(data))]
-    after[inner - 1] = True
-    ends = np.flatnonzero(word & after) + 1
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at] = True  # a word ends with its text
+    if at_marks:
+        mark, letters = marks_and_letters(data)
+        cut[letters] = cut[letters + 3] = True
+        word = ~mark
+    else:
+        word = ~IS_SPACE[data]
+    starts = np.flatnonzero(word & (cut[:-1] | np.append(True, ~word)[:-1]))
+    ends = np.flatnonzero(word & (cut[1:] | np.append(~word, True)[1:])) + 1
     keys = span_keys(_BYTE_VALUES[data], starts, ends) if len(starts) else np.zeros(0, np.uint64)
     return Words(data, starts, ends, keys, np.searchsorted(starts, at), at)
 
 
+def inner_keys(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all runs of `length` bytes of each word, one in a shorter word, and
+    where each word's keys begin and end."""
+    counts = np.maximum(words.ends - words.starts - length + 1, 1)
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    place = np.repeat(words.starts - bounds[:-1], counts) + np.arange(bounds[-1])
+    end = np.repeat(words.ends, counts)
+    key = np.ones(len(place), np.uint64)
+    for on in range(length):
+        value = _BYTE_VALUES[words.data[np.minimum(place + on, end - 1)]] if len(place) else key
+        key = key * np.uint64(_BASE) + np.where(place + on < end, value, np.uint64(0))
+    return mix(key), bounds
+
+
 def ending_keys(words: Words, length: int) -> np.ndarray:
     """Keys of the last `length` bytes of each word (fewer in shorter words)."""
     key = np.zeros(len(words.starts), np.uint64)
@@ -146,9 +181,3 @@ def beginning_keys(words: Words, length: int) -> np.ndarray:
         value = np.where(place < words.ends, _BYTE_VALUES[words.data[np.minimum(place, max(len(words.data) - 1, 0))]], np.uint64(0)) if len(place) else key
         key = key * np.uint64(_BASE) + value
     return mix(key)
-
-
-def middle_keys(words: Words, length: int) -> np.ndarray:
-    """Keys of `length` bytes from the middle of each word (all of a shorter word)."""
-    begin = words.starts + np.maximum(0, words.ends - words.starts - length) // 2
-    return beginning_keys(Words(words.data, begin, words.ends, words.keys, words.bounds, words.texts), length)
