@@ -21,17 +21,24 @@ from voxdesk.session import read_table
 TOXIC_SCORE = 0.3
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A name that none of the documents' columns has."""
+    return "_" + "_".join(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
-    found = language_id.identify_languages(docs.withColumn("_labelled", F.col("lang").isNotNull()), "_labelled", whole_rows=True)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*").drop("_labelled")
+    labelled = _free_name(docs)
+    found = language_id.identify_languages(docs.withColumn(labelled, F.col("lang").isNotNull()), labelled, whole_rows=True)
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*").drop(labelled)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the model learned from the table `labels` scores as toxic."""
     labels = read_table(spark, data_dir, "labels")
-    found = toxicity.score_toxicity(docs.withColumn("_all", F.lit(True)), labels, "_all", whole_rows=True)
-    return found.where(F.col("score") < TOXIC_SCORE).select("document.*").drop("_all")
+    every = _free_name(docs)
+    found = toxicity.score_toxicity(docs.withColumn(every, F.lit(True)), labels, every, whole_rows=True)
+    return found.where(F.col("score") < TOXIC_SCORE).select("document.*").drop(every)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
