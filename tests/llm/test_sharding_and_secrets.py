@@ -27,7 +27,7 @@ def test_small_groups_of_copies_stay_together_and_heavy_ones_are_divided(spark):
     sizes = found.groupby("shard")["size"].sum()
     assert sizes.max() < 1.05 * sizes.mean()
     pairs = found[found["doc_id"] < 2000].groupby("text_crc32")["shard"].nunique()
-    assert (pairs == 1).mean() > 0.99
+    assert (pairs == 1).all()
     assert found[found["doc_id"] >= 10_000]["shard"].nunique() > 1
 
 

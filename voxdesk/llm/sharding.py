@@ -21,8 +21,10 @@ COORDINATE_BITS = 20
 TEXT_BITS = 42
 BIN_BITS = 12
 DIMENSIONS = ("_length", "_foreign", "_lines")
-# Copies of one text stay together unless they weigh more than this share of a shard.
+# A cut may miss the even share by this part of a shard.
 SLACK = 0.002
+# Copies of one text stay together unless they weigh more than this part of a shard.
+LARGEST_GROUP = 0.04
 
 
 @dataclass
@@ -73,7 +75,8 @@ class Search:
                 self.before += weight
                 continue
             start = self.low + (index << step)
-            if weight <= self.slack or rows == 1:
+            one_text = not step and self.column != "_copy"
+            if weight <= (self.slack * LARGEST_GROUP / SLACK if one_text else self.slack) or rows == 1:
                 nearer_after = self.before + weight - self.goal < self.goal - self.before
                 self.settle(start + (1 << step) if nearer_after else start)
             elif step:
@@ -168,8 +171,8 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     8 for the id), text_crc32, shard, and slot: the document's place in its
     shard, from 0 without gaps.
 
-    A null text counts as empty.  Copies of a text share a shard unless their
-    weight alone would upset the balance; then their ids divide them.  Rows
+    A null text counts as empty.  Copies of a text share a shard unless they
+    weigh more than LARGEST_GROUP of one; then their ids may divide them.  Rows
     that repeat an id are placed each on its own.  An empty table gives an
     empty result; other columns are ignored."""
     points = materialize(metadata_points(docs, doc_id, text), "shard-points")
