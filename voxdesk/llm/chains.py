@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # with so many words before and after it, so that the cuts do not show.
 STRETCH, OVERLAP = 256, 64
 CHAINS_AT_A_TIME = 2_048
+WORDS_AT_A_TIME = 65_536
 FEATURE_BITS = 18
 
 
@@ -90,6 +91,11 @@ class Features:
     def __len__(self) -> int:
         return len(self.kinds)
 
+    @staticmethod
+    def joined(parts: list["Features"]) -> "Features":
+        counts = np.concatenate([np.diff(p.bounds) for p in parts])
+        return Features(np.concatenate([p.kinds for p in parts]), np.concatenate([p.more for p in parts]), np.concatenate([[0], np.cumsum(counts)]))
+
     def of(self, rows: np.ndarray) -> "Features":
         if not len(self.more):
             return Features(self.kinds[rows], self.more, self.bounds)
@@ -102,7 +108,10 @@ class Features:
         total = np.zeros((len(self), weights.shape[1]), np.float32)
         for column in self.kinds.T:
             total += weights[column]
-        return total + np.add.reduceat(weights[self.more], self.bounds[:-1]) if len(self.more) else total
+        for i in range(0, len(self) if len(self.more) else 0, WORDS_AT_A_TIME):
+            bounds = self.bounds[i : i + WORDS_AT_A_TIME + 1]
+            total[i : i + WORDS_AT_A_TIME] += np.add.reduceat(weights[self.more[bounds[0] : bounds[-1]]], bounds[:-1] - bounds[0])
+        return total
 
     def slopes(self, slope: np.ndarray, size: int) -> np.ndarray:
         """Sum of the words' slopes by feature."""

@@ -26,8 +26,8 @@ TEXTS_PER_LANGUAGE, LONGEST = 1_200, 20_000
 
 
 def spelling(words: Words) -> Features:
-    return hashed(words.keys, ending_keys(words, 2), ending_keys(words, 3), beginning_keys(words, 2),
-                  beginning_keys(words, 3), more=inner_keys(words, 3))
+    return Features.joined([hashed(w.keys, ending_keys(w, 2), ending_keys(w, 3), beginning_keys(w, 2), beginning_keys(w, 3),
+                                   more=inner_keys(w, 3)) for w in words.parts()])
 
 
 def learn(sample: pd.DataFrame) -> tuple[list[str], ChainField]:

@@ -33,7 +33,7 @@ SPAN_PROBABILITY = 0.5
 
 
 def spelling(words: Words) -> Features:
-    return hashed(words.keys, beginning_keys(words, 4), beginning_keys(words, 5), beginning_keys(words, 6), ending_keys(words, 4))
+    return Features.joined([hashed(w.keys, *(beginning_keys(w, n) for n in (4, 5, 6)), ending_keys(w, 4)) for w in words.parts()])
 
 
 def mark_words(words: Words, toxic: np.ndarray) -> np.ndarray:

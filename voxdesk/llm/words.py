@@ -78,6 +78,11 @@ class Words:
     bounds: np.ndarray  # words bounds[i] to bounds[i + 1] are those of text i
     texts: np.ndarray  # text i begins at byte texts[i]
 
+    def parts(self, size: int = 1 << 16) -> Iterator["Words"]:
+        """The words in portions, to be described one after the other."""
+        for i in range(0, max(1, len(self.keys)), size):
+            yield Words(self.data, self.starts[i : i + size], self.ends[i : i + size], self.keys[i : i + size], self.bounds, self.texts)
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -87,8 +92,9 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
-def span_keys(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Keys of the spans starts[i]:ends[i] of 64-bit `values`, in rising order.
+def span_keys(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """Keys of the spans starts[i]:ends[i] of 64-bit `values`, or of what the
+    `table` has for them, in rising order.
 
     Prefix sums give each span's polynomial in one subtraction; they start anew
     every million values, so that long inputs need no long tables of powers."""
@@ -100,26 +106,34 @@ def span_keys(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         length = int(ends[first:stop].max() - base)
         up, down = _tables_for(length + 1)
         sums = np.zeros(length + 1, np.uint64)
-        np.cumsum(values[base : base + length] * up[:length], out=sums[1:])
+        here = values[base : base + length]
+        np.cumsum((here if table is None else table[here]) * up[:length], out=sums[1:])
         a, b = starts[first:stop] - base, ends[first:stop] - base
         keys[first:stop] = (sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64)
         first = stop
     return mix(keys)
 
 
+def _bytes(*values: int) -> np.ndarray:
+    """A table that says of each byte whether it is among `values`."""
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
 def marks_and_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which bytes of UTF-8 belong to punctuation or space, and where characters
     begin that are written without spaces between words."""
     second = np.append(data[1:], np.uint8(0)) if len(data) else data
     mark = IS_MARK[data]
-    two = np.flatnonzero((data == 0xC2) & np.isin(second, [0xA1, 0xAB, 0xB7, 0xBB, 0xBF]))  # inverted marks, guillemets, middle dot
+    two = np.flatnonzero((data == 0xC2) & _bytes(0xA1, 0xAB, 0xB7, 0xBB, 0xBF)[second])  # inverted marks, guillemets, middle dot
     three = np.flatnonzero(((data == 0xE2) | (data == 0xE3)) & (second == 0x80))  # typographic quotes and dashes, ideographic stops
     for i in range(3):
         mark[three + i] = True
         mark[two + min(i, 1)] = True
     letters = (data >= 0xE3) & (data <= 0xE9)  # kana and Chinese characters
     letters |= (data == 0xE0) & (second >= 0xB8) & (second <= 0xBB)  # Thai, Lao
-    letters |= (data == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])  # Burmese, Khmer
+    letters |= (data == 0xE1) & _bytes(0x80, 0x81, 0x82, 0x9E, 0x9F)[second]  # Burmese, Khmer
     return mark, np.flatnonzero(letters & ~mark)
 
 
@@ -145,7 +159,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, at_marks: bool = False) -> Wo
         word = ~IS_SPACE[data]
     starts = np.flatnonzero(word & (cut[:-1] | np.append(True, ~word)[:-1]))
     ends = np.flatnonzero(word & (cut[1:] | np.append(~word, True)[1:])) + 1
-    keys = span_keys(_BYTE_VALUES[data], starts, ends) if len(starts) else np.zeros(0, np.uint64)
+    keys = span_keys(data, starts, ends, _BYTE_VALUES) if len(starts) else np.zeros(0, np.uint64)
     return Words(data, starts, ends, keys, np.searchsorted(starts, at), at)
 
 
