@@ -26,7 +26,7 @@ IS_MARK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BLOCK = 1 << 20
 # Texts are taken in portions of about this many bytes, or one by one if longer.
-PORTION_BYTES = 3 << 20
+PORTION_BYTES = 3 << 19
 
 
 def portions(batches: Iterator[pa.RecordBatch], most_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
