@@ -7,7 +7,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxdesk.operators import delivery, estimates, history, models, profiles, quality, synthetic, textmining
+from voxdesk.operators import column_profile, delivery, estimates, history, models, profiles, quality, returns, synthetic, textmining, thresholds
 from voxdesk.session import read_table, scratch_path
 from voxdesk.sources import landing
 
@@ -254,3 +254,23 @@ def staffing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def outbox_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which report messages arrived, failed or were never sent."""
     return delivery.delivery_log(read_table(spark, data_dir, "outbox_chunks"), read_table(spark, data_dir, "outbox_posts"))
+
+
+def return_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that come back far more often than in the four weeks before."""
+    return returns.return_spikes(_log(spark, data_dir))
+
+
+def return_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows for training return models, with only what was known before each day."""
+    return returns.return_training_table(_log(spark, data_dir))
+
+
+def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, lengths and ranges of every landing column."""
+    return column_profile.landing_profile(_log(spark, data_dir))
+
+
+def sentiment_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score limits for Negative and Positive that fit the supplied labels best."""
+    return thresholds.best_limits(_scored(spark, data_dir).where("product_review_text IS NOT NULL"))
