@@ -8,8 +8,8 @@ import math
 import duckdb
 import pytest
 
-from voxdesk.operators import (column_profile, delivery, estimates, history, insights, products, profiles, quality, reports, returns, scoring,
-                               textmining)
+from voxdesk.operators import (column_profile, delivery, estimates, feed_fields, history, insights, products, profiles, quality, reports, returns,
+                               scoring, textmining)
 from voxdesk.schema import LANDING_COLUMNS
 from voxdesk.session import read_table
 from voxdesk.sources import payloads
@@ -94,6 +94,7 @@ CASES = {
     "return_spikes": (returns.RETURN_SPIKES_SQL, lambda t: returns.return_spikes(_log(t))),
     "return_training_table": (returns.RETURN_TRAINING_TABLE_SQL, lambda t: returns.return_training_table(_log(t))),
     "landing_profile": (column_profile.LANDING_PROFILE_SQL, lambda t: column_profile.landing_profile(_log(t))),
+    "payload_field_drift": (feed_fields.PAYLOAD_FIELD_DRIFT_SQL, lambda t: feed_fields.field_types(t("feedback_payloads"))),
     "repeated_review_texts": (textmining.REPEATED_REVIEW_TEXTS_SQL, lambda t: textmining.repeated_review_texts(_log(t))),
 }
 for _name in ["staff_scorecard", "product_metrics_by_category", "daily_feedback_trend", "store_location_summary",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voxdesk.operators import feed_fields
 from voxdesk.schema import LANDING_COLUMNS, LANDING_SCHEMA, LANDING_TYPES
 from voxdesk.session import job_path, read_table, scratch_path, source_key, table_folder, table_path
 from voxdesk.plans import streams
@@ -164,3 +165,8 @@ def late_feedback_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("lag").cast("int").alias("max_lag_days"),
         F.count_if(F.col("lag") < 0).alias("future_records"),
     )
+
+
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that the API's deliveries carry, their types, and since when."""
+    return feed_fields.field_types(read_table(spark, data_dir, "feedback_payloads"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from voxdesk.operators.products import BUILD_CUSTOMER_FEEDBACK_SQL, product_metrics, stage_feedback
 from voxdesk.operators.reports import outbox_rows, report_messages, review_chunks
 from voxdesk.operators.scoring import analyze_feedback, review_sentiment as score_reviews
-from voxdesk.operators import insights, sharing
+from voxdesk.operators import archive, insights, sharing
 from voxdesk.schema import LANDING_COLUMNS, METRIC_FIELDS, SCORE_FIELDS, extend_schema, table_columns
 from voxdesk.session import named_table, read_table, replace_table
 
@@ -21,6 +21,7 @@ PUBLISHED_TABLE = "customer_feedback"
 ANALYSIS_TABLE = "scored_feedback"
 OUTBOX_TABLE = "report_outbox"
 SHAREABLE_TABLE = "shareable_feedback"
+PAST_REPORTS_TABLE = "past_reports"
 # The landing table under its own name, as the staging view reads it.
 RAW_TABLE = "feedback_log"
 
@@ -166,15 +167,28 @@ def audit_named_tables(spark: SparkSession) -> DataFrame:
     return found
 
 
-def named_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_named_tables(spark: SparkSession, data_dir: str) -> None:
     """Replace the landing, published and analysis tables by what the data
-    folder holds, then reconcile all stages by name."""
+    folder holds."""
     replace_table(read_table(spark, data_dir, "feedback_log").select(*LANDING_COLUMNS), RAW_TABLE)
     published = publish_customer_feedback(named_table(spark, RAW_TABLE))
     write_analysis(published, read_table(spark, data_dir, "sentiment_lexicon"))
+
+
+def named_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all named tables, then reconcile the stages by name."""
+    publish_named_tables(spark, data_dir)
     return audit_named_tables(spark)
 
 
+def report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables of all past reports back from the outbox.
+
+    The table `past_reports` gets the text of every message, and the reason for
+    each that had to be left out."""
+    return archive.report_tables(replace_table(archive.report_texts(read_table(spark, data_dir, "outbox_chunks")), PAST_REPORTS_TABLE))
+
+
 def shareable_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the scored feedback without personal data as a table of its own."""
     scored = analyze_feedback(stage_feedback(read_table(spark, data_dir, "feedback_log")), read_table(spark, data_dir, "sentiment_lexicon"))

@@ -200,12 +200,27 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     write_whole(df, path)
     new = spark.read.parquet(path)
     point_table(spark, name, path, new.schema)
-    versions = _written.setdefault(table_folder(spark, name), [])
-    versions.append(path)
-    while len(versions) > 1 + OLDER_VERSIONS:
+    _written.setdefault(table_folder(spark, name), []).append(path)
+    _delete_versions(spark, name, OLDER_VERSIONS)
+    return new
+
+
+def _delete_versions(spark: SparkSession, name: str, older: int) -> None:
+    """Of the versions of a table that this process wrote, delete all but the
+    newest and `older` ones before it."""
+    versions = _written.get(table_folder(spark, name), [])
+    while len(versions) > 1 + older:
         files, old = file_system(spark, versions.pop(0))
         files.delete(old, True)
-    return new
+
+
+def forget_older_versions(spark: SparkSession, name: str) -> list[str]:
+    """Delete the older versions of a table that this process wrote.  Returns
+    the folders of those that others left, which stay."""
+    _delete_versions(spark, name, 0)
+    files, folder = file_system(spark, table_folder(spark, name))
+    found = sorted(str(f.getPath()) for f in files.listStatus(folder) if not f.getPath().getName().startswith(("_", ".")))
+    return found[:-1]
 
 
 def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:

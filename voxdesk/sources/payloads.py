@@ -23,8 +23,6 @@ from voxdesk.schema import LANDING_COLUMNS, LANDING_FIELDS
 from voxdesk.functions.binding import bind
 from voxdesk.session import spread
 
-BODY_TYPE = "array<map<string,string>>"
-
 HTTP_ERROR = "http_error"
 MALFORMED = "malformed"
 UNKNOWN_FIELD = "unknown_field"
@@ -115,6 +113,22 @@ def typed_value(value: Column, dtype: T.DataType) -> Column:
     return value.try_cast(dtype)
 
 
+def _objects(value_type: str) -> Column:
+    """A successful payload's body as an array of maps from field names to
+    values of `value_type`; null when the body is no JSON array."""
+    # In brackets, a body is one element; with anything after its end it is more, or no JSON.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    body = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<array<map<string,{value_type}>>>", strict)
+    return bind(F.when(F.col("http_status") == 200, body), lambda bodies: F.when(F.size(bodies) == 1, F.get(bodies, 0)))
+
+
+def parsed_bodies(payloads: DataFrame, value_type: str) -> DataFrame:
+    """received_at and `records`, the body's objects as maps with values of
+    `value_type`; null when the body is not an array of objects."""
+    whole = bind(_objects(value_type), lambda parsed: F.when(~F.exists(parsed, lambda o: o.isNull()), parsed))
+    return spread(payloads).select("received_at", whole.alias("records"))
+
+
 def with_body_status(payloads: DataFrame) -> DataFrame:
     """Add `records` (the parsed array, null when the body is not an array of
     objects) and `reason` (null when the payload is accepted).
@@ -134,11 +148,7 @@ def with_body_status(payloads: DataFrame) -> DataFrame:
         )
         return F.struct(F.when(is_objects, parsed).alias("records"), reason.alias("reason"))
 
-    # In brackets, a body is one element; with anything after its end it is more, or no JSON.
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.when(status == 200, F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{BODY_TYPE}>", strict))
-    only = bind(parsed, lambda bodies: F.when(F.size(bodies) == 1, F.get(bodies, 0)))
-    df = spread(payloads).withColumn("_status", bind(only, classify))
+    df = spread(payloads).withColumn("_status", bind(_objects("string"), classify))
     return df.withColumns({"records": F.col("_status.records"), "reason": F.col("_status.reason")}).drop("_status")
 
 
