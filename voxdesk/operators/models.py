@@ -180,6 +180,7 @@ def rating_regressor(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
                                    maxIter=15))
     train = df.where(~F.col("held_out") & F.col("has_text")).withColumn("label", F.col("product_rating").cast("double"))
     model = Pipeline(stages=stages).fit(train)
+    df.unpersist()
     pred = model.transform(df)
     return pred.select(
         F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0)).alias("predicted_rating"),
@@ -210,6 +211,7 @@ def return_risk_model(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     stages.append(VectorAssembler(inputCols=inputs + numeric, outputCol="features"))
     stages.append(LogisticRegression(regParam=0.01, maxIter=15))
     model = Pipeline(stages=stages).fit(df.where(~F.col("held_out")))
+    df.unpersist()
     pred = model.transform(df)
     return pred.select(
         vector_to_array("probability")[1].alias("return_probability"),
