@@ -50,13 +50,14 @@ def landing_profile(raw: DataFrame) -> DataFrame:
     length = F.length("value")
     number = F.when(~text, F.when(F.col("is_date"), F.replace(value, F.lit("-"), F.lit(""))).otherwise(value).try_cast("double"))
     rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
-    return (
-        columns.join(counts, "place", "left").groupBy("place", "column_name", "is_text")
-        .agg(rows(value.isNull()).alias("nulls"), rows(F.btrim(value, F.lit(WHITESPACE)) == "").alias("blanks"),
-             F.count("value").alias("distinct_values"), F.min(F.when(value.isNotNull(), F.struct((-F.col("n")).alias("less"), "value"))).alias("top"),
-             F.max(length).alias("longest"), rows(length > F.col("width")).alias("over_length"),
-             F.min(number).alias("lowest"), F.max(number).alias("highest"))
-        .select("column_name", (F.col("place") + 1).alias("position"), "nulls", F.when(text, F.col("blanks")).alias("blanks"), "distinct_values",
-                F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_rows"),
-                F.when(text, F.col("longest")).alias("longest"), F.when(text, F.col("over_length")).alias("over_length"), "lowest", "highest")
-    )
+    # The counts stay where they are: dealt by column, all values of one would meet in one task.
+    facts = counts.join(F.broadcast(columns), "place").groupBy("place").agg(
+        rows(value.isNull()).alias("nulls"), rows(F.btrim(value, F.lit(WHITESPACE)) == "").alias("blanks"),
+        F.count("value").alias("distinct_values"), F.min(F.when(value.isNotNull(), F.struct((-F.col("n")).alias("less"), "value"))).alias("top"),
+        F.max(length).alias("longest"), rows(length > F.col("width")).alias("over_length"),
+        F.min(number).alias("lowest"), F.max(number).alias("highest"))
+    number_of = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
+    return columns.join(F.broadcast(facts), "place", "left").select(
+        "column_name", (F.col("place") + 1).alias("position"), number_of("nulls"), F.when(text, number_of("blanks")).alias("blanks"),
+        number_of("distinct_values"), F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_rows"),
+        F.when(text, F.col("longest")).alias("longest"), F.when(text, number_of("over_length")).alias("over_length"), "lowest", "highest")
