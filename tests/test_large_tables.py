@@ -33,3 +33,16 @@ def test_profile_does_not_gather_a_columns_values(spark):
     found = {r["column_name"]: r for r in profile.collect()}
     assert len(found) == len(LANDING_COLUMNS)
     assert (found["order_id"]["distinct_values"], found["product_name"]["top_rows"], found["staff_name"]["nulls"]) == (5, 5, 5)
+
+
+def test_erasure_joins_new_metrics_without_moving_rows(spark):
+    log = landing_rows(spark, [{"order_id": "1", "product_name": "Lamp", "product_rating": 4}, {"order_id": "2"}])
+    published = log.select("*", *(F.lit(None).cast("double").alias(c) for c in PUBLISHED_COLUMNS if c not in LANDING_COLUMNS))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = erasure._with_metrics_of(published, product_metrics(log.where("product_name IS NOT NULL")))
+        assert "SortMergeJoin" not in plan_of(joined)
+        assert {r["order_id"]: r["avg_product_rating"] for r in joined.collect()} == {"1": 4.0, "2": None}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

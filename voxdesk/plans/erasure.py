@@ -18,8 +18,9 @@ from voxdesk.session import forget_older_versions, named_table, replace_table
 
 
 def _with_metrics_of(rows: DataFrame, metrics: DataFrame) -> DataFrame:
-    """`rows` with new metrics for the products that `metrics` names."""
-    new = metrics.select("product_name", F.struct(*METRIC_COLUMNS).alias("_new"))
+    """`rows` with new metrics for the products that `metrics` names.  These are
+    worked out first, so that `rows` need no shuffle to meet them."""
+    new = small(metrics.select("product_name", F.struct(*METRIC_COLUMNS).alias("_new")).checkpoint())
     joined = rows.join(new, "product_name", "left")
     metric = lambda c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
     return joined.select(*(metric(c) if c in METRIC_COLUMNS else c for c in rows.columns))
