@@ -46,3 +46,11 @@ def test_erasure_joins_new_metrics_without_moving_rows(spark):
         assert {r["order_id"]: r["avg_product_rating"] for r in joined.collect()} == {"1": 4.0, "2": None}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_csv_files_hold_a_limited_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    path = scratch_path(spark, "csv-pieces")
+    csv_files.write_csv(landing_rows(spark, [{"order_id": str(i)} for i in range(35)]).coalesce(1), path)
+    assert len([f for f in file_names(spark, path) if f.endswith(".csv")]) == 4
+    assert csv_files.read_csv(spark, path, encoding="UTF-8").select("order_id").distinct().count() == 35

@@ -18,6 +18,9 @@ from voxdesk.sources.payloads import typed_value
 
 DEFAULT_ENCODING = "ISO-8859-1"
 
+# A CSV file with line breaks in its fields, or a compressed one, is read by one task.
+ROWS_PER_FILE = 100_000
+
 # Characters that stand for line ends and commas between fields while a file is
 # split.  Unicode keeps them for such internal use; a text that holds them all
 # the same has them escaped first.
@@ -192,12 +195,14 @@ def read_csv(spark, path: str, schema=LANDING_SCHEMA, encoding: str = DEFAULT_EN
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Write headered CSV with every field in quotes but nulls, so that commas,
-    quotes, line breaks and edge spaces are kept; doubles keep full precision."""
+    quotes, line breaks and edge spaces are kept; doubles keep full precision.
+    A file holds at most ROWS_PER_FILE rows."""
     (
         df.write.mode("overwrite")
         .option("header", "true")
         .option("quoteAll", "true")
         .option("escape", '"')
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("quote", '"')
         .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", "false")
