@@ -54,3 +54,11 @@ def test_csv_files_hold_a_limited_number_of_rows(spark, monkeypatch):
     csv_files.write_csv(landing_rows(spark, [{"order_id": str(i)} for i in range(35)]).coalesce(1), path)
     assert len([f for f in file_names(spark, path) if f.endswith(".csv")]) == 4
     assert csv_files.read_csv(spark, path, encoding="UTF-8").select("order_id").distinct().count() == 35
+
+
+def test_json_export_is_compressed(spark):
+    path = scratch_path(spark, "json-compressed")
+    csv_files.write_json_records(landing_rows(spark, [{"order_id": "1"}]), path)
+    assert [f for f in file_names(spark, path) if f.endswith(".json.gz")]
+    line = spark.read.text(path).first()[0]
+    assert all(f'"{c}":' in line for c in LANDING_COLUMNS)

@@ -111,8 +111,11 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 
 def write_json_records(records: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Write one flat JSON object per row, nulls kept as explicit fields."""
+    """Write one flat JSON object per row, nulls kept as explicit fields.
+
+    Every object repeats all field names, so the files are compressed (gzip)."""
     writer = records.write.mode("overwrite").option("ignoreNullFields", "false")
+    writer = writer.option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.json(path)
@@ -199,10 +202,10 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     A file holds at most ROWS_PER_FILE rows."""
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", "true")
         .option("quoteAll", "true")
         .option("escape", '"')
-        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("quote", '"')
         .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", "false")
