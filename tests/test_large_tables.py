@@ -56,6 +56,16 @@ def test_csv_files_hold_a_limited_number_of_rows(spark, monkeypatch):
     assert csv_files.read_csv(spark, path, encoding="UTF-8").select("order_id").distinct().count() == 35
 
 
+def test_refresh_leaves_stored_rows_in_their_parts(spark, monkeypatch):
+    path = scratch_path(spark, "refreshed")
+    refresh.publish_layer(landing_rows(spark, [{"order_id": "1", "product_name": "Lamp"}, {"order_id": "2", "product_name": "Desk"}]), path)
+    plans, add = [], refresh.add_layer
+    monkeypatch.setattr(refresh, "add_layer", lambda rows, to: (plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), add(rows, to)))
+    assert refresh.refresh_published(spark, path, landing_rows(spark, [{"order_id": "3", "product_name": "Lamp"}])) == 1
+    assert plans[0].index("Union") < plans[0].index("RebalancePartitions")
+    assert {(r["order_id"], r["total_orders"]) for r in refresh.read_published(spark, path).collect()} == {("1", 2), ("2", 1), ("3", 2)}
+
+
 def test_json_export_is_compressed(spark):
     path = scratch_path(spark, "json-compressed")
     csv_files.write_json_records(landing_rows(spark, [{"order_id": "1"}]), path)

@@ -23,8 +23,12 @@ from voxdesk.sources.layers import add_layer, read_layers
 def publish_layer(raw: DataFrame, path: str) -> None:
     """Add customer_feedback over the rows `raw` as a layer of the table at
     `path`.  A frequent product is dealt to several tasks and files."""
-    published = attach_product_metrics(raw, product_metrics(raw))
-    add_layer(published.hint("rebalance", "product_name").sortWithinPartitions("product_name"), path)
+    add_layer(_dealt_by_product(raw, product_metrics(raw)), path)
+
+
+def _dealt_by_product(raw: DataFrame, metrics: DataFrame) -> DataFrame:
+    """`raw` with its metrics, which need not travel with the rows."""
+    return attach_product_metrics(raw.hint("rebalance", "product_name"), metrics).sortWithinPartitions("product_name")
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -44,7 +48,9 @@ def refresh_published(spark: SparkSession, path: str, new_rows: DataFrame) -> in
     if n:
         named = small(new_rows.where("product_name IS NOT NULL").select("product_name").distinct())
         old = read_published(spark, path).join(named, "product_name", "left_semi").select(*LANDING_COLUMNS)
-        publish_layer(old.unionByName(new_rows), path)
+        metrics = product_metrics(old.unionByName(new_rows)).checkpoint()
+        # Old rows are in the order of their products already and stay in it.
+        add_layer(attach_product_metrics(old, metrics).unionByName(_dealt_by_product(new_rows, metrics)), path)
     return n
 
 
