@@ -66,6 +66,16 @@ def test_refresh_leaves_stored_rows_in_their_parts(spark, monkeypatch):
     assert {(r["order_id"], r["total_orders"]) for r in refresh.read_published(spark, path).collect()} == {("1", 2), ("2", 1), ("3", 2)}
 
 
+def test_only_rows_with_a_recurring_hash_are_compared(spark):
+    day = date(2026, 1, 2)
+    log = landing_rows(spark, [{"order_id": "1", "customer_sentiment_score": 0.0}, {"order_id": "1", "customer_sentiment_score": -0.0},
+                               {"order_id": "2", "feedback_date": day}, {"order_id": "2"}, {}, {}, {}])
+    repeats = quality.duplicate_rows(log)
+    assert "LeftSemi" in plan_of(repeats)
+    assert {(r["order_id"], r["copies"]) for r in repeats.collect()} == {("1", 2), (None, 3)}
+    assert sorted(r["order_id"] or "" for r in quality.dedupe(log).collect()) == ["", "1", "2", "2"]
+
+
 def test_json_export_is_compressed(spark):
     path = scratch_path(spark, "json-compressed")
     csv_files.write_json_records(landing_rows(spark, [{"order_id": "1"}]), path)

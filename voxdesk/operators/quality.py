@@ -85,11 +85,20 @@ SELECT {cols}, len(reasons) = 0 AS is_valid, reasons FROM v
 """.format(cols=", ".join(LANDING_COLUMNS))
 
 
+def _repeated_hashes(hashed: DataFrame) -> DataFrame:
+    """Values of `_hash` that occur at least twice."""
+    return small(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash").checkpoint())
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Distinct rows that occur at least twice (all 32 columns equal, nulls
-    equal), with their number of copies.  Copies are counted map-side first,
-    so a row repeated many times is combined before the shuffle."""
-    return raw.groupBy(*LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    equal), with their number of copies.
+
+    Hashes are counted first, so that only rows whose hash recurs are held and
+    compared in full.  Their copies are counted map-side before the shuffle."""
+    rows = raw.select(*LANDING_COLUMNS, F.xxhash64(*LANDING_COLUMNS).alias("_hash"))
+    return (rows.join(_repeated_hashes(rows.select("_hash")), "_hash", "left_semi")
+            .groupBy(*LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
 
 
 DUPLICATE_FEEDBACK_ROWS_SQL = """
@@ -98,8 +107,11 @@ SELECT {cols}, count(*) AS copies FROM feedback_log GROUP BY ALL HAVING count(*)
 
 
 def dedupe(raw: DataFrame) -> DataFrame:
-    """Each distinct landing row once."""
-    return raw.select(*LANDING_COLUMNS).distinct()
+    """Each distinct landing row once.  Only rows whose hash recurs are compared."""
+    rows = raw.select(*LANDING_COLUMNS, F.xxhash64(*LANDING_COLUMNS).alias("_hash"))
+    repeated = _repeated_hashes(rows.select("_hash"))
+    return rows.join(repeated, "_hash", "left_anti").drop("_hash").unionByName(
+        rows.join(repeated, "_hash", "left_semi").drop("_hash").distinct())
 
 
 DEDUPE_LANDING_SQL = "SELECT DISTINCT {cols} FROM feedback_log".format(cols=", ".join(LANDING_COLUMNS))
