@@ -56,6 +56,20 @@ def test_csv_files_hold_a_limited_number_of_rows(spark, monkeypatch):
     assert csv_files.read_csv(spark, path, encoding="UTF-8").select("order_id").distinct().count() == 35
 
 
+def test_staff_effects_of_many_rows_take_few_sweeps(spark):
+    # Made-up ratings: three staff members and three products with thousands of rows for each pair.
+    log = spark.range(60_000).select(
+        F.concat(F.lit("s"), (F.col("id") % 3).cast("string")).alias("staff_email"),
+        F.concat(F.lit("p"), F.when(F.col("id") % 7 < 3, F.col("id") % 3).otherwise(F.col("id") % 11 % 3).cast("string")).alias("product_name"),
+        (1 + (F.col("id") * (F.col("id") % 3 + 1)) % 13 % 5).cast("int").alias("customer_support_rating"))
+    got = {r["staff_email"]: r["staff_effect"] for r in models.staff_rating_effects(log, max_sweeps=10).collect()}
+    rows = log.toPandas()
+    x = np.column_stack([rows.staff_email == f"s{i}" for i in range(3)] + [rows.product_name == f"p{i}" for i in range(3)]).astype(float)
+    y = rows.customer_support_rating.to_numpy(dtype=float)
+    want = np.linalg.solve(x.T @ x + 10.0 * np.eye(6), x.T @ (y - y.mean()))
+    assert [got[f"s{i}"] for i in range(3)] == pytest.approx(want[:3], abs=1e-6)
+
+
 def test_refresh_leaves_stored_rows_in_their_parts(spark, monkeypatch):
     path = scratch_path(spark, "refreshed")
     refresh.publish_layer(landing_rows(spark, [{"order_id": "1", "product_name": "Lamp"}, {"order_id": "2", "product_name": "Desk"}]), path)

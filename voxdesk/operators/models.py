@@ -27,6 +27,7 @@ from voxdesk.schema import LANDING_COLUMNS, SENTIMENT_LABELS
 
 HOLD_OUT_PERCENT = 20
 RIDGE = 10.0
+CELLS_PER_TASK = 1_000_000
 TEXT_FEATURES = 1 << 14
 THEMES = 8
 THEME_TERMS = 4
@@ -46,9 +47,10 @@ def staff_rating_effects(raw: DataFrame, ridge: float = RIDGE, tol: float = 1e-8
     minimising squared residuals + ridge * (sum a^2 + sum b^2).
 
     Rows are reduced to (staff, product) cells with a count n and a sum s of
-    (rating - mu).  Sweeps then solve for the products given the staff and for
-    the staff given the products, each a grouped aggregation, until no effect
-    moves by more than `tol`.  Raises if that takes over `max_sweeps`."""
+    (rating - mu).  Given the staff effects, those of the products follow, so
+    only the staff effects are solved for, by conjugate gradients; each step is
+    one sweep over the cells, until every effect is within `tol` of the
+    minimiser.  Raises if that takes over `max_sweeps`."""
     rows = raw.where(
         F.col("customer_support_rating").between(1, 5) & F.col("staff_email").isNotNull()
         & F.col("product_name").isNotNull()
@@ -60,30 +62,45 @@ def staff_rating_effects(raw: DataFrame, ridge: float = RIDGE, tol: float = 1e-8
     cells = rows.groupBy("staff", "product_name").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("r") - F.lit(mu)).alias("s")
     ).checkpoint(eager=True)
-    staff = cells.groupBy("staff").agg(F.sum("n").alias("rows"), F.sum("s").alias("t"))
-    a = _swept_staff_effects(cells, ridge, tol, max_sweeps)
-    return staff.join(a, "staff").select(F.col("staff").alias("staff_email"), "rows", F.col("a").alias("staff_effect"))
-
-
-def _swept_staff_effects(cells: DataFrame, ridge: float, tol: float, max_sweeps: int) -> DataFrame:
-    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
-    a = cells.select("staff").distinct().withColumn("a", F.lit(0.0)).persist()
-    for sweep in range(1, max_sweeps + 1):
-        b = cells.join(a, "staff").groupBy("product_name").agg(
-            (F.sum(F.col("s") - F.col("n") * F.col("a")) / (F.sum("n") + F.lit(ridge))).alias("b"))
-        a_new = cells.join(b, "product_name").groupBy("staff").agg(
-            (F.sum(F.col("s") - F.col("n") * F.col("b")) / (F.sum("n") + F.lit(ridge))).alias("a"))
-        # Cut the lineage every few sweeps; keep the current effects in memory.
-        a_new = (a_new.checkpoint(eager=True) if sweep % 10 == 0 else a_new).persist()
-        # b is a function of a, so a standing still means both stand still.
-        moved = a_new.join(a.withColumnRenamed("a", "a0"), "staff").agg(
-            F.max(F.abs(F.col("a") - F.col("a0")))).first()[0]
-        a.unpersist()
-        a = a_new
-        if moved is None or moved < tol:
-            cells.unpersist()
-            return a
-    raise RuntimeError(f"staff effects still move by {moved} after {max_sweeps} sweeps")
+    # Each product's cells lie together, so that no sweep has to move them.
+    parts = max(spark.sparkContext.defaultParallelism, cells.count() // CELLS_PER_TASK)
+    cells = cells.repartition(parts, "product_name").sortWithinPartitions("product_name").persist(StorageLevel.MEMORY_AND_DISK)
+    effects = _solved_staff_effects(cells, ridge, tol, max_sweeps)
+    cells.unpersist()
+    return effects.select(F.col("staff").alias("staff_email"), "rows", F.col("a").alias("staff_effect"))
+
+
+def _solved_staff_effects(cells: DataFrame, ridge: float, tol: float, max_sweeps: int) -> DataFrame:
+    product = Window.partitionBy("product_name")
+
+    def pull(rows: DataFrame, value: F.Column) -> DataFrame:
+        """What the products, fitted to `value` of their cells, add up to per staff member."""
+        fitted = rows.select("staff", "n", (F.sum(value).over(product) / (F.sum("n").over(product) + F.lit(ridge))).alias("b"))
+        return fitted.groupBy("staff").agg(F.sum(F.col("n") * F.col("b")).alias("pull"))
+
+    # Per staff member: the effect a, its weight w, what is unexplained yet, and the direction of the next step.
+    staff = cells.groupBy("staff").agg(F.sum("n").alias("rows"), F.sum("s").alias("s")).join(pull(cells, F.col("s")), "staff").select(
+        "staff", "rows", F.lit(0.0).alias("a"), (F.col("rows") + F.lit(ridge)).alias("w"), (F.col("s") - F.col("pull")).alias("left"))
+    staff = staff.withColumn("step", F.col("left") / F.col("w")).checkpoint()
+    # No effect is further off than the length of what is unexplained over the ridge.
+    state = F.sum(F.col("left") * F.col("left") / F.col("w")), F.sqrt(F.sum(F.col("left") * F.col("left")))
+    size, unexplained = staff.agg(*state).first()
+    sweeps = 0
+    while unexplained > tol * ridge:
+        if sweeps == max_sweeps:
+            raise RuntimeError(f"staff effects may still be off by {unexplained / ridge} after {max_sweeps} sweeps")
+        sweeps += 1
+        steps = small(staff.select("staff", "step"))
+        pulled = pull(cells.join(steps, "staff"), F.col("n") * F.col("step")).persist()
+        staff = staff.join(pulled, "staff").withColumn("turn", F.col("w") * F.col("step") - F.col("pull")).drop("pull").checkpoint()
+        pulled.unpersist()
+        far = F.lit(size / staff.agg(F.sum(F.col("step") * F.col("turn"))).first()[0])
+        staff = staff.select("staff", "rows", (F.col("a") + far * F.col("step")).alias("a"), "w",
+                             (F.col("left") - far * F.col("turn")).alias("left"), "step")
+        before = size
+        size, unexplained = staff.agg(*state).first()
+        staff = staff.withColumn("step", F.col("left") / F.col("w") + F.lit(size / before) * F.col("step"))
+    return staff
 
 
 # Text features ---------------------------------------------------------------------
