@@ -35,6 +35,10 @@ def test_profile_does_not_gather_a_columns_values(spark):
     assert (found["order_id"]["distinct_values"], found["product_name"]["top_rows"], found["staff_name"]["nulls"]) == (5, 5, 5)
 
 
+def test_themes_are_fitted_on_kept_reviews(spark, monkeypatch):
+    assert "InMemoryRelation" in fitted_on(spark, monkeypatch, models.review_topic_clusters)
+
+
 def test_erasure_joins_new_metrics_without_moving_rows(spark):
     log = landing_rows(spark, [{"order_id": "1", "product_name": "Lamp", "product_rating": 4}, {"order_id": "2"}])
     published = log.select("*", *(F.lit(None).cast("double").alias(c) for c in PUBLISHED_COLUMNS if c not in LANDING_COLUMNS))
@@ -70,6 +74,29 @@ def test_staff_effects_of_many_rows_take_few_sweeps(spark):
     assert [got[f"s{i}"] for i in range(3)] == pytest.approx(want[:3], abs=1e-6)
 
 
+class Fitted(Exception):
+    """Carries the plan of the rows that a model was to be fitted on."""
+
+
+def fitted_on(spark, monkeypatch, job, *args):
+    class Stop:
+        def __init__(self, stages):
+            pass
+
+        def fit(self, rows):
+            raise Fitted(plan_of(rows))
+
+    monkeypatch.setattr(models, "Pipeline", Stop)
+    log = landing_rows(spark, [{"product_review_text": f"good lamp {i}", "sentiment": "Positive", "product_return_status": "Yes"} for i in range(20)])
+    with pytest.raises(Fitted) as stopped:
+        job(log, *args)
+    return str(stopped.value)
+
+
+def test_labels_are_fitted_on_kept_rows(spark, monkeypatch, lexicon):
+    assert "InMemoryRelation" in fitted_on(spark, monkeypatch, models.sentiment_label_classifier, lexicon)
+
+
 def test_refresh_leaves_stored_rows_in_their_parts(spark, monkeypatch):
     path = scratch_path(spark, "refreshed")
     refresh.publish_layer(landing_rows(spark, [{"order_id": "1", "product_name": "Lamp"}, {"order_id": "2", "product_name": "Desk"}]), path)
@@ -90,6 +117,10 @@ def test_only_rows_with_a_recurring_hash_are_compared(spark):
     assert sorted(r["order_id"] or "" for r in quality.dedupe(log).collect()) == ["", "1", "2", "2"]
 
 
+def test_return_risk_is_fitted_on_even_parts(spark, monkeypatch, lexicon):
+    assert "REBALANCE_PARTITIONS" in fitted_on(spark, monkeypatch, models.return_risk_model, lexicon)
+
+
 def test_json_export_is_compressed(spark):
     path = scratch_path(spark, "json-compressed")
     csv_files.write_json_records(landing_rows(spark, [{"order_id": "1"}]), path)

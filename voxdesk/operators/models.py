@@ -257,23 +257,29 @@ def review_topic_clusters(raw: DataFrame, k: int = THEMES, terms: int = THEME_TE
         *_text_features("t"),
         Normalizer(inputCol="t_tfidf", outputCol="features"),
         KMeans(k=k, seed=11, maxIter=40),
-    ]).fit(rows.where(F.trim("product_review_text") != ""))
-    themed = model.transform(rows).withColumn("theme", F.when(F.trim("product_review_text") != "", F.col("prediction")).cast("int"))
+    ]).fit(reviews)
+
+    # Reviews and their labels per theme and word; without a word, those of the whole theme.
+    words = model.transform(reviews).select(F.col("prediction").alias("theme"), "label", F.explode(F.array_append("_tokens", F.lit(None))).alias("token"))
+    counts = words.groupBy("theme", "token").agg(
+        F.count(F.lit(1)).alias("count"), (F.count_if(F.col("label") == "Positive") - F.count_if(F.col("label") == "Negative")).alias("balance")).checkpoint()
+    reviews.unpersist()
 
     # A word is typical of a theme if it is frequent there and rare elsewhere.
-    counts = themed.where(F.col("theme").isNotNull()).select("theme", F.explode("_tokens").alias("token")).groupBy("theme", "token").count()
-    counts = counts.withColumn("typical", F.col("count") * F.col("count") / F.sum("count").over(Window.partitionBy("token")))
+    label = canonical_label("sentiment", SENTIMENT_LABELS)
+    # Reviews cut into words, on disk: k-means needs the memory for its vectors.
+    reviews = rows.where(F.trim("product_review_text") != "").select("_tokens", label.alias("label")).persist(StorageLevel.DISK_ONLY)
+    typical = counts.where("token IS NOT NULL").withColumn("typical", F.col("count") * F.col("count") / F.sum("count").over(Window.partitionBy("token")))
     rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("typical"), "token"))
-    named = counts.withColumn("rank", rank).where(F.col("rank") <= terms).groupBy("theme").agg(
+    named = typical.withColumn("rank", rank).where(F.col("rank") <= terms).groupBy("theme").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "token"))), lambda t: t["token"]), ", ").alias("theme_terms"))
 
-    label = canonical_label("sentiment", SENTIMENT_LABELS)
-    balance = (F.count_if(label == "Positive") - F.count_if(label == "Negative")) / F.count(F.lit(1))
-    kind = (F.when(F.col("b") >= PRAISE_BALANCE, F.lit("praise"))
-            .when(F.col("b") <= -PRAISE_BALANCE, F.lit("complaint")).otherwise(F.lit("mixed")))
-    kinds = themed.where(F.col("theme").isNotNull()).groupBy("theme").agg(balance.alias("b")).select("theme", kind.alias("theme_kind"))
+    balance = F.col("balance") / F.col("count")
+    kind = (F.when(balance >= PRAISE_BALANCE, F.lit("praise"))
+            .when(balance <= -PRAISE_BALANCE, F.lit("complaint")).otherwise(F.lit("mixed")))
     # One row per theme.
-    about = kinds.join(named, "theme", "left")
+    about = counts.where("token IS NULL").select("theme", kind.alias("theme_kind")).join(named, "theme", "left")
+    themed = model.transform(rows).withColumn("theme", F.when(F.trim("product_review_text") != "", F.col("prediction")).cast("int"))
     return themed.join(F.broadcast(about), "theme", "left").select(*LANDING_COLUMNS, "theme", "theme_terms", "theme_kind")
 
 
