@@ -93,6 +93,11 @@ def fitted_on(spark, monkeypatch, job, *args):
     return str(stopped.value)
 
 
+@pytest.fixture
+def lexicon(spark):
+    return spark.createDataFrame([("good", "valence", 1.9)], "token string, kind string, weight double")
+
+
 def test_labels_are_fitted_on_kept_rows(spark, monkeypatch, lexicon):
     assert "InMemoryRelation" in fitted_on(spark, monkeypatch, models.sentiment_label_classifier, lexicon)
 

@@ -128,13 +128,16 @@ def sentiment_label_classifier(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     labelled = raw.select("product_review_text", canonical_label("sentiment", SENTIMENT_LABELS).alias("label_text"))
     labelled = labelled.where((F.trim(text) != "") & F.col("label_text").isNotNull())
-    train = described(labelled.where(~held_out("product_review_text")))
+    train = described(labelled.where(~held_out("product_review_text"))).select("label_text", "_tokens", "score")
+    # Fitting reads the rows several times; their texts are cut and scored once.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     stages = _text_features("t") + [
         VectorAssembler(inputCols=["t_tfidf", "score"], outputCol="features"),
         LogisticRegression(family="multinomial", regParam=0.01, maxIter=20),
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(train))
+    train.unpersist()
     names = F.array(*[F.lit(x) for x in indexer.labels])
     texts = described(raw.select("product_review_text").where(text.isNotNull()).distinct())
     return model.transform(texts).select(
