@@ -11,7 +11,7 @@ with partitioning and never look at the label.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -179,6 +179,15 @@ def _prepared(raw: DataFrame, lexicon: DataFrame, categorical: list[str], numeri
     return df.withColumn("score", F.coalesce("sentiment_score", F.lit(0.0))).select(*dict.fromkeys(keep))
 
 
+def _fitted(stages: list, train: DataFrame) -> PipelineModel:
+    """The stages fitted to `train`, whose rows are prepared once and kept
+    meanwhile, in even parts whatever the files they come from."""
+    train = train.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
+    model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
+    return model
+
+
 RATING_CATEGORICAL = ["product_category", "product_return_status", "product_issue_type", "delivery_status",
                       "feedback_sub_category", "order_status", "store_location"]
 RATING_NUMERIC = ["customer_support_rating", "customer_sentiment_score", "order_fulfillment_time"]
@@ -192,15 +201,13 @@ def rating_regressor(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     key_cols = [c for c in LANDING_COLUMNS if c != "product_rating"]
     rows = rows.withColumns({"held_out": held_out(*key_cols), "has_text": F.col("product_review_text").isNotNull()})
     df = _prepared(rows, lexicon, RATING_CATEGORICAL, RATING_NUMERIC, ["product_rating", "held_out", "has_text"])
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     stages, inputs = _attribute_stages(RATING_CATEGORICAL, [], text=True)
     numeric = ["score"] + [f"{c}_num" for c in RATING_NUMERIC] + [f"{c}_null" for c in RATING_NUMERIC]
     stages.append(VectorAssembler(inputCols=inputs + numeric, outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
                                    maxIter=15))
     train = df.where(~F.col("held_out") & F.col("has_text")).withColumn("label", F.col("product_rating").cast("double"))
-    model = Pipeline(stages=stages).fit(train)
-    df.unpersist()
+    model = _fitted(stages, train)
     pred = model.transform(df)
     return pred.select(
         F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0)).alias("predicted_rating"),
@@ -225,13 +232,11 @@ def return_risk_model(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
         "label": (F.col("product_return_status") == "Yes").cast("double"),
     })
     df = _prepared(rows, lexicon, RETURN_CATEGORICAL, RETURN_NUMERIC, ["label", "held_out"])
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     stages, inputs = _attribute_stages(RETURN_CATEGORICAL, [], text=True)
     numeric = ["score"] + [f"{c}_num" for c in RETURN_NUMERIC] + [f"{c}_null" for c in RETURN_NUMERIC]
     stages.append(VectorAssembler(inputCols=inputs + numeric, outputCol="features"))
     stages.append(LogisticRegression(regParam=0.01, maxIter=15))
-    model = Pipeline(stages=stages).fit(df.where(~F.col("held_out")))
-    df.unpersist()
+    model = _fitted(stages, df.where(~F.col("held_out")))
     pred = model.transform(df)
     return pred.select(
         vector_to_array("probability")[1].alias("return_probability"),
@@ -256,6 +261,9 @@ def review_topic_clusters(raw: DataFrame, k: int = THEMES, terms: int = THEME_TE
     words, and whether the theme reads as praise, complaint or mixed by the
     supplied labels of its rows.  Rows without a review have no theme."""
     rows = raw.withColumn("_tokens", F.coalesce(lower_tokens("product_review_text"), F.array().cast("array<string>")))
+    label = canonical_label("sentiment", SENTIMENT_LABELS)
+    # Reviews cut into words, on disk: k-means needs the memory for its vectors.
+    reviews = rows.where(F.trim("product_review_text") != "").select("_tokens", label.alias("label")).persist(StorageLevel.DISK_ONLY)
     model = Pipeline(stages=[
         *_text_features("t"),
         Normalizer(inputCol="t_tfidf", outputCol="features"),
@@ -269,9 +277,6 @@ def review_topic_clusters(raw: DataFrame, k: int = THEMES, terms: int = THEME_TE
     reviews.unpersist()
 
     # A word is typical of a theme if it is frequent there and rare elsewhere.
-    label = canonical_label("sentiment", SENTIMENT_LABELS)
-    # Reviews cut into words, on disk: k-means needs the memory for its vectors.
-    reviews = rows.where(F.trim("product_review_text") != "").select("_tokens", label.alias("label")).persist(StorageLevel.DISK_ONLY)
     typical = counts.where("token IS NOT NULL").withColumn("typical", F.col("count") * F.col("count") / F.sum("count").over(Window.partitionBy("token")))
     rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("typical"), "token"))
     named = typical.withColumn("rank", rank).where(F.col("rank") <= terms).groupBy("theme").agg(
