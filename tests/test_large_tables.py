@@ -128,7 +128,7 @@ def test_return_risk_is_fitted_on_even_parts(spark, monkeypatch, lexicon):
 
 def test_json_export_is_compressed(spark):
     path = scratch_path(spark, "json-compressed")
-    csv_files.write_json_records(landing_rows(spark, [{"order_id": "1"}]), path)
+    csv_files.write_json_records(landing_rows(spark, [{"order_id": "1"}]), path, compression="gzip")
     assert [f for f in file_names(spark, path) if f.endswith(".json.gz")]
     line = spark.read.text(path).first()[0]
     assert all(f'"{c}":' in line for c in LANDING_COLUMNS)

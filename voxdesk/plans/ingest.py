@@ -123,12 +123,12 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feedback_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the feedback rows as JSON Lines partitioned by feedback month
+    """Export the feedback rows as gzipped JSON Lines partitioned by feedback month
     (rows without a date in their own partition); return them read back."""
     path = scratch_path(spark, "json-export")
     rows = read_table(spark, data_dir, "feedback_log").select(*LANDING_COLUMNS)
     rows = rows.withColumn("feedback_month", F.date_format("feedback_date", "yyyy-MM"))
-    csv_files.write_json_records(rows, path, "feedback_month")
+    csv_files.write_json_records(rows, path, "feedback_month", compression="gzip")
     return spark.read.schema(LANDING_SCHEMA).json(path).select(*LANDING_COLUMNS)
 
 

@@ -110,12 +110,13 @@ def csv_records(files: DataFrame) -> DataFrame:
     return typed_records(all_parsed(split_csv_files(files)))
 
 
-def write_json_records(records: DataFrame, path: str, partition_col: str | None = None) -> None:
+def write_json_records(records: DataFrame, path: str, partition_col: str | None = None, compression: str = "none") -> None:
     """Write one flat JSON object per row, nulls kept as explicit fields.
 
-    Every object repeats all field names, so the files are compressed (gzip)."""
+    Every object repeats all field names, so large exports gain much from
+    `compression` (gzip)."""
     writer = records.write.mode("overwrite").option("ignoreNullFields", "false")
-    writer = writer.option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer = writer.option("compression", compression).option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.json(path)
