@@ -100,3 +100,35 @@ def test_erased_customers_leave_no_trace(spark, small_dir):
         assert found.columns == want.columns and found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
     erasure.erase_customers(spark, request("a@x.test"))
     assert versions() == after
+
+
+def test_erasure_works_out_its_requests_once(spark, small_dir):
+    publishing.publish_named_tables(spark, small_dir)
+    asked = spark.sparkContext.accumulator(0)
+
+    def email(value):
+        asked.add(1)
+        return (value,)
+
+    # A made-up customer, who has no rows, and one of the table's own.
+    known = named_table(spark, publishing.RAW_TABLE).where("customer_email IS NOT NULL").first()["customer_email"]
+    requests = spark.sparkContext.parallelize([known, "nobody@x.test"], 1).map(email)
+    erasure.erase_customers(spark, spark.createDataFrame(requests, "customer_email string"))
+    assert asked.value == 2
+
+
+def test_stopped_erasure_is_finished_by_another(spark, small_dir):
+    lexicon = read_table(spark, small_dir, "sentiment_lexicon")
+    # Made-up customers.  The landing and published tables are as after an erasure that stopped there;
+    # the landing table has since got a row of a pen.
+    rows = [("a@x.test", "kettle", 5), ("a@x.test", None, 1), ("b@x.test", "kettle", 2), (None, "pen", 4)]
+    keys = ("customer_email", "product_name", "product_rating")
+    landed = lambda found: landing_rows(spark, [dict(zip(keys, r), product_review_text="good", customer_support_rating=4) for r in found])
+    publishing.write_analysis(publishing.publish_customer_feedback(replace_table(landed(rows), publishing.RAW_TABLE)), lexicon)
+    publishing.publish_customer_feedback(replace_table(landed(rows[2:]), publishing.RAW_TABLE))
+    replace_table(landed(rows[2:] + [("c@x.test", "pen", 1)]), publishing.RAW_TABLE)
+
+    erasure.erase_customers(spark, landed(rows[:1]).select("customer_email"))
+    for name in (publishing.PUBLISHED_TABLE, publishing.ANALYSIS_TABLE):
+        found = named_table(spark, name).select("customer_email", "product_name", "avg_product_rating", "total_orders").collect()
+        assert sorted(map(tuple, found), key=repr) == [("b@x.test", "kettle", 2.0, 0), (None, "pen", 4.0, 0)]

@@ -18,9 +18,8 @@ from voxdesk.session import forget_older_versions, named_table, replace_table
 
 
 def _with_metrics_of(rows: DataFrame, metrics: DataFrame) -> DataFrame:
-    """`rows` with new metrics for the products that `metrics` names.  These are
-    worked out first, so that `rows` need no shuffle to meet them."""
-    new = small(metrics.select("product_name", F.struct(*METRIC_COLUMNS).alias("_new")).checkpoint())
+    """`rows` with new metrics for the products that `metrics` names."""
+    new = small(metrics.select("product_name", F.struct(*METRIC_COLUMNS).alias("_new")))
     joined = rows.join(new, "product_name", "left")
     metric = lambda c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
     return joined.select(*(metric(c) if c in METRIC_COLUMNS else c for c in rows.columns))
@@ -38,18 +37,20 @@ def erase_customers(spark: SparkSession, requests: DataFrame) -> list[str]:
     Older versions of the tables are deleted if this process wrote them.
     Returns the folders of those that earlier runs left: they may still hold
     erased rows, and whoever keeps the warehouse must delete them."""
-    asked = small(requests.select(normal_key("customer_email").alias("_asked")).where("_asked IS NOT NULL").distinct())
-    matches = normal_key("customer_email") == F.col("_asked")
-    left = []
-    for name in (RAW_TABLE, PUBLISHED_TABLE, ANALYSIS_TABLE):
-        rows = named_table(spark, name)
-        erased = rows.join(asked, matches, "left_semi")
-        if not erased.isEmpty():
-            kept = rows.join(asked, matches, "left_anti")
-            if name != RAW_TABLE:
-                touched = small(erased.where("product_name IS NOT NULL").select("product_name").distinct())
-                kept = _with_metrics_of(kept, product_metrics(named_table(spark, RAW_TABLE).join(touched, "product_name", "left_semi")))
-            replace_table(kept, name)
+    # Worked out once, as every table is compared with them.
+    asked = small(requests.select(normal_key("customer_email").alias("_asked")).where("_asked IS NOT NULL").distinct().checkpoint())
+    of_asked = lambda name, how: named_table(spark, name).join(asked, normal_key("customer_email") == F.col("_asked"), how)
+    if not of_asked(RAW_TABLE, "left_semi").isEmpty():
+        replace_table(of_asked(RAW_TABLE, "left_anti"), RAW_TABLE)
+    left = forget_older_versions(spark, RAW_TABLE)
+
+    # Products of the rows to erase, by table; a null stands for rows without a product.
+    losing = {name: small(of_asked(name, "left_semi").select("product_name").distinct().checkpoint()) for name in (PUBLISHED_TABLE, ANALYSIS_TABLE)}
+    touched = small(losing[PUBLISHED_TABLE].union(losing[ANALYSIS_TABLE]).where("product_name IS NOT NULL").distinct())
+    metrics = product_metrics(named_table(spark, RAW_TABLE).join(touched, "product_name", "left_semi")).checkpoint()
+    for name, products in losing.items():
+        if not products.isEmpty():
+            replace_table(_with_metrics_of(of_asked(name, "left_anti"), metrics.join(products, "product_name", "left_semi")), name)
         left += forget_older_versions(spark, name)
     # It may show the landing rows as they were.
     spark.catalog.dropTempView(STAGE_VIEW)
