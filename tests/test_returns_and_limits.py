@@ -8,6 +8,7 @@ import random
 
 from tests.helpers import landing_rows
 from voxdesk.operators import column_profile, returns, thresholds
+from voxdesk.operators.scoring import text_scores
 from voxdesk.schema import LANDING_COLUMNS
 
 
@@ -61,3 +62,20 @@ def test_no_pair_of_limits_agrees_more(spark):
 def test_no_labelled_rows_give_no_limits(spark):
     none = spark.createDataFrame([], "sentiment string, sentiment_score double")
     assert tuple(thresholds.best_limits(none).first()) == (0, None, None, None, None)
+
+
+def test_limits_score_each_text_once(spark):
+    rows = landing_rows(spark, [{"product_review_text": text, "sentiment": label} for text, label in
+                                [("good", "Positive"), ("good", "Positive"), ("bad", " negative"), ("odd", "Neutral"), (None, "Positive"), ("good", None)]])
+    # A word without a weight leaves its text without a score.
+    lexicon = spark.createDataFrame([("good", "valence", 2.0), ("bad", "valence", -2.0), ("odd", "valence", None)], "token string, kind string, weight double")
+    found = thresholds.best_limits(text_scores(rows, lexicon))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("SQRT(") == 1
+    assert (found.first()["rows"], found.first()["agreement"]) == (3, 1.0)
+
+
+def test_limits_sum_in_one_pass_over_the_scores(spark):
+    rows = spark.createDataFrame([("Positive", 0.5), ("Negative", -0.5)], "sentiment string, sentiment_score double")
+    plan = thresholds.best_limits(rows)._jdf.queryExecution().optimizedPlan().toString()
+    # Such a frame is summed anew for every row.
+    assert "currentrow$(), unboundedfollowing$()" not in plan

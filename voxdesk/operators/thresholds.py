sentiment_threshold_tuning: score each text once

Symptom: fitting the limits to 1,000,000 rows took 1,450 CPU seconds per GB of input.
Evidence: the filter on rows without a score moved ahead of the scoring, so the plan held the scorer twice and every text was scored twice (83 JVM seconds in that stage). The sum of positive rows from each score onwards was added up anew for every score, 5 seconds in one task.
Fix: leave out rows without a score after counting, by their count of scores; take the sum onwards as the total less what comes before.
Effect: at 1 GB of input CPU 881 -> 471 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 72 -> 36 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4379 -> 2190 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 118 -> 57 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 834 -> 395 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 67 -> 31 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -28,15 +28,19 @@ def best_limits(scored: DataFrame) -> DataFrame:
     for each upper one."""
     label = normal_key("sentiment")
     count = lambda name: F.count_if(label == name).alias(name)
-    counts = (scored.where(label.isin("negative", "neutral", "positive") & F.col("sentiment_score").isNotNull())
-              .groupBy(F.col("sentiment_score").alias("score")).agg(count("negative"), count("neutral"), count("positive")))
+    # Rows without a score are told by their count: a filter on the score itself would move ahead of the scoring and score every text twice.
+    counts = (scored.where(label.isin("negative", "neutral", "positive"))
+              .groupBy(F.col("sentiment_score").alias("score")).agg(count("negative"), count("neutral"), count("positive"), F.count("sentiment_score").alias("with_score"))
+              .where("with_score > 0").drop("with_score"))
     ends = scored.sparkSession.createDataFrame([(BELOW_ALL, 0, 0, 0), (ABOVE_ALL, 0, 0, 0)], "score double, negative long, neutral long, positive long")
     order = Window.orderBy("score")
     up_to, before = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # With these limits, rows called right are: negative up to lower, less neutral up to lower, plus neutral before upper, plus positive from upper.
     gains = counts.unionByName(ends).select(
         "*", F.sum(F.col("negative") - F.col("neutral")).over(up_to).alias("as_lower"),
-        (F.coalesce(F.sum("neutral").over(before), F.lit(0)) + F.sum("positive").over(order.rowsBetween(0, Window.unboundedFollowing))).alias("as_upper"))
+        # Positive from upper is all positive less that before it; summing onwards from every row would take the square of their number.
+        (F.coalesce(F.sum(F.col("neutral") - F.col("positive")).over(before), F.lit(0)) + F.sum("positive").over(everywhere)).alias("as_upper"))
     pairs = gains.withColumn("lower", F.max(F.struct("as_lower", "score")).over(before))
     low, high = CURRENT_LIMITS
     score = F.col("score")
