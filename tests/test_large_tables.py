@@ -132,3 +132,17 @@ def test_json_export_is_compressed(spark):
     assert [f for f in file_names(spark, path) if f.endswith(".json.gz")]
     line = spark.read.text(path).first()[0]
     assert all(f'"{c}":' in line for c in LANDING_COLUMNS)
+
+
+def test_keys_of_new_layers_are_found_once(spark, monkeypatch):
+    path = scratch_path(spark, "layered")
+    refresh.publish_layer(landing_rows(spark, [{"order_id": "1", "product_name": "Lamp"}, {"order_id": "2", "product_name": "Lamp"}, {"order_id": "3"}]), path)
+    plans, add = [], refresh.add_layer
+    monkeypatch.setattr(refresh, "add_layer", lambda rows, to: (plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), add(rows, to)))
+    refresh.refresh_published(spark, path, landing_rows(spark, [{"order_id": "4", "product_name": "Lamp"}, {"order_id": "4", "product_name": "Lamp"}, {"order_id": "5"}]))
+    # Stored rows and new ones are read for what they hold, not again for their products.
+    assert plans[0].count("Relation [") == 2
+    whole = refresh.read_published(spark, path)
+    assert whole._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    found = sorted((r["order_id"], r["product_name"], r["total_orders"]) for r in whole.collect())
+    assert found == [("1", "Lamp", 3), ("2", "Lamp", 3), ("3", None, None), ("4", "Lamp", 3), ("4", "Lamp", 3), ("5", None, None)]

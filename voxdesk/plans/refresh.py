@@ -46,7 +46,7 @@ def refresh_published(spark: SparkSession, path: str, new_rows: DataFrame) -> in
     new_rows = spark.read.parquet(arrived)
     n = new_rows.count()
     if n:
-        named = small(new_rows.where("product_name IS NOT NULL").select("product_name").distinct())
+        named = small(new_rows.where("product_name IS NOT NULL").select("product_name").distinct().checkpoint())
         old = read_published(spark, path).join(named, "product_name", "left_semi").select(*LANDING_COLUMNS)
         metrics = product_metrics(old.unionByName(new_rows)).checkpoint()
         # Old rows are in the order of their products already and stay in it.

@@ -32,5 +32,5 @@ def read_layers(spark: SparkSession, path: str, key: str) -> DataFrame:
     if count_layers(spark, path) > 1:
         # Keys of the first layer alone have nothing to be compared with.
         newest = rows.where("layer > 0").where(F.col(key).isNotNull()).groupBy(key).agg(F.max("layer").alias("_newest"))
-        rows = rows.join(small(newest), key, "left").where("_newest IS NULL OR layer = _newest")
+        rows = rows.join(small(newest.checkpoint()), key, "left").where("_newest IS NULL OR layer = _newest")
     return rows.drop("layer", "_newest")
